@@ -81,7 +81,10 @@ def sign_outbox(envelopes: DataFrame, envelope: F.Column, settings: Settings = D
     out = envelopes.withColumn("raw_body", body)
     out = out.withColumn("signature", signature_of(F.col("raw_body"), settings.webhook_secret))
     if delivery_id is None:
-        delivery_id = F.sha2(F.col("raw_body"), 256)
+        # One id per envelope: its body bytes plus its place in the send order.
+        delivery_id = F.sha2(F.concat(F.encode(F.to_json(F.struct(*[F.col(c) for c in envelopes.columns
+                                                                    if c in ("kind", "send_order")])),
+                                               "UTF-8"), F.col("raw_body")), 256)
     out = out.withColumn("delivery_id", delivery_id)
     return out.withColumn("headers", F.create_map(
         F.lit(settings.signature_header), F.col("signature"),

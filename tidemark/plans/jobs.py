@@ -413,3 +413,69 @@ def publish_changes(spark: SparkSession, root: str) -> DataFrame:
 def provision_boards(spark: SparkSession, root: str) -> DataFrame:
     return provision.provision_boards(_t(spark, root, "channels"), _raw_tasks(spark, root),
                                       _t(spark, root, "board_registry"))
+
+
+# --- streams -------------------------------------------------------------------
+
+def _stream_source(root: str, name: str) -> str:
+    """A file-stream path for a table: a glob, since the stream source lists a
+    pattern and the table may be a single file or a folder of files."""
+    return f"{root.rstrip('/')}/{name}.parquet*"
+
+
+def _stream_paths(spark: SparkSession, label: str):
+    from tidemark.streaming.jobs import StreamPaths
+    base = scratch_path(spark, label)
+    return StreamPaths(f"{base}/tables", f"{base}/outputs", f"{base}/checkpoint")
+
+
+def _final_table(spark: SparkSession, paths, initial: DataFrame) -> DataFrame:
+    from tidemark.schemas import MIRROR_TASKS
+    from tidemark.streaming.versions import TableVersions
+    table, _ = TableVersions(spark, paths.tables, MIRROR_TASKS).latest()
+    return initial if table is None else table
+
+
+def stream_events(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.streaming import jobs as streams
+    paths = _stream_paths(spark, "stream-events")
+    initial = _t(spark, root, "mirror_tasks")
+    query = streams.stream_events(spark, _stream_source(root, "deliveries"), initial,
+                                  _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"), paths)
+    query.awaitTermination()
+    return _final_table(spark, paths, initial)
+
+
+def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.streaming import jobs as streams
+    paths = _stream_paths(spark, "stream-snapshots")
+    initial = _t(spark, root, "mirror_tasks")
+    query = streams.stream_snapshots(spark, _stream_source(root, "snapshots"),
+                                     _t(spark, root, "snapshot_tasks"), initial,
+                                     _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"),
+                                     paths, DEFAULT.delta_cursor)
+    query.awaitTermination()
+    return _final_table(spark, paths, initial)
+
+
+def converge_paths(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.streaming import jobs as streams
+    paths = _stream_paths(spark, "converge")
+    initial = _t(spark, root, "mirror_tasks")
+    base = root.rstrip("/")
+    query = streams.converge_paths(spark, _stream_source(root, "deliveries"), _stream_source(root, "snapshots"),
+                                   _t(spark, root, "snapshot_tasks"), initial,
+                                   _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"),
+                                   paths, DEFAULT.delta_cursor)
+    query.awaitTermination()
+    return _final_table(spark, paths, initial)
+
+
+def stream_changes(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.streaming import jobs as streams
+    from tidemark.streaming.jobs import CHANGE_OPS
+    base = scratch_path(spark, "stream-changes")
+    query = streams.stream_changes(spark, _stream_source(root, "board_tasks"),
+                                   _t(spark, root, "push_state"), f"{base}/ops", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.schema(CHANGE_OPS).parquet(f"{base}/ops")

@@ -90,7 +90,7 @@ def publish_tasks(raw_tasks: DataFrame, links: DataFrame, runs: DataFrame,
 
 @dataclass
 class Outbox:
-    envelopes: DataFrame   # kind, board_slug, chunk_no, n_tasks, task_ids, tasks, send_order,
+    envelopes: DataFrame   # kind, board_slug, chunk_no, n_tasks, task_ids, tasks, send_order, ord,
                            # raw_body, signature, delivery_id, headers
     deferred: DataFrame    # pending tombstones left for the next cycle
 
@@ -114,7 +114,7 @@ def publish_changes(tasks: DataFrame, push_state: DataFrame, settings: Settings
                    F.array(F.struct("task_id", F.lit(None).cast("string").alias("updated_at")))
                    .alias("tasks"),
                    F.struct(F.lit(0).alias("k"), "board_slug", F.col("ord").cast("long").alias("n"))
-                   .alias("send_order"), "task_id"),
+                   .alias("send_order"), F.col("ord").cast("long").alias("ord"), "task_id"),
         tombstone_envelope(), settings).drop("task_id")
     chunks = chunk_upserts(pending_upserts(tasks, push_state), settings.chunk_size,
                            settings.scan_bucket)
@@ -130,7 +130,7 @@ def publish_changes(tasks: DataFrame, push_state: DataFrame, settings: Settings
                       .alias("tasks"),
                       F.struct(F.lit(1).alias("k"), "board_slug",
                                F.col("chunk_no").cast("long").alias("n")).alias("send_order"),
-                      "_items"),
+                      F.lit(None).cast("long").alias("ord"), "_items"),
         bulk_body, settings).drop("_items")
     return Outbox(tomb_env.unionByName(bulk_env), tombs.where(~F.col("due")))
 
