@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.functions import day_of, gc_status, map_raw_status
-from tidemark.operators.common import broadcast_if_small, live, not_archived
+from tidemark.operators.common import live, not_archived
 from tidemark.operators.snapshots import declared_boards, dedupe_snapshot_tasks
 from tidemark.settings import DEFAULT
 
@@ -171,7 +171,7 @@ def stale_mirror_rows(mirror: DataFrame, snapshots: DataFrame, snapshot_tasks: D
     ids = (snapshot_tasks.where(F.col("snap_seq") == gen).select("task_id").distinct()
            .withColumn("_listed", F.lit(True)))
     rows = (mirror.where(live() & not_archived())
-            .join(broadcast_if_small(boards), "board_slug", "left_semi")
+            .join(boards, "board_slug", "left_semi")
             .join(ids, "task_id", "left"))
     return rows.groupBy("board_slug").agg(
         F.count(F.lit(1)).alias("n_live"),
@@ -188,7 +188,7 @@ def project_drift(projects: DataFrame, channels: DataFrame, archive_category: st
                          F.col("parent_id").alias("_parent"),
                          F.coalesce(F.col("parent_id") == archive_category, F.lit(False)).alias("_arch"),
                          F.lit(True).alias("_has"))
-    out = projects.join(broadcast_if_small(ch), "discord_channel_id", "left")
+    out = projects.join(ch, "discord_channel_id", "left")
     same = (F.col("Name").eqNullSafe(F.col("_name")) & F.col("discord_topic").eqNullSafe(F.col("_topic"))
             & F.col("discord_category_id").eqNullSafe(F.col("_parent"))
             & F.col("discord_archived").eqNullSafe(F.col("_arch")))

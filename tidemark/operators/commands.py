@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.functions import null_to_empty, split_ids, truncate_text
-from tidemark.operators.common import broadcast_if_small, live
+from tidemark.operators.common import live
 from tidemark.operators.events import replay
 from tidemark.operators.ordered import bucket_of, last_value_before
 from tidemark.operators.resolve import link_projects
@@ -54,7 +54,7 @@ def rename_channels(channels: DataFrame, cmds: DataFrame,
     channel.  The project row follows at the next project sync."""
     known = _known_channels(channels)
     c = cmds.withColumn("_key", F.coalesce("discord_channel_id", F.lit(""))) \
-        .join(broadcast_if_small(known), "discord_channel_id", "left")
+        .join(known, "discord_channel_id", "left")
     exists = F.coalesce("_ch_known", F.lit(False))
     valid = F.coalesce(F.col("new_name").rlike(CHANNEL_NAME_PATTERN), F.lit(False))
     c = c.withColumn("_ok", exists & valid)
@@ -80,7 +80,7 @@ def move_channels(channels: DataFrame, cmds: DataFrame, source: str, dest: str)
     later command fails with 'channel_not_in_expected_category'."""
     known = _known_channels(channels)
     first = cmds.groupBy("discord_channel_id").agg(F.min("seq").alias("_first"))
-    c = (cmds.join(broadcast_if_small(known), "discord_channel_id", "left")
+    c = (cmds.join(known, "discord_channel_id", "left")
          .join(first, "discord_channel_id", "left"))
     exists = F.coalesce("_ch_known", F.lit(False))
     moved_by_first = F.col("_ch_parent").eqNullSafe(source)
@@ -94,7 +94,7 @@ def move_channels(channels: DataFrame, cmds: DataFrame, source: str, dest: str)
         F.when(ok, F.lit(dest)).alias("to_category"))
     moved = c.where(exists & (F.col("seq") == F.col("_first")) & moved_by_first) \
         .select(F.col("discord_channel_id").alias("channel_id"), F.lit(True).alias("_moved")).distinct()
-    table = (channels.join(broadcast_if_small(moved), "channel_id", "left")
+    table = (channels.join(moved, "channel_id", "left")
              .withColumn("parent_id", F.when(F.col("_moved"), F.lit(dest)).otherwise(F.col("parent_id")))
              .select(*channels.columns))
     return CommandResult(table, results)
@@ -128,7 +128,7 @@ def rebind_projects(projects: DataFrame, channels: DataFrame, cmds: DataFrame,
     rows = projects.select("discord_channel_id", F.lit(True).alias("_row"),
                            F.struct("Name", "discord_topic", "discord_category_id",
                                     "discord_archived").alias("_old"))
-    c = (cmds.join(broadcast_if_small(known), "discord_channel_id", "left")
+    c = (cmds.join(known, "discord_channel_id", "left")
          .join(rows, "discord_channel_id", "left"))
     exists = F.coalesce("_ch_known", F.lit(False))
     has_row = F.coalesce("_row", F.lit(False))
@@ -152,7 +152,7 @@ def rebind_projects(projects: DataFrame, channels: DataFrame, cmds: DataFrame,
     fixes = (c.where("_okc").select("discord_channel_id", stored_name.alias("_n"),
                                     stored_topic.alias("_t"), F.col("_ch_parent").alias("_p"),
                                     archived.alias("_a")).distinct())
-    table = projects.join(broadcast_if_small(fixes), "discord_channel_id", "left")
+    table = projects.join(fixes, "discord_channel_id", "left")
     hit = F.col("_n").isNotNull()
     table = table.withColumns({
         "Name": F.when(hit, F.col("_n")).otherwise(F.col("Name")),
@@ -173,7 +173,7 @@ def bind_boards(projects: DataFrame, tasks: DataFrame, cmds: DataFrame) -> Comma
     """
     rows = projects.select("discord_channel_id", F.lit(True).alias("_row"))
     counts = tasks.where(live()).groupBy("board_slug").agg(F.count(F.lit(1)).alias("_live"))
-    c = cmds.join(broadcast_if_small(rows), "discord_channel_id", "left")
+    c = cmds.join(rows, "discord_channel_id", "left")
     ok = F.coalesce("_row", F.lit(False))
     c = c.withColumn("_okc", ok).join(counts, "board_slug", "left")
     results = c.select(
@@ -184,12 +184,12 @@ def bind_boards(projects: DataFrame, tasks: DataFrame, cmds: DataFrame) -> Comma
     slug_of = good.groupBy("discord_channel_id").agg(F.max_by("board_slug", "seq").alias("_slug"))
     owner_of = (good.where(F.col("board_slug").isNotNull()).groupBy("board_slug")
                 .agg(F.max_by("discord_channel_id", "seq").alias("_owner")))
-    new_projects = (projects.join(broadcast_if_small(slug_of), "discord_channel_id", "left")
+    new_projects = (projects.join(slug_of, "discord_channel_id", "left")
                     .withColumn("kanban_board_slug",
                                 F.when(F.col("_slug").isNotNull(), F.col("_slug"))
                                 .otherwise(F.col("kanban_board_slug")))
                     .select(*projects.columns))
-    new_tasks = (tasks.join(broadcast_if_small(owner_of), "board_slug", "left")
+    new_tasks = (tasks.join(owner_of, "board_slug", "left")
                  .withColumn("parent_project",
                              F.when(F.col("_owner").isNotNull() & live(), F.col("_owner"))
                              .otherwise(F.col("parent_project")))

@@ -1,4 +1,13 @@
-"""Small building blocks shared by the operators."""
+"""Small building blocks shared by the operators.
+
+Joins against dimensions (registry, projects, channel listings, per-board
+counts) carry no broadcast hint: the planner broadcasts a side only when its
+size estimate, an upper bound taken from the files it reads, is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
+the real size at run time.  Beyond the threshold the join is shuffled and
+skewed keys are split.  Explicit broadcasts are kept for sides bounded by
+construction, such as a capped top-k.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidemark.settings import DEFAULT
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT.broadcast_rows) -> DataFrame:
-    """Mark a dimension for broadcast only when it is proven to be small.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is left to
-    a shuffled join, where adaptive execution still splits skewed keys.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -18,6 +18,8 @@ from tidemark.operators.common import live
 from tidemark.operators.ordered import bucket_of, count_before, last_value_before
 from tidemark.operators.snapshots import MIRROR_TASK_VALUES
 from tidemark.schemas import EVENT_ENVELOPE, MIRROR_TASKS, TASK_JSON
+
+EVENT_ENVELOPE_CHECKED = T.StructType(EVENT_ENVELOPE.fields + [T.StructField("_corrupt", T.StringType())])
 from tidemark.settings import DEFAULT, Settings
 
 EVENT_TYPES = ("upsert", "tombstone", "bulk_upsert")
@@ -49,23 +51,24 @@ class ParsedEvents:
     rejects: DataFrame  # seq, reason
 
 
-def parse_deliveries(deliveries: DataFrame) -> ParsedEvents:
-    """Parse bodies into one operation per task.
+def classify_bodies(deliveries: DataFrame) -> DataFrame:
+    """Add the parsed envelope ``e``, the bulk items ``_items`` and the
+    ``reason`` a body is rejected for (null when it is usable).
 
     A body is rejected when it is not a JSON object, its ``event_type`` is
     missing or unknown, an upsert has no object ``task_payload``, a tombstone
     has no non-empty ``kanban_id``, or a bulk upsert has no non-empty ``tasks``
-    array.  An upsert is keyed on its payload's ``task_id``, never on
-    ``kanban_id``; each bulk element becomes one upsert with its index as
-    ``pos``.  Callers pass only authenticated deliveries.
+    array.  The body is parsed once: every envelope field is read as raw
+    JSON text, so only a body that is not an object fills the corrupt-record
+    field.
     """
     text = F.col("raw_body").cast("string")
-    env = F.from_json(text, EVENT_ENVELOPE)
-    parsed = deliveries.select("seq", "endpoint", "delivery_id",
-                               is_json_object(text).alias("_obj"), env.alias("e"))
+    env = F.from_json(text, EVENT_ENVELOPE_CHECKED, {"columnNameOfCorruptRecord": "_corrupt"})
+    out = deliveries.withColumn("e", env)
+    is_obj = F.col("e").isNotNull() & F.col("e._corrupt").isNull()
     et = F.col("e.event_type")
     items = F.from_json(F.col("e.tasks"), T.ArrayType(T.StringType()))
-    reason = (F.when(~F.col("_obj"), "not_json_object")
+    reason = (F.when(~is_obj, "not_json_object")
               .when(et.isNull(), "missing_event_type")
               .when(~et.isin(*EVENT_TYPES), "unknown_event_type")
               .when((et == "upsert")
@@ -75,7 +78,15 @@ def parse_deliveries(deliveries: DataFrame) -> ParsedEvents:
                     "missing_kanban_id")
               .when((et == "bulk_upsert") & (F.coalesce(F.size(items), F.lit(0)) <= 0),
                     "empty_tasks"))
-    checked = parsed.withColumn("reason", reason).withColumn("_items", items)
+    return out.withColumn("_items", F.when(et == "bulk_upsert", items)).withColumn("reason", reason)
+
+
+def parse_deliveries(deliveries: DataFrame) -> ParsedEvents:
+    """Parse bodies into one operation per task (see ``classify_bodies`` for
+    what is rejected).  An upsert is keyed on its payload's ``task_id``, never
+    on ``kanban_id``; each bulk element becomes one upsert with its index as
+    ``pos``.  Callers pass only authenticated deliveries."""
+    checked = classify_bodies(deliveries.select("seq", "endpoint", "delivery_id", "raw_body"))
     rejects = checked.where(F.col("reason").isNotNull()).select("seq", "reason")
     good = checked.where(F.col("reason").isNull())
     fanned = good.select(
@@ -97,6 +108,15 @@ def parse_deliveries(deliveries: DataFrame) -> ParsedEvents:
     return ParsedEvents(ops, rejects)
 
 
+def delivery_outcomes(deliveries: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Each delivery's ``endpoint``, ``seq`` and ``ok``: authentic and carrying
+    a usable body.  One pass over the log: one signature and one parse per
+    delivery."""
+    checked = classify_bodies(verify_deliveries(deliveries, settings))
+    ok = F.col("auth_error").isNull() & F.col("reason").isNull()
+    return checked.select("endpoint", "seq", ok.alias("ok"))
+
+
 def payload_fields(ops: DataFrame) -> DataFrame:
     """Flatten an op's payload into snapshot task columns (``gc'd`` → ``gcd``)."""
     p = F.col("payload")

@@ -2,15 +2,15 @@
 checks and seeding jobs built on it.
 
 All joins are equi-joins on a board slug or a channel id.  The registry, the
-project table and the channel listing are dimensions: they are broadcast only
-after a size check, otherwise left to shuffled joins.
+project table and the channel listing are dimensions; the planner broadcasts
+them while their size estimate is under the broadcast threshold and shuffles
+them beyond it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.operators.common import broadcast_if_small
 from tidemark.sources.registry import channel_to_board, usable_entries
 from tidemark.settings import DEFAULT, Settings
 
@@ -39,8 +39,8 @@ def resolve_boards(active: DataFrame, entries: DataFrame, projects: DataFrame |
     if projects is None:
         return registry
     candidates = (active.select(*by, "board_slug").distinct()
-                  .join(broadcast_if_small(registry.select("board_slug")), "board_slug", "left_anti"))
-    named = (candidates.join(broadcast_if_small(projects_by_name(projects)),
+                  .join(registry.select("board_slug"), "board_slug", "left_anti"))
+    named = (candidates.join(projects_by_name(projects),
                              F.col("board_slug") == F.col("_project_name"), "inner")
              .select(*by, "board_slug", F.col("_name_channel").alias("channel_id"),
                      F.lit("name").alias("source")))
@@ -53,11 +53,11 @@ def resolve_channel_slugs(channels: DataFrame, entries: DataFrame,
     greatest ord when several share the channel), else its own name when that
     equals exactly an active board, else null."""
     inverse = channel_to_board(entries).withColumnRenamed("board_slug", "_reg_slug")
-    out = channels.join(broadcast_if_small(inverse), "channel_id", "left")
+    out = channels.join(inverse, "channel_id", "left")
     if active is None:
         return out.withColumn("slug", F.col("_reg_slug")).drop("_reg_slug")
     boards = active.select(F.col("board_slug").alias("_active")).distinct()
-    out = out.join(broadcast_if_small(boards), F.col("name") == F.col("_active"), "left")
+    out = out.join(boards, F.col("name") == F.col("_active"), "left")
     return (out.withColumn("slug", F.coalesce("_reg_slug", "_active"))
             .drop("_reg_slug", "_active"))
 
@@ -71,8 +71,8 @@ def keep_mapped_tasks(tasks: DataFrame, board_map: DataFrame, by: tuple[str, ...
            .select("board_slug", F.col("channel_id").alias("_reg_channel")))
     named = (board_map.where(F.col("source") == "name")
              .select(*by, "board_slug", F.col("channel_id").alias("_name_channel")))
-    out = (tasks.join(broadcast_if_small(reg), "board_slug", "left")
-           .join(broadcast_if_small(named), [*by, "board_slug"], "left"))
+    out = (tasks.join(reg, "board_slug", "left")
+           .join(named, [*by, "board_slug"], "left"))
     return (out.withColumn("parent_project", F.coalesce("_reg_channel", "_name_channel"))
             .withColumn("mapped", F.col("parent_project").isNotNull())
             .drop("_reg_channel", "_name_channel"))
@@ -85,8 +85,8 @@ def link_projects(tasks: DataFrame, entries: DataFrame, projects: DataFrame) ->
     reg = usable_entries(entries).select("board_slug", F.col("channel_id").alias("_reg_channel"))
     existing = projects.select(F.col("discord_channel_id").alias("_reg_channel"),
                                F.lit(True).alias("_project_exists")).distinct()
-    out = (tasks.join(broadcast_if_small(reg), "board_slug", "left")
-           .join(broadcast_if_small(existing), "_reg_channel", "left"))
+    out = (tasks.join(reg, "board_slug", "left")
+           .join(existing, "_reg_channel", "left"))
     return (out.withColumn("parent_project",
                            F.when(F.col("_project_exists"), F.col("_reg_channel")))
             .drop("_reg_channel", "_project_exists"))
@@ -99,7 +99,7 @@ class RegistryError(RuntimeError):
 def validate_registry(entries: DataFrame, channels: DataFrame) -> DataFrame:
     """Check each usable entry against the listing (exact id, no trimming)."""
     known = channels.select("channel_id", F.lit(True).alias("_known")).distinct()
-    checked = usable_entries(entries).join(broadcast_if_small(known), "channel_id", "left")
+    checked = usable_entries(entries).join(known, "channel_id", "left")
     ok = F.coalesce(F.col("_known"), F.lit(False))
     return checked.select("board_slug", "channel_id", "required", ok.alias("ok"),
                           F.when(~ok, F.lit("channel_not_found")).alias("error"))
@@ -122,7 +122,7 @@ def match_boards(boards: DataFrame, channels: DataFrame) -> DataFrame:
             .groupBy(F.lower("name").alias("_lname"))
             .agg(F.max_by("channel_id", "ord").alias("channel_id")))
     slugs = boards.select("board_slug").distinct()
-    out = slugs.join(broadcast_if_small(text), F.lower(F.col("board_slug")) == F.col("_lname"), "left")
+    out = slugs.join(text, F.lower(F.col("board_slug")) == F.col("_lname"), "left")
     return out.select("board_slug", "channel_id", F.col("channel_id").isNotNull().alias("matched"),
                       F.lit(False).alias("required"))
 
@@ -131,7 +131,7 @@ def missing_boards(channels: DataFrame, boards: DataFrame, settings: Settings =
     """Project-category channels with no board of exactly their name."""
     slugs = boards.select(F.col("board_slug").alias("_slug")).distinct()
     active = channels.where(F.col("parent_id") == settings.projects_category)
-    return (active.join(broadcast_if_small(slugs), F.col("name") == F.col("_slug"), "left_anti")
+    return (active.join(slugs, F.col("name") == F.col("_slug"), "left_anti")
             .select("channel_id", F.col("name").alias("slug")))
 
 
@@ -147,8 +147,8 @@ def append_bindings(entries: DataFrame, channels: DataFrame, settings: Settings
     slugs = entries.select(F.col("board_slug").alias("_slug")).distinct()
     ids = entries.select(F.col("channel_id").alias("_cid")).where(F.col("_cid").isNotNull()).distinct()
     candidates = (channels.where(F.col("parent_id") == settings.projects_category)
-                  .join(broadcast_if_small(slugs), F.col("name") == F.col("_slug"), "left_anti")
-                  .join(broadcast_if_small(ids), F.col("channel_id") == F.col("_cid"), "left_anti"))
+                  .join(slugs, F.col("name") == F.col("_slug"), "left_anti")
+                  .join(ids, F.col("channel_id") == F.col("_cid"), "left_anti"))
     first = (candidates.groupBy("name")
              .agg(F.min(F.struct("ord", "channel_id")).alias("_first")))
     return first.select(F.col("name").alias("board_slug"), F.col("_first.channel_id").alias("channel_id"),

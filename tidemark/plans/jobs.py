@@ -16,7 +16,7 @@ from tidemark.operators.merge import merge_replace as _merge_replace
 from tidemark.operators.merge import merge_upsert as _merge_upsert
 from tidemark.plans import events as event_plans
 from tidemark.plans import publish, provision, sync
-from tidemark.session import scratch_path
+from tidemark.session import scratch_path, stage
 from tidemark.settings import DEFAULT, Settings
 from tidemark.sources import boards as board_sources
 from tidemark.sources import channels as channel_sources
@@ -249,21 +249,19 @@ def chunk_upserts(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_outcomes(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Each delivery with ``ok``: authentic and carrying a usable body."""
-    verified = events.verify_deliveries(_t(spark, root, "deliveries"), settings)
-    parsed = events.parse_deliveries(verified)
-    bad_body = parsed.rejects.select("seq", F.lit(True).alias("_bad")).distinct()
-    out = verified.join(bad_body, "seq", "left")
-    ok = F.col("auth_error").isNull() & F.col("_bad").isNull()
-    return out.select("endpoint", "seq", ok.alias("ok"))
+    return events.delivery_outcomes(_t(spark, root, "deliveries"), settings)
 
 
 def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
-    return audit.failure_streaks(delivery_outcomes(spark, root)) \
-        .select("seq", "endpoint", "ok", "streak", "disabled")
+    # The outcomes (three narrow columns) feed both levels of the streak scan;
+    # staging them signs and parses every body once.
+    outcomes = stage(delivery_outcomes(spark, root), "delivery-outcomes")
+    return audit.failure_streaks(outcomes).select("seq", "endpoint", "ok", "streak", "disabled")
 
 
 def endpoint_health(spark: SparkSession, root: str) -> DataFrame:
-    return audit.endpoint_health(audit.failure_streaks(delivery_outcomes(spark, root)))
+    outcomes = stage(delivery_outcomes(spark, root), "delivery-outcomes")
+    return audit.endpoint_health(audit.failure_streaks(outcomes))
 
 
 def cap_tombstones(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.operators.common import broadcast_if_small
 from tidemark.operators.ordered import bucket_of, count_before
 from tidemark.operators.outbox import (cap_tombstones, chunk_upserts, pending_tombstones,
                                        pending_upserts, sign_outbox, tombstone_envelope)

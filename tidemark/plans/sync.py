@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.operators.changes import changed_since, project_changes, tombstone_absent
-from tidemark.operators.common import broadcast_if_small
 from tidemark.operators.merge import SET_COLS, merge_replace, merge_upsert
 from tidemark.operators.resolve import keep_mapped_tasks, resolve_boards, resolve_channel_slugs
 from tidemark.operators.snapshots import (MIRROR_TASK_VALUES, active_boards, declared_boards,
@@ -100,7 +99,7 @@ def backfill_tasks(target: DataFrame, snap: SnapshotInput, entries: DataFrame,
     bmap = board_map(snap, entries, projects)
     if snap.tasks.isEmpty():
         return target, False
-    any_mapped = snap.tasks.join(broadcast_if_small(bmap.select("board_slug").distinct()),
+    any_mapped = snap.tasks.join(bmap.select("board_slug").distinct(),
                                  "board_slug", "left_semi")
     if any_mapped.isEmpty():
         return target, False

@@ -48,3 +48,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/tidemark-{label}-{uuid.uuid4().hex}"
+
+
+def stage(df, label: str):
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    Used where one narrow intermediate feeds several branches of a plan, so
+    it is computed once, and where a long lineage should be cut: a lost
+    executor then costs only the work after the staged table.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
