@@ -233,6 +233,10 @@ def project_task_lists(spark: SparkSession, root: str) -> DataFrame:
     return audit.project_task_lists(_t(spark, root, "mirror_projects"), _t(spark, root, "mirror_tasks"))
 
 
+def project_task_links(spark: SparkSession, root: str) -> DataFrame:
+    return audit.project_task_links(_t(spark, root, "mirror_tasks"))
+
+
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return publish.run_summary(_built_tasks(spark, root), _t(spark, root, "push_state"))
 
