@@ -1,0 +1,44 @@
+"""Boards landed as one SQLite file each.  The boards, ids and texts are made
+up for the test."""
+
+import os
+import sqlite3
+
+import pytest
+
+from tests.conftest import rows
+from tidemark.sources.boards import NoBoardsError, board_counts, read_board_files
+
+
+def _board(root, slug, tasks, links=None, runs=None):
+    os.makedirs(os.path.join(root, slug))
+    con = sqlite3.connect(os.path.join(root, slug, "kanban.db"))
+    con.execute("CREATE TABLE tasks (id TEXT, title TEXT, body TEXT, assignee TEXT, status TEXT, priority TEXT,"
+                " created_at INTEGER, started_at INTEGER, completed_at INTEGER, result TEXT)")
+    con.executemany("INSERT INTO tasks VALUES (?, ?, ?, ?, ?, ?, ?, ?, ?, ?)", tasks)
+    if links is not None:
+        con.execute("CREATE TABLE task_links (parent_id TEXT, child_id TEXT)")
+        con.executemany("INSERT INTO task_links VALUES (?, ?)", links)
+    if runs is not None:
+        con.execute("CREATE TABLE task_runs (task_id TEXT, summary TEXT, outcome TEXT, ended_at INTEGER)")
+        con.executemany("INSERT INTO task_runs VALUES (?, ?, ?, ?)", runs)
+    con.commit()
+    con.close()
+
+
+def test_reads_every_board_file(spark, scratch):
+    _board(scratch, "alpha", [("a1", "first", None, "me", "ready", "p1", 1700000000, 0, None, None),
+                              ("a2", "second", "body 😀", None, "done", None, None, None, 1700000500, "ok")],
+           links=[("a1", "a2"), ("a1", "a2")], runs=[("a1", "did it", "completed", 1700000100)])
+    _board(scratch, "beta", [("b1", "lonely", "", None, "todo", None, 1, 2, 3, None)])
+    _board(scratch, "ops-main", [("o1", "skip", "", None, "todo", None, 1, 2, 3, None)])
+    src = read_board_files(spark, scratch, exclude=["ops-main"])
+    assert rows(src.boards) == [("alpha",), ("beta",)]
+    assert rows(src.tasks, "board_slug", "ord", "id", "body", "created_at") == [
+        ("alpha", 1, "a1", None, 1700000000), ("alpha", 2, "a2", "body 😀", None), ("beta", 1, "b1", "", 1)]
+    assert rows(board_counts(src)) == [("alpha", 2, 2, 1), ("beta", 1, 0, 0)]
+
+
+def test_no_board_file_fails(spark, scratch):
+    with pytest.raises(NoBoardsError):
+        read_board_files(spark, scratch)
