@@ -81,3 +81,75 @@ def test_change_stream_emits_nothing_twice_across_a_restart(spark, scratch):
     problems = diff(got.toPandas(), want, list(streams.CHANGE_OPS.fieldNames()))
     assert not problems, "\n".join(problems)
     assert got.count() == got.select("ord").distinct().count()
+
+
+def _sequential_deltas(spark, scratch, current, gens, cursor):
+    """Apply generations one after another with the batch sync, staging each
+    table so the plan stays short."""
+    from tidemark.plans.sync import SnapshotInput, delta_tasks
+    from tidemark.settings import DEFAULT
+    headers, tasks = t(spark, "snapshots"), t(spark, "snapshot_tasks")
+    reg, projs = t(spark, "board_registry"), t(spark, "mirror_projects")
+    for gen in gens:
+        res = delta_tasks(current, SnapshotInput.generation(headers, tasks, gen), reg, projs, cursor,
+                          DEFAULT.today)
+        path = os.path.join(scratch, f"seq-{gen}")
+        res.table.write.parquet(path)
+        current, cursor = spark.read.schema(MIRROR_TASKS).parquet(path), res.cursor
+    return current, cursor
+
+
+def _link_parts(staged, landing, upto):
+    os.makedirs(landing, exist_ok=True)
+    for i in range(upto):
+        dst = os.path.join(landing, f"part-{i:03d}")
+        if not os.path.exists(dst):
+            os.symlink(os.path.join(staged, f"part-{i:03d}"), dst)
+
+
+def test_snapshot_stream_equals_sequential_deltas_across_a_restart(spark, scratch):
+    from tidemark.settings import DEFAULT
+    headers, target = t(spark, "snapshots"), t(spark, "mirror_tasks")
+    staged, landing = os.path.join(scratch, "staged"), os.path.join(scratch, "landing")
+    _land(headers, staged, "snap_seq", 3)
+    paths = streams.StreamPaths(os.path.join(scratch, "tables"), os.path.join(scratch, "out"),
+                                os.path.join(scratch, "ckpt"))
+    for upto in (1, 3):
+        _link_parts(staged, landing, upto)
+        streams.stream_snapshots(spark, os.path.join(landing, "*"), t(spark, "snapshot_tasks"), target,
+                                 t(spark, "board_registry"), t(spark, "mirror_projects"), paths,
+                                 DEFAULT.delta_cursor, max_files_per_trigger=1).awaitTermination()
+    final, cursor = TableVersions(spark, paths.tables, MIRROR_TASKS).latest()
+    gens = sorted(r.snap_seq for r in headers.select("snap_seq").distinct().collect())
+    want, want_cursor = _sequential_deltas(spark, scratch, target, gens, DEFAULT.delta_cursor)
+    assert cursor == want_cursor
+    assert rows(final) == rows(want)
+
+
+def test_converged_stream_applies_events_then_generations_per_batch(spark, scratch):
+    """Each micro-batch takes one file of each log: its events are replayed,
+    then its generations act as barriers on the state reached."""
+    from tidemark.settings import DEFAULT
+    log, headers, target = t(spark, "deliveries"), t(spark, "snapshots"), t(spark, "mirror_tasks")
+    reg, projs = t(spark, "board_registry"), t(spark, "mirror_projects")
+    _land(log, os.path.join(scratch, "ev-staged"), "seq", 2)
+    _land(headers, os.path.join(scratch, "sn-staged"), "snap_seq", 2)
+    _link_parts(os.path.join(scratch, "ev-staged"), os.path.join(scratch, "ev"), 2)
+    _link_parts(os.path.join(scratch, "sn-staged"), os.path.join(scratch, "sn"), 2)
+    paths = streams.StreamPaths(os.path.join(scratch, "tables"), os.path.join(scratch, "out"),
+                                os.path.join(scratch, "ckpt"))
+    streams.converge_paths(spark, os.path.join(scratch, "ev", "*"), os.path.join(scratch, "sn", "*"),
+                           t(spark, "snapshot_tasks"), target, reg, projs, paths, DEFAULT.delta_cursor,
+                           max_files_per_trigger=1).awaitTermination()
+    final, _ = TableVersions(spark, paths.tables, MIRROR_TASKS).latest()
+
+    current, cursor = target, DEFAULT.delta_cursor
+    for i in range(2):
+        events = spark.read.parquet(os.path.join(scratch, "ev-staged", f"part-{i:03d}"))
+        path = os.path.join(scratch, f"ev-applied-{i}")
+        event_plans.apply_events(current, events, reg, projs).table.write.parquet(path)
+        current = spark.read.schema(MIRROR_TASKS).parquet(path)
+        part = spark.read.parquet(os.path.join(scratch, "sn-staged", f"part-{i:03d}"))
+        gens = sorted(r.snap_seq for r in part.select("snap_seq").distinct().collect())
+        current, cursor = _sequential_deltas(spark, os.path.join(scratch, f"b{i}"), current, gens, cursor)
+    assert rows(final) == rows(current)
