@@ -189,28 +189,36 @@ def change_suppressor(closed: tuple[str, ...] = CLOSED):
     workers by value, without the workers having to import this package.
     """
     def suppress(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("ord", kind="stable")
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(rows) > 1 and not rows["ord"].is_monotonic_increasing:
+            rows = rows.sort_values("ord", kind="stable")
         if state.exists:
             pushed, tombstoned = state.get
             started = True
         else:
             pushed, tombstoned, started = None, False, False
-        out = []
+        ords, ops, values = [], [], []
         for status, updated_at, ord_, init_pushed, init_tomb in zip(
-                rows["status"], rows["updated_at"], rows["ord"], rows["_pushed"], rows["_tombstoned"]):
+                rows["status"].tolist(), rows["updated_at"].tolist(), rows["ord"].tolist(),
+                rows["_pushed"].tolist(), rows["_tombstoned"].tolist()):
             if not started:
                 pushed = None if pd.isna(init_pushed) else init_pushed
                 tombstoned = False if pd.isna(init_tomb) else bool(init_tomb)
                 started = True
             if status in closed:
                 if not tombstoned:
-                    out.append((key[0], int(ord_), "tombstone", None))
+                    ords.append(ord_)
+                    ops.append("tombstone")
+                    values.append(None)
                 tombstoned, pushed = True, None
             elif pushed is None or updated_at != pushed:
-                out.append((key[0], int(ord_), "upsert", updated_at))
+                ords.append(ord_)
+                ops.append("upsert")
+                values.append(updated_at)
                 pushed = updated_at
         state.update((pushed, bool(tombstoned)))
-        yield pd.DataFrame(out, columns=["task_id", "ord", "op", "updated_at"])
+        yield pd.DataFrame({"task_id": [key[0]] * len(ords), "ord": ords, "op": ops, "updated_at": values})
 
     return suppress
 
