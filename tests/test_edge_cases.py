@@ -287,6 +287,28 @@ def test_only_2xx_acks_advance(spark):
     assert new.count() == 50 and new.where("updated_at IS NULL").count() == 0
 
 
+
+def test_acks_commit_a_new_push_state_and_never_overwrite_the_old(spark, scratch):
+    import os
+
+    from tidemark.sources.sinks import UnsafeWriteError
+    old_path = os.path.join(scratch, "push_state-v1")
+    b.frame(spark, schemas.PUSH_STATE, [
+        {"task_id": "t1", "updated_at": "2026-01-01T00:00:00+00:00", "tombstoned": False},
+        {"task_id": "t2", "updated_at": None, "tombstoned": True}]).write.parquet(old_path)
+    state = spark.read.schema(schemas.PUSH_STATE).parquet(old_path)
+    env = spark.createDataFrame(
+        [("d1", "bulk_upsert", (1, "a", 0), [("t1", "2026-02-01T00:00:00+00:00")]),
+         ("d2", "tombstone", (0, "a", 3), [("t3", None)])],
+        "delivery_id string, kind string, send_order struct<k:int, board_slug:string, n:long>, "
+        "tasks array<struct<task_id:string, updated_at:string>>")
+    acks = spark.createDataFrame([("d1", 200), ("d2", 503)], "delivery_id string, http_status int")
+    with pytest.raises(UnsafeWriteError):
+        publish.commit_acks(state, env, acks, old_path)
+    new = publish.commit_acks(state, env, acks, os.path.join(scratch, "push_state-v2"))
+    assert rows(new) == [("t1", "2026-02-01T00:00:00+00:00", False), ("t2", None, True)]
+    assert rows(state) == [("t1", "2026-01-01T00:00:00+00:00", False), ("t2", None, True)]
+
 def test_archive_twice_then_wrong_category(spark):
     from tidemark.operators import commands
     ch = b.channels(spark, [{"channel_id": "1", "name": "a", "type": 0, "parent_id": b.PROJECTS, "ord": 0},

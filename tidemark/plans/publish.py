@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators.ordered import bucket_of, count_before
-from tidemark.operators.outbox import (cap_tombstones, chunk_upserts, pending_tombstones,
-                                       pending_upserts, sign_outbox, tombstone_envelope)
+from tidemark.operators.outbox import (advance_cursors, cap_tombstones, chunk_upserts,
+                                       pending_tombstones, pending_upserts, sign_outbox,
+                                       tombstone_envelope)
 from tidemark.operators.snapshots import latest_summary, link_adjacency, normalize_tasks
-from tidemark.schemas import SNAPSHOT_JSON
+from tidemark.schemas import PUSH_STATE, SNAPSHOT_JSON
 from tidemark.settings import DEFAULT, Settings
+from tidemark.sources.sinks import write_table
 
 SNAPSHOT_TASK_FIELDS = ["task_id", "board_slug", "name", "status", "assignee", "body", "parents",
                         "children", "created_at", "updated_at", "latest_summary"]
@@ -134,6 +136,21 @@ def publish_changes(tasks: DataFrame, push_state: DataFrame, settings: Settings
     return Outbox(tomb_env.unionByName(bulk_env), tombs.where(~F.col("due")))
 
 
+def commit_acks(push_state: DataFrame, outbox: DataFrame, acks: DataFrame, path: str,
+                rearm: bool = False) -> DataFrame:
+    """Apply a cycle's acknowledgements and write the new push state to ``path``.
+
+    The new state is a new table version: the commit protocol publishes the
+    folder only once every task has written, so a reader sees the old state
+    or the whole new one, and a lost executor only repeats its own task.
+    Writing over the push state being read is refused.  Returns the written
+    table, read back.
+    """
+    new_state = advance_cursors(push_state, outbox, acks, rearm)
+    write_table(new_state, path)
+    return push_state.sparkSession.read.schema(PUSH_STATE).parquet(path)
+
+
 def run_summary(tasks: DataFrame, push_state: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The counts a publish run reports, one row per metric: boards, tasks,
     pending tombstones, tombstones due this cycle, pending upserts and the
