@@ -3,8 +3,10 @@ holding the input tables as ``<name>.parquet``.
 
 Each callable reads what its job needs with declared schemas, runs the job
 with the deployment's ``Settings`` and returns the job's main result as a
-lazy DataFrame.  Jobs that must write (a new table, an export) write below the
-session's checkpoint folder and return what they wrote, read back.
+DataFrame.  Jobs that produce a new version of a table, an export or an
+outbox write it to ``out`` (by default a fresh folder below the session's
+checkpoint folder) with ``write_table``, which never writes over one of the
+job's inputs, and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from tidemark.sources import boards as board_sources
 from tidemark.sources import channels as channel_sources
 from tidemark.sources import deliveries as delivery_sources
 from tidemark.sources import registry as registry_sources
+from tidemark.sources.sinks import write_table
 from tidemark.sources.tables import read_table
 
 
@@ -29,6 +32,18 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _out(spark: SparkSession, out: str | None, label: str) -> str:
+    """Where a job writes: ``out`` when given, else a fresh folder below the
+    checkpoint folder."""
+    return out.rstrip("/") if out else scratch_path(spark, label)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new table at ``path`` and read it back."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _raw_tasks(spark, root):
     return _t(spark, root, "board_tasks")
 
@@ -96,12 +111,17 @@ def merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     return res.actions.select("task_id", "action", "Name", "status", "board_slug", "assignee", "in_trash")
 
 
-def merge_replace(spark: SparkSession, root: str) -> DataFrame:
+def merge_replace(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Mark-and-sweep merge of the projects-category channels into the projects
+    table; the new table and the swept keys are written below ``out``."""
     ch = (_t(spark, root, "channels").where(F.col("parent_id") == DEFAULT.projects_category)
           .select(F.col("channel_id").alias("discord_channel_id"), F.col("name").alias("Name"),
                   F.col("topic").alias("discord_topic")))
     res = _merge_replace(_t(spark, root, "mirror_projects"), ch, "discord_channel_id")
-    return res.table.select("discord_channel_id", "Name", "discord_topic", "status", "notes")
+    base = _out(spark, out, "merge-replace")
+    write_table(res.swept, f"{base}/swept")
+    table = _written(res.table, f"{base}/table")
+    return table.select("discord_channel_id", "Name", "discord_topic", "status", "notes")
 
 
 # --- projections, filters, predicates -------------------------------------
@@ -207,8 +227,13 @@ def missing_boards(spark: SparkSession, root: str) -> DataFrame:
     return resolve.missing_boards(_t(spark, root, "channels"), _raw_tasks(spark, root))
 
 
-def append_bindings(spark: SparkSession, root: str) -> DataFrame:
-    return resolve.append_bindings(_t(spark, root, "board_registry"), _t(spark, root, "channels"))
+def append_bindings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The appended registry entries; the extended registry is written below ``out``."""
+    entries = _t(spark, root, "board_registry")
+    base = _out(spark, out, "append-bindings")
+    appended = _written(resolve.append_bindings(entries, _t(spark, root, "channels")), f"{base}/appended")
+    write_table(provision.extend_registry(entries, appended), f"{base}/registry")
+    return appended
 
 
 def pending_upserts(spark: SparkSession, root: str) -> DataFrame:
@@ -324,9 +349,19 @@ def _cmds(spark, root, tool):
     return commands.commands_of(_t(spark, root, "tool_calls"), tool)
 
 
-def rename_channels(spark: SparkSession, root: str) -> DataFrame:
-    return commands.rename_channels(_t(spark, root, "channels"),
-                                    _cmds(spark, root, "rename_project_channel")).results
+def _corrected(res: commands.CommandResult, spark: SparkSession, out: str | None, label: str,
+               names: tuple[str, ...] = ("table",)) -> DataFrame:
+    """Write a command run's corrected table(s) below ``out`` and return its
+    per-command results."""
+    base = _out(spark, out, label)
+    for name, table in zip(names, (res.table, res.extra)):
+        write_table(table, f"{base}/{name}")
+    return res.results
+
+
+def rename_channels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    res = commands.rename_channels(_t(spark, root, "channels"), _cmds(spark, root, "rename_project_channel"))
+    return _corrected(res, spark, out, "rename-channels", ("channels",))
 
 
 def archive_projects(spark: SparkSession, root: str) -> DataFrame:
@@ -338,45 +373,56 @@ def unarchive_projects(spark: SparkSession, root: str) -> DataFrame:
                                        _cmds(spark, root, "unarchive_project")).results
 
 
-def rebind_projects(spark: SparkSession, root: str) -> DataFrame:
-    return commands.rebind_projects(_t(spark, root, "mirror_projects"), _t(spark, root, "channels"),
-                                    _cmds(spark, root, "rebind_by_channel_id")).results
+def rebind_projects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    res = commands.rebind_projects(_t(spark, root, "mirror_projects"), _t(spark, root, "channels"),
+                                   _cmds(spark, root, "rebind_by_channel_id"))
+    return _corrected(res, spark, out, "rebind-projects", ("projects",))
 
 
-def bind_boards(spark: SparkSession, root: str) -> DataFrame:
-    return commands.bind_boards(_t(spark, root, "mirror_projects"), _t(spark, root, "mirror_tasks"),
-                                _cmds(spark, root, "bind_project_to_board")).results
+def bind_boards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    res = commands.bind_boards(_t(spark, root, "mirror_projects"), _t(spark, root, "mirror_tasks"),
+                               _cmds(spark, root, "bind_project_to_board"))
+    return _corrected(res, spark, out, "bind-boards", ("projects", "tasks"))
 
 
-def upsert_tasks(spark: SparkSession, root: str) -> DataFrame:
-    return commands.upsert_tasks(_t(spark, root, "mirror_tasks"), _cmds(spark, root, "upsert_task"),
-                                 _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"),
-                                 DEFAULT.today).results
+def upsert_tasks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    res = commands.upsert_tasks(_t(spark, root, "mirror_tasks"), _cmds(spark, root, "upsert_task"),
+                                _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"),
+                                DEFAULT.today)
+    return _corrected(res, spark, out, "upsert-tasks", ("tasks",))
 
 
-def trash_tasks(spark: SparkSession, root: str) -> DataFrame:
-    return commands.trash_tasks(_t(spark, root, "mirror_tasks"), _cmds(spark, root, "tombstone_task")).results
+def trash_tasks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    res = commands.trash_tasks(_t(spark, root, "mirror_tasks"), _cmds(spark, root, "tombstone_task"))
+    return _corrected(res, spark, out, "trash-tasks", ("tasks",))
 
 
 # --- end-to-end batch jobs ---------------------------------------------------
 
-def sync_projects(spark: SparkSession, root: str) -> DataFrame:
-    return sync.sync_projects(_t(spark, root, "mirror_projects"), _t(spark, root, "channels"),
-                              _t(spark, root, "board_registry"), _t(spark, root, "snapshots"),
-                              _t(spark, root, "snapshot_tasks"))
+def sync_projects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The new projects table, written to ``out``; nothing is written when no
+    channel is in scope."""
+    table = sync.sync_projects(_t(spark, root, "mirror_projects"), _t(spark, root, "channels"),
+                               _t(spark, root, "board_registry"), _t(spark, root, "snapshots"),
+                               _t(spark, root, "snapshot_tasks"))
+    return _written(table, _out(spark, out, "sync-projects"))
 
 
-def backfill_tasks(spark: SparkSession, root: str) -> DataFrame:
-    table, _ = sync.backfill_tasks(_t(spark, root, "mirror_tasks"), _generation(spark, root),
-                                   _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"))
-    return table
+def backfill_tasks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The new tasks table, written to ``out``; when the snapshot is empty or
+    nothing maps, nothing is written and the current table is returned."""
+    table, wrote = sync.backfill_tasks(_t(spark, root, "mirror_tasks"), _generation(spark, root),
+                                       _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"))
+    return _written(table, _out(spark, out, "backfill-tasks")) if wrote else table
 
 
-def delta_tasks(spark: SparkSession, root: str) -> DataFrame:
-    res = sync.delta_tasks(_t(spark, root, "mirror_tasks"), _generation(spark, root),
-                           _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"),
-                           DEFAULT.delta_cursor, DEFAULT.today)
-    return res.table
+def delta_tasks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The new tasks table; it and the run report (new cursor, upsert and
+    tombstone counts) are written below ``out``."""
+    run = sync.run_delta_sync(_t(spark, root, "mirror_tasks"), _generation(spark, root),
+                              _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"),
+                              DEFAULT.delta_cursor, DEFAULT.today, _out(spark, out, "delta-sync"))
+    return run.table
 
 
 def delta_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -400,21 +446,40 @@ def replay_actions(spark: SparkSession, root: str) -> DataFrame:
     return events.replay_actions(ops, _t(spark, root, "mirror_tasks")).select("seq", "pos", "task_id", "action")
 
 
-def build_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return publish.build_snapshot(_raw_tasks(spark, root), _t(spark, root, "task_links"),
-                                  _t(spark, root, "task_runs")).tasks
+def build_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The built task set; it and its header (version, declared boards,
+    generated_at) are written below ``out``."""
+    built = publish.build_snapshot(_raw_tasks(spark, root), _t(spark, root, "task_links"),
+                                   _t(spark, root, "task_runs"))
+    base = _out(spark, out, "snapshot")
+    tasks = _written(built.tasks, f"{base}/tasks")
+    write_table(publish.snapshot_header(built), f"{base}/header")
+    return tasks
 
 
-def publish_changes(spark: SparkSession, root: str) -> DataFrame:
+def publish_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The signed outbox, written below ``out`` with the tombstones deferred to
+    a later cycle."""
     tasks = publish.build_snapshot(_raw_tasks(spark, root), _t(spark, root, "task_links"),
                                    _t(spark, root, "task_runs")).tasks
     box = publish.publish_changes(tasks, _t(spark, root, "push_state"))
-    return box.envelopes.select("kind", "board_slug", "chunk_no", "n_tasks", "task_ids")
-
-
-def provision_boards(spark: SparkSession, root: str) -> DataFrame:
-    return provision.provision_boards(_t(spark, root, "channels"), _raw_tasks(spark, root),
-                                      _t(spark, root, "board_registry"))
+    base = _out(spark, out, "outbox")
+    outbox_table = _written(box.envelopes, f"{base}/outbox")
+    write_table(box.deferred, f"{base}/deferred")
+    return outbox_table.select("kind", "board_slug", "chunk_no", "n_tasks", "task_ids")
+
+
+def provision_boards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The proposed actions; they, the extended registry and a report of boards
+    created and bound are written below ``out``."""
+    entries, channels = _t(spark, root, "board_registry"), _t(spark, root, "channels")
+    base = _out(spark, out, "provision")
+    appended = _written(resolve.append_bindings(entries, channels), f"{base}/appended")
+    actions = _written(provision.provision_boards(channels, _raw_tasks(spark, root), entries, appended=appended),
+                       f"{base}/actions")
+    write_table(provision.extend_registry(entries, appended), f"{base}/registry")
+    write_table(provision.provision_report(actions), f"{base}/report")
+    return actions
 
 
 # --- streams -------------------------------------------------------------------

@@ -44,6 +44,12 @@ def build_snapshot(raw_tasks: DataFrame, links: DataFrame, runs: DataFrame,
     return BuiltSnapshot(tasks, boards, settings.now)
 
 
+def snapshot_header(snapshot: BuiltSnapshot) -> DataFrame:
+    """The snapshot's header in long form: version, ``generated_at`` and one
+    row per declared board, so no row has to list every board."""
+    return snapshot.boards.select(F.lit(2).alias("version"),
+                                  F.lit(snapshot.generated_at).alias("generated_at"), "board_slug")
+
 def write_snapshot(snapshot: BuiltSnapshot, path: str,
                    tasks_per_document: int = DEFAULT.tasks_per_document,
                    bucket_width: int = DEFAULT.scan_bucket) -> str:

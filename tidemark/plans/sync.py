@@ -18,7 +18,9 @@ from tidemark.operators.resolve import keep_mapped_tasks, resolve_boards, resolv
 from tidemark.operators.snapshots import (MIRROR_TASK_VALUES, active_boards, declared_boards,
                                           dedupe_snapshot_tasks, task_changes)
 from tidemark.schemas import MIRROR_PROJECTS, MIRROR_TASKS
+from tidemark.session import stage
 from tidemark.settings import DEFAULT, Settings
+from tidemark.sources.sinks import write_table
 
 PROJECT_SYNC_COLS = ["Name", "discord_topic", "discord_category_id", "discord_archived", "status"]
 TASK_SYNC_COLS = [*MIRROR_TASK_VALUES, "parent_project"]
@@ -117,18 +119,19 @@ class DeltaResult:
     ran: bool             # false when the snapshot was empty
 
 
-def delta_tasks(target: DataFrame, snap: SnapshotInput, entries: DataFrame, projects: DataFrame,
-                cursor: str | None, today: dt.date, compare: str = "text") -> DeltaResult:
-    """Incremental sync of the tasks table from one snapshot.
+def delta_change_set(target: DataFrame, snap: SnapshotInput, entries: DataFrame, projects: DataFrame,
+                     cursor: str | None, today: dt.date,
+                     compare: str = "text") -> tuple[DataFrame | None, str | None]:
+    """The incremental sync's change set and the cursor after it.
 
-    Upserts tasks updated after ``cursor`` whose board maps (all values
-    overwritten; new keys start outside the trash) and archives live,
-    unarchived rows on declared boards that the snapshot no longer lists
-    anywhere.  The cursor becomes the snapshot's ``generated_at``; an empty
-    snapshot changes nothing and keeps the cursor.
+    Upserts: snapshot tasks updated after ``cursor`` whose board maps (all
+    values overwritten).  Tombstones: live, unarchived rows on declared
+    boards that the snapshot no longer lists anywhere.  The cursor becomes the
+    snapshot's ``generated_at``; an empty snapshot gives no change set and
+    keeps the cursor.
     """
     if snap.tasks.isEmpty():
-        return DeltaResult(target, target.limit(0), cursor, False)
+        return None, cursor
     header = snap.headers.agg(F.max("generated_at").alias("g")).first()
     bmap = board_map(snap, entries, projects)
     upserts = mapped_changes(changed_since(snap.tasks, cursor, compare), bmap) \
@@ -138,7 +141,58 @@ def delta_tasks(target: DataFrame, snap: SnapshotInput, entries: DataFrame, proj
     tombs = absent.select("task_id", *[F.col(c) for c in TASK_SYNC_COLS]) \
         .withColumn("kind", F.lit("tombstone")) \
         .withColumn(SET_COLS, F.array(F.lit("status"), F.lit("updated_at"), F.lit("latest_summary")))
-    changes = upserts.unionByName(tombs)
+    return upserts.unionByName(tombs), header.g if header is not None else cursor
+
+
+def apply_change_set(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """Merge a change set into the tasks table; new keys start outside the trash."""
     merged = merge_upsert(target, changes.drop("kind"), "task_id", new_defaults={"in_trash": False})
-    return DeltaResult(_ordered(merged.table, MIRROR_TASKS), changes,
-                       header.g if header is not None else cursor, True)
+    return _ordered(merged.table, MIRROR_TASKS)
+
+
+def delta_tasks(target: DataFrame, snap: SnapshotInput, entries: DataFrame, projects: DataFrame,
+                cursor: str | None, today: dt.date, compare: str = "text") -> DeltaResult:
+    """Incremental sync of the tasks table from one snapshot, as one lazy
+    plan (see ``delta_change_set``)."""
+    changes, new_cursor = delta_change_set(target, snap, entries, projects, cursor, today, compare)
+    if changes is None:
+        return DeltaResult(target, target.limit(0), cursor, False)
+    return DeltaResult(apply_change_set(target, changes), changes, new_cursor, True)
+
+
+REPORT_COLS = ["cursor", "upserts", "tombstones"]
+
+
+@dataclass
+class DeltaRun:
+    table: DataFrame      # the tasks table after the run, read back from where it was written
+    report: DataFrame     # one row: cursor, upserts, tombstones
+    cursor: str | None
+    wrote: bool
+
+
+def run_delta_sync(target: DataFrame, snap: SnapshotInput, entries: DataFrame, projects: DataFrame,
+                   cursor: str | None, today: dt.date, out: str, compare: str = "text") -> DeltaRun:
+    """Run the incremental sync and write its results below ``out``.
+
+    The change set is staged once, since both the merge and the counts read
+    it.  The new table goes to ``<out>/tasks``; the report with the new cursor
+    and the upsert and tombstone counts goes to ``<out>/report`` only after
+    the table is complete, so a run that dies before its report is simply
+    run again from the old cursor.  An empty snapshot writes no table and
+    reports the cursor unchanged.
+    """
+    spark = target.sparkSession
+    changes, new_cursor = delta_change_set(target, snap, entries, projects, cursor, today, compare)
+    if changes is None:
+        report = spark.createDataFrame([(cursor, 0, 0)], "cursor string, upserts long, tombstones long")
+        write_table(report, f"{out}/report")
+        return DeltaRun(target, report, cursor, False)
+    staged = stage(changes, "delta-changes")
+    write_table(apply_change_set(target, staged), f"{out}/tasks")
+    counts = staged.agg(F.count_if(F.col("kind") == "upsert").alias("upserts"),
+                        F.count_if(F.col("kind") == "tombstone").alias("tombstones"))
+    write_table(counts.select(F.lit(new_cursor).cast("string").alias("cursor"), "upserts", "tombstones"),
+                f"{out}/report")
+    table = spark.read.schema(MIRROR_TASKS).parquet(f"{out}/tasks")
+    return DeltaRun(table, spark.read.parquet(f"{out}/report"), new_cursor, True)
