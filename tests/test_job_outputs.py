@@ -52,3 +52,31 @@ def test_corrections_and_provisioning_write_their_tables(spark, scratch):
     report = spark.read.parquet(os.path.join(scratch, "prov", "report")).first()
     assert report.bindings_appended == appended
     assert report.boards_created == actions.where(F.col("action") == "create_board").count()
+
+
+def test_registry_gate_fails_only_after_writing_the_whole_report(spark, scratch):
+    import pytest
+
+    from tidemark.operators.resolve import RegistryError
+    out = os.path.join(scratch, "gate")
+    report = jobs.validate_registry(spark, ROOT)
+    with pytest.raises(RegistryError):
+        jobs.registry_gate(spark, ROOT, out)
+    assert rows(spark.read.parquet(out)) == rows(report)
+
+
+def test_channel_read_quarantines_invalid_rows(spark, scratch):
+    # Made-up listing: a good id, an id with a letter, a 21-digit id and a row without a type.
+    root = os.path.join(scratch, "tables")
+    b.channels(spark, [
+        {"channel_id": "0012", "name": " keep ", "type": 0, "ord": 0},
+        {"channel_id": "12a", "name": "bad id", "type": 0, "ord": 1},
+        {"channel_id": "1" * 21, "name": "too long", "type": 0, "ord": 2},
+        {"channel_id": "77", "name": "no type", "type": None, "ord": 3},
+    ]).write.parquet(os.path.join(root, "channels.parquet"))
+    out = os.path.join(scratch, "channels")
+    read = jobs.read_channels(spark, root, out)
+    assert rows(read, "channel_id", "name", "valid") == [
+        ("0012", " keep ", True), ("1" * 21, "too long", False), ("12a", "bad id", False), ("77", "no type", False)]
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert rows(quarantine, "channel_id") == [("1" * 21,), ("12a",), ("77",)]

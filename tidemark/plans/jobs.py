@@ -81,8 +81,11 @@ def build_registry(spark: SparkSession, root: str) -> DataFrame:
     return registry_sources.build_registry(_t(spark, root, "board_registry"))
 
 
-def read_channels(spark: SparkSession, root: str) -> DataFrame:
+def read_channels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every channel row with ``valid``; the invalid rows are also written to
+    ``<out>/quarantine``."""
     read = channel_sources.validate_channels(_t(spark, root, "channels"))
+    write_table(read.quarantine, f"{_out(spark, out, 'channels')}/quarantine")
     return read.channels.select("channel_id", "name", "type", "parent_id", "topic", "valid")
 
 
@@ -216,9 +219,18 @@ def tombstone_absent(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_registry(spark: SparkSession, root: str) -> DataFrame:
+    """The check of every usable registry entry against the channel listing."""
     return resolve.validate_registry(_t(spark, root, "board_registry"), _t(spark, root, "channels"))
 
 
+def registry_gate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the registry check as a gate: the whole report is written to
+    ``out`` first, then the run fails with ``RegistryError`` when a required
+    entry points at no channel."""
+    report = _written(validate_registry(spark, root), _out(spark, out, "registry-check"))
+    return resolve.enforce_registry(report)
+
+
 def match_boards(spark: SparkSession, root: str) -> DataFrame:
     return resolve.match_boards(_raw_tasks(spark, root), _t(spark, root, "channels"))
 
