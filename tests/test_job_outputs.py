@@ -80,3 +80,10 @@ def test_channel_read_quarantines_invalid_rows(spark, scratch):
         ("0012", " keep ", True), ("1" * 21, "too long", False), ("12a", "bad id", False), ("77", "no type", False)]
     quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
     assert rows(quarantine, "channel_id") == [("1" * 21,), ("12a",), ("77",)]
+
+
+def test_shuffle_partitions_grow_with_the_input():
+    from tidemark.session import PARTITION_BYTES, shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * PARTITION_BYTES + 1) == 101
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 50_000

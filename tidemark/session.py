@@ -7,18 +7,39 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Target bytes of one scan split and of one shuffle partition after adaptive
+# coalescing: small enough for a task to sort or aggregate in memory.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES,
+                           minimum: int = 8, maximum: int = 50_000) -> int:
+    """A shuffle partition count for jobs over ``input_bytes`` of input.
+
+    It is an upper bound: adaptive execution coalesces small partitions at run
+    time toward ``partition_bytes`` and splits skewed ones, so erring high
+    costs little while erring low makes tasks spill.  The ceiling keeps the
+    number of shuffle blocks (map tasks times partitions) manageable; past it
+    partitions grow beyond ``partition_bytes`` and sorts spill to disk.
+    """
+    return min(maximum, max(minimum, -(-int(input_bytes) // partition_bytes)))
+
+
 def build_session(master: str = "local[*]", app_name: str = "tidemark",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings every job relies on.
 
-    Time values are rendered by arithmetic, so results do not depend on the
-    session time zone, but UTC keeps displayed timestamps unambiguous.
+    On a cluster pass ``shuffle_partitions_for(<input bytes>)``.  Time values
+    are rendered by arithmetic, so results do not depend on the session time
+    zone, but UTC keeps displayed timestamps unambiguous.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", str(PARTITION_BYTES))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES))
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
