@@ -409,3 +409,28 @@ def test_replay_on_a_new_key(spark):
     t = {r.task_id: r for r in res.table.collect()}
     assert t["k"].updated_at == dt.date(2026, 1, 1) and t["k"].in_trash is False
     assert t["old"].parent_project == "P1" and t["old"].updated_at == dt.date(2020, 1, 1)
+
+
+def test_unmapped_boards_counts_drops_and_hints_a_case_match(spark):
+    snaps = b.frame(spark, schemas.SNAPSHOTS, [
+        {"snap_seq": 1, "shard_id": "s1", "version": 2, "boards": ["alpha", "Beta-Board", "ghost"],
+         "generated_at": "2026-11-20T06:00:00+00:00"}])
+    tasks = b.frame(spark, schemas.SNAPSHOT_TASKS, [
+        {"snap_seq": 1, "shard_id": "s1", "task_id": "t1", "board_slug": "alpha"},
+        {"snap_seq": 1, "shard_id": "s1", "task_id": "t2", "board_slug": "Beta-Board"},
+        {"snap_seq": 1, "shard_id": "s1", "task_id": "t2", "board_slug": "Beta-Board"},
+        {"snap_seq": 1, "shard_id": "s1", "task_id": "t3", "board_slug": "Beta-Board"},
+        {"snap_seq": 1, "shard_id": "s1", "task_id": "t4", "board_slug": "stray"}])
+    entries = b.registry(spark, [{"board_slug": "alpha", "channel_id": "11", "required": True, "ord": 0}])
+    projs = b.projects(spark, [{"discord_channel_id": "22", "Name": "beta-board"},
+                               {"discord_channel_id": "21", "Name": "BETA-BOARD"},
+                               {"discord_channel_id": "33", "Name": "other"}])
+    got = audit.unmapped_boards(snaps, tasks, entries, projs)
+    assert rows(got) == [(1, "Beta-Board", 3, 2, True, "21"), (1, "stray", 1, 1, False, None)]
+
+
+def test_orphan_tasks_keep_trashed_rows_and_skip_unlinked(spark):
+    tasks = b.mirror(spark, [b.mirror_row("t1", parent="22"), b.mirror_row("t2", parent="99", in_trash=True),
+                             b.mirror_row("t3", parent=None), b.mirror_row("t4", parent="98")])
+    projs = b.projects(spark, [{"discord_channel_id": "22", "Name": "p"}])
+    assert rows(audit.orphan_tasks(tasks, projs)) == [("t2", "alpha", "99", True), ("t4", "alpha", "98", False)]

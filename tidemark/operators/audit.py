@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.functions import day_of, gc_status, map_raw_status
 from tidemark.operators.common import live, not_archived
-from tidemark.operators.snapshots import declared_boards, dedupe_snapshot_tasks
+from tidemark.operators.resolve import keep_mapped_tasks, resolve_boards
+from tidemark.operators.snapshots import active_boards, declared_boards, dedupe_snapshot_tasks
 from tidemark.settings import DEFAULT
 
 
@@ -213,3 +214,44 @@ def project_task_lists(projects: DataFrame, tasks: DataFrame) -> DataFrame:
     return (projects.select("discord_channel_id", "kanban_task_ids")
             .join(lists, "discord_channel_id", "left")
             .withColumn("kanban_tasks", F.coalesce("kanban_tasks", F.array().cast("array<string>"))))
+
+
+def unmapped_boards(snapshots: DataFrame, snapshot_tasks: DataFrame, entries: DataFrame,
+                    projects: DataFrame) -> DataFrame:
+    """Per snapshot generation, every board whose tasks the syncs drop because
+    the board resolves to no channel (neither a registry entry nor a project
+    of exactly its name).
+
+    ``n_rows`` counts the dropped snapshot rows and ``n_task_ids`` their
+    distinct ids; ``declared`` tells whether the generation's header lists
+    the board; ``case_match_channel`` is the channel of a project whose name
+    equals the slug ignoring case (the lowest id when several do), the usual
+    reason a board the operator meant to bind stays unmapped.
+
+    The distinct count is a two-level aggregation keyed first on the task
+    id, so a board holding most of a generation is still spread over many
+    tasks; the project table is a dimension.
+    """
+    active = active_boards(snapshots, snapshot_tasks)
+    bmap = resolve_boards(active, entries, projects, by=("snap_seq",))
+    marked = keep_mapped_tasks(snapshot_tasks.select("snap_seq", "board_slug", "task_id"), bmap,
+                               by=("snap_seq",))
+    dropped = (marked.where(~F.col("mapped")).groupBy("snap_seq", "board_slug")
+               .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("task_id").alias("n_task_ids")))
+    declared = declared_boards(snapshots).withColumn("_declared", F.lit(True))
+    by_lower_name = (projects.groupBy(F.lower("Name").alias("_lower_name"))
+                     .agg(F.min("discord_channel_id").alias("case_match_channel")))
+    out = (dropped.join(declared, ["snap_seq", "board_slug"], "left")
+           .join(by_lower_name, F.lower(F.col("board_slug")) == F.col("_lower_name"), "left"))
+    return out.select("snap_seq", "board_slug", "n_rows", "n_task_ids",
+                      F.coalesce("_declared", F.lit(False)).alias("declared"), "case_match_channel")
+
+
+def orphan_tasks(tasks: DataFrame, projects: DataFrame) -> DataFrame:
+    """Mirror tasks whose ``parent_project`` names no row of the projects table:
+    the relation dangles, typically after a project sync swept a channel that
+    left its category.  Trashed tasks are included with their flag."""
+    known = projects.select(F.col("discord_channel_id").alias("parent_project")).distinct()
+    return (tasks.where(F.col("parent_project").isNotNull())
+            .join(known, "parent_project", "left_anti")
+            .select("task_id", "board_slug", "parent_project", "in_trash"))

@@ -355,6 +355,16 @@ def stale_mirror_rows(spark: SparkSession, root: str) -> DataFrame:
                                    _t(spark, root, "snapshot_tasks"))
 
 
+def unmapped_boards(spark: SparkSession, root: str) -> DataFrame:
+    """Per generation, the boards whose tasks the syncs drop for want of a channel."""
+    return audit.unmapped_boards(_t(spark, root, "snapshots"), _t(spark, root, "snapshot_tasks"),
+                                 _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"))
+
+
+def orphan_tasks(spark: SparkSession, root: str) -> DataFrame:
+    """Mirror tasks linked to a project row that does not exist."""
+    return audit.orphan_tasks(_t(spark, root, "mirror_tasks"), _t(spark, root, "mirror_projects"))
+
 # --- corrections -------------------------------------------------------------
 
 def _cmds(spark, root, tool):
