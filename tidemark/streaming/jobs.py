@@ -15,9 +15,12 @@ from tidemark.operators.snapshots import normalize_tasks
 from tidemark.plans.events import apply_events
 from tidemark.plans.sync import SnapshotInput, delta_tasks
 from tidemark.schemas import BOARD_TASKS, DELIVERIES, MIRROR_TASKS, SNAPSHOTS
+from tidemark.session import ROCKSDB_STATE_STORE, STATE_STORE_KEY
 from tidemark.settings import DEFAULT, Settings
 from tidemark.streaming.versions import TableVersions
 
+HDFS_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 # Versions written by one micro-batch are numbered batch_id * STEP + step, so
 # a batch that applies several snapshot generations still commits in order.
 STEP = 1_000_000
@@ -239,7 +242,11 @@ def stream_changes(spark: SparkSession, board_tasks: str, push_state: DataFrame,
                    max_files_per_trigger: int | None = None, interval: str | None = None):
     """Emit per-task upsert and tombstone ops from the raw board stream into
     a Parquet sink.  State lives in the checkpoint, so a restart emits
-    nothing twice; it never expires, like the tombstoned set it replaces."""
+    nothing twice; it never expires, like the tombstoned set it replaces, so
+    a new query keeps it in the RocksDB state store rather than on the heap
+    (a query restarted from a checkpoint keeps the store it was started with)."""
+    if spark.conf.get(STATE_STORE_KEY, None) in (None, "", HDFS_STATE_STORE):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
     reader = spark.readStream.schema(BOARD_TASKS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
