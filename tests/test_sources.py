@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests import builders as b
-from tests.conftest import rows
+from tests.conftest import data_root, rows
 from tidemark import schemas
 from tidemark.sources.channels import read_channel_exports, validate_channels
 from tidemark.sources.deliveries import read_deliveries, with_signature
@@ -43,3 +43,35 @@ def test_delivery_log_keeps_exact_bytes(spark, scratch):
     assert back[0].signature is None
     stream = read_deliveries(spark, os.path.join(scratch, "log"), streaming=True)
     assert stream.isStreaming and stream.schema == schemas.DELIVERIES
+
+
+def test_key_file_signatures_equal_the_plan_expression_and_keep_the_key_out_of_plans(spark, scratch):
+    import contextlib
+    import io
+    import os
+
+    from tidemark.functions.signing import _pads
+    from tidemark.operators import events, outbox
+    from tidemark.settings import DEFAULT, Settings
+    from tidemark.sources.tables import read_table
+
+    key_file = os.path.join(scratch, "hook.key")
+    with open(key_file, "w") as handle:
+        handle.write(DEFAULT.webhook_secret + "\n")
+    hidden = Settings(webhook_secret="", webhook_secret_file=key_file)
+    log = read_table(spark, data_root("odd"), "deliveries")
+    plain = events.verify_deliveries(log).select("seq", "auth_error")
+    by_file = events.verify_deliveries(log, hidden).select("seq", "auth_error")
+    assert rows(by_file) == rows(plain)
+    assert by_file.where("auth_error IS NULL").count() > 0
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        by_file.explain(mode="extended")
+    inner, _ = _pads(DEFAULT.webhook_secret)
+    assert inner.hex() not in plan.getvalue().lower() and DEFAULT.webhook_secret not in plan.getvalue()
+
+    envelopes = spark.createDataFrame([(1, "t1", "alpha"), (2, "t2", "beta")],
+                                      "ord long, kanban_id string, board_slug string")
+    signed_plain = outbox.sign_outbox(envelopes, outbox.tombstone_envelope("kanban_id"))
+    signed_file = outbox.sign_outbox(envelopes, outbox.tombstone_envelope("kanban_id"), hidden)
+    assert rows(signed_file, "ord", "signature") == rows(signed_plain, "ord", "signature")

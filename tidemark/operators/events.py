@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from tidemark.functions import is_json_object, signature_of
+from tidemark.functions import is_json_object, signature_from_key_file, signature_of
 from tidemark.functions.signing import SIGNATURE_PREFIX
 from tidemark.operators.common import live
 from tidemark.operators.ordered import bucket_of, count_before, last_value_before
@@ -33,15 +33,23 @@ def verify_deliveries(deliveries: DataFrame, settings: Settings = DEFAULT,
     stored body bytes, compared exactly.  ``auth_error`` is 'no_secret' when no
     secret is configured, 'malformed' when the header is missing or lacks the
     prefix, 'mismatch' when any byte differs, else null.  A ``signature``
-    field inside the body plays no part.
+    field inside the body plays no part.  With ``settings.webhook_secret_file``
+    (and no ``secret`` argument) the expected signature is computed on the
+    executors from the key file.
     """
+    key_file = settings.webhook_secret_file if secret is None else None
     secret = settings.webhook_secret if secret is None else secret
     sig = F.try_element_at("headers", F.lit(settings.signature_header))
-    if not secret:
+    expected = None
+    if key_file:
+        expected = signature_from_key_file(F.col("raw_body"), key_file)
+    elif secret:
+        expected = signature_of(F.col("raw_body"), secret)
+    if expected is None:
         error = F.lit("no_secret")
     else:
         error = (F.when(sig.isNull() | ~sig.startswith(SIGNATURE_PREFIX), "malformed")
-                 .when(sig != signature_of(F.col("raw_body"), secret), "mismatch"))
+                 .when(sig != expected, "mismatch"))
     return deliveries.withColumn("signature", sig).withColumn("auth_error", error)
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.functions import compact_json, signature_of
+from tidemark.functions import compact_json, signature_from_key_file, signature_of
 from tidemark.operators.ordered import bucket_of, count_before
 from tidemark.settings import DEFAULT, Settings
 
@@ -79,7 +79,9 @@ def sign_outbox(envelopes: DataFrame, envelope: F.Column, settings: Settings = D
     as UTF-8, and the signature covers those bytes."""
     body = F.encode(compact_json(envelope), "UTF-8")
     out = envelopes.withColumn("raw_body", body)
-    out = out.withColumn("signature", signature_of(F.col("raw_body"), settings.webhook_secret))
+    signature = (signature_from_key_file(F.col("raw_body"), settings.webhook_secret_file)
+                 if settings.webhook_secret_file else signature_of(F.col("raw_body"), settings.webhook_secret))
+    out = out.withColumn("signature", signature)
     if delivery_id is None:
         # One id per envelope: its body bytes plus its place in the send order.
         delivery_id = F.sha2(F.concat(F.encode(F.to_json(F.struct(*[F.col(c) for c in envelopes.columns

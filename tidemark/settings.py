@@ -19,6 +19,9 @@ class Settings:
     archive_category: str = "100000000000000002"
     # Shared HMAC secret of the webhook and the header carrying the signature.
     webhook_secret: str = "demo-hook-secret-5c1f"
+    # When set, the secret is read from this file on the executors instead, so
+    # it never appears in query plans or event logs; webhook_secret is unused.
+    webhook_secret_file: str | None = None
     signature_header: str = "x-kanban-signature-256"
     # Clock of the run: 'now' as the publisher renders it, and the day used
     # for absence tombstones and manual edits.
