@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 
-
 def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   values: Sequence[str] = (), count_as: str | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.

@@ -18,10 +18,10 @@ from tidemark.operators.common import live
 from tidemark.operators.ordered import bucket_of, count_before, last_value_before
 from tidemark.operators.snapshots import MIRROR_TASK_VALUES
 from tidemark.schemas import EVENT_ENVELOPE, MIRROR_TASKS, TASK_JSON
-
-EVENT_ENVELOPE_CHECKED = T.StructType(EVENT_ENVELOPE.fields + [T.StructField("_corrupt", T.StringType())])
 from tidemark.settings import DEFAULT, Settings
 
+# The envelope read with a column for bodies that are not JSON objects.
+EVENT_ENVELOPE_CHECKED = T.StructType(EVENT_ENVELOPE.fields + [T.StructField("_corrupt", T.StringType())])
 EVENT_TYPES = ("upsert", "tombstone", "bulk_upsert")
 
 
