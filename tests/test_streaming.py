@@ -153,3 +153,19 @@ def test_converged_stream_applies_events_then_generations_per_batch(spark, scrat
         gens = sorted(r.snap_seq for r in part.select("snap_seq").distinct().collect())
         current, cursor = _sequential_deltas(spark, os.path.join(scratch, f"b{i}"), current, gens, cursor)
     assert rows(final) == rows(current)
+
+
+def test_table_versions_remember_the_last_commit_and_read_the_log_otherwise(spark, scratch):
+    target = t(spark, "mirror_tasks")
+    root = os.path.join(scratch, "versions")
+    writer = TableVersions(spark, root, MIRROR_TASKS)
+    writer.commit(1_000_000, target.limit(3), "c1")
+    writer.commit(2_000_000, target.limit(5), "c2")
+    table, cursor = writer.latest(before=3_000_000)
+    assert (table.count(), cursor) == (5, "c2")
+    older, older_cursor = writer.latest(before=2_000_000)
+    assert (older.count(), older_cursor) == (3, "c1")
+    restarted = TableVersions(spark, root, MIRROR_TASKS)
+    table, cursor = restarted.latest()
+    assert (table.count(), cursor) == (5, "c2")
+    assert TableVersions(spark, os.path.join(scratch, "none"), MIRROR_TASKS).latest() == (None, None)

@@ -19,10 +19,18 @@ LOG_SCHEMA = T.StructType([
 
 
 class TableVersions:
+    """The versions of one table, written by one stream at a time.
+
+    The last commit made through this object is remembered, so a running
+    stream finds its current table without reading the log; the log is read
+    when the stream starts or restarts, or when an older version is asked for.
+    """
+
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._last: tuple[int, str, str | None] | None = None
 
     @property
     def _log(self) -> str:
@@ -38,6 +46,9 @@ class TableVersions:
 
     def latest(self, before: int | None = None) -> tuple[DataFrame | None, str | None]:
         """The newest committed version older than ``before`` and its cursor."""
+        if self._last is not None and (before is None or self._last[0] < before):
+            _, path, cursor = self._last
+            return self.spark.read.schema(self.schema).parquet(path), cursor
         log = self._entries()
         if log is None:
             return None, None
@@ -54,4 +65,6 @@ class TableVersions:
         table.write.mode("overwrite").parquet(path)
         entry = self.spark.createDataFrame([(version, path, cursor)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log)
+        if self._last is None or version >= self._last[0]:
+            self._last = (version, path, cursor)
         return self.spark.read.schema(self.schema).parquet(path)
