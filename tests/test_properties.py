@@ -141,3 +141,26 @@ def test_guarded_write_refuses_its_own_input(spark, scratch):
         write_table(again, path, mode="overwrite")
     write_table(again, f"{scratch}/table-v2")
     assert spark.read.parquet(f"{scratch}/table-v2").count() == again.count()
+
+
+def test_outbox_roundtrip_accepts_every_envelope_and_flags_tampering(spark):
+    got = jobs.outbox_roundtrip(spark, ROOT)
+    assert got.count() == jobs.publish_changes(spark, ROOT).count() > 0
+    bad = got.where(F.col("auth_error").isNotNull() | F.col("reason").isNotNull()
+                    | ~F.col("tasks_match") | (F.col("n_ops") != F.col("n_tasks")))
+    assert bad.count() == 0
+    # Made-up tampering: one body gains a byte after signing, one loses its signature header.
+    tasks = publish.build_snapshot(
+        read_table(spark, data_root("odd"), "board_tasks"), read_table(spark, data_root("odd"), "task_links"),
+        read_table(spark, data_root("odd"), "task_runs")).tasks
+    env = publish.publish_changes(tasks, read_table(spark, data_root("odd"), "push_state")).envelopes
+    first, second = [r.delivery_id for r in env.orderBy("delivery_id").limit(2).collect()]
+    tampered = (env.withColumn("raw_body", F.when(F.col("delivery_id") == first,
+                                                  F.concat("raw_body", F.lit(b" "))).otherwise(F.col("raw_body")))
+                .withColumn("headers", F.when(F.col("delivery_id") == second,
+                                              F.map_filter("headers", lambda k, v: ~k.startswith("x-kanban")))
+                            .otherwise(F.col("headers"))))
+    out = {r.delivery_id: r for r in publish.outbox_roundtrip(tampered).collect()}
+    assert out[first].auth_error == "mismatch" and out[first].tasks_match
+    assert out[second].auth_error == "malformed"
+    assert sum(r.auth_error is None for r in out.values()) == len(out) - 2

@@ -55,7 +55,7 @@ def verify_deliveries(deliveries: DataFrame, settings: Settings = DEFAULT,
 
 @dataclass
 class ParsedEvents:
-    ops: DataFrame      # seq, pos, op, task_id, board_slug, updated_at, payload
+    ops: DataFrame      # seq, delivery_id, pos, op, task_id, board_slug, updated_at, payload
     rejects: DataFrame  # seq, reason
 
 
@@ -106,7 +106,7 @@ def parse_deliveries(deliveries: DataFrame) -> ParsedEvents:
     payload = F.from_json(F.col("_item"), TASK_JSON)
     is_tomb = F.col("_et") == "tombstone"
     ops = fanned.select(
-        "seq", F.col("pos").cast("int").alias("pos"),
+        "seq", "delivery_id", F.col("pos").cast("int").alias("pos"),
         F.when(is_tomb, "tombstone").otherwise("upsert").alias("op"),
         F.when(is_tomb, F.col("_kanban_id")).otherwise(payload["task_id"]).alias("task_id"),
         F.when(is_tomb, F.col("_board")).otherwise(payload["board_slug"]).alias("board_slug"),

@@ -491,6 +491,13 @@ def publish_changes(spark: SparkSession, root: str, out: str | None = None) -> D
     return outbox_table.select("kind", "board_slug", "chunk_no", "n_tasks", "task_ids")
 
 
+def outbox_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The publisher's outbox received back: every envelope verified and parsed."""
+    tasks = publish.build_snapshot(_raw_tasks(spark, root), _t(spark, root, "task_links"),
+                                   _t(spark, root, "task_runs")).tasks
+    envelopes = stage(publish.publish_changes(tasks, _t(spark, root, "push_state")).envelopes, "outbox")
+    return publish.outbox_roundtrip(envelopes)
+
 def provision_boards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The proposed actions; they, the extended registry and a report of boards
     created and bound are written below ``out``."""

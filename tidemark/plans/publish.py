@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.operators.events import classify_bodies, parse_deliveries, verify_deliveries
 from tidemark.operators.ordered import bucket_of, count_before
 from tidemark.operators.outbox import (advance_cursors, cap_tombstones, chunk_upserts,
                                        pending_tombstones, pending_upserts, sign_outbox,
@@ -142,6 +143,29 @@ def publish_changes(tasks: DataFrame, push_state: DataFrame, settings: Settings
     return Outbox(tomb_env.unionByName(bulk_env), tombs.where(~F.col("due")))
 
 
+def outbox_roundtrip(envelopes: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Receive the outbox as the webhook would: each envelope's signature is
+    verified against its exact bytes and its body parsed back into ops.
+
+    One row per envelope: ``auth_error`` and the body's reject ``reason``
+    (both null when accepted), ``n_ops`` parsed and ``tasks_match``: whether
+    the parsed task ids, sorted, equal the ids the envelope was built from.
+    An envelope holds at most one chunk of tasks, so the per-envelope id
+    lists stay small.
+    """
+    deliveries = envelopes.select(F.lit("publisher").alias("endpoint"), F.lit(0).cast("long").alias("seq"),
+                                  "delivery_id", "headers", "raw_body")
+    checked = classify_bodies(verify_deliveries(deliveries, settings)).select(
+        "delivery_id", "auth_error", "reason")
+    ops = parse_deliveries(deliveries).ops.groupBy("delivery_id").agg(
+        F.count(F.lit(1)).alias("n_ops"), F.sort_array(F.collect_list("task_id")).alias("_parsed"))
+    out = (envelopes.select("delivery_id", "kind", "board_slug", "chunk_no", "n_tasks", "task_ids")
+           .join(checked, "delivery_id", "left").join(ops, "delivery_id", "left"))
+    return out.select("delivery_id", "kind", "board_slug", "chunk_no", "n_tasks", "auth_error", "reason",
+                      F.coalesce("n_ops", F.lit(0)).alias("n_ops"),
+                      F.coalesce(F.col("_parsed") == F.sort_array("task_ids"), F.lit(False))
+                      .alias("tasks_match"))
+
 def commit_acks(push_state: DataFrame, outbox: DataFrame, acks: DataFrame, path: str,
                 rearm: bool = False) -> DataFrame:
     """Apply a cycle's acknowledgements and write the new push state to ``path``.
