@@ -169,3 +169,26 @@ def test_table_versions_remember_the_last_commit_and_read_the_log_otherwise(spar
     table, cursor = restarted.latest()
     assert (table.count(), cursor) == (5, "c2")
     assert TableVersions(spark, os.path.join(scratch, "none"), MIRROR_TASKS).latest() == (None, None)
+
+
+def test_snapshot_stream_finds_tasks_of_generations_landed_after_it_started(spark, scratch):
+    from tidemark.schemas import SNAPSHOT_TASKS
+    from tidemark.settings import DEFAULT
+    headers, tasks, target = t(spark, "snapshots"), t(spark, "snapshot_tasks"), t(spark, "mirror_tasks")
+    gens = sorted(r.snap_seq for r in headers.select("snap_seq").distinct().collect())
+    early, late = gens[: len(gens) // 2], gens[len(gens) // 2:]
+    tasks_dir = os.path.join(scratch, "snapshot_tasks")
+    landing = os.path.join(scratch, "landing")
+    paths = streams.StreamPaths(os.path.join(scratch, "tables"), os.path.join(scratch, "out"),
+                                os.path.join(scratch, "ckpt"))
+    read_tasks = lambda: spark.read.schema(SNAPSHOT_TASKS).parquet(tasks_dir)
+    for i, part in enumerate((early, late)):
+        tasks.where(F.col("snap_seq").isin(*part)).write.mode("append").parquet(tasks_dir)
+        headers.where(F.col("snap_seq").isin(*part)).write.parquet(os.path.join(landing, f"part-{i}"))
+        streams.stream_snapshots(spark, os.path.join(landing, "*"), read_tasks, target,
+                                 t(spark, "board_registry"), t(spark, "mirror_projects"), paths,
+                                 DEFAULT.delta_cursor).awaitTermination()
+    final, cursor = TableVersions(spark, paths.tables, MIRROR_TASKS).latest()
+    want, want_cursor = _sequential_deltas(spark, scratch, target, gens, DEFAULT.delta_cursor)
+    assert cursor == want_cursor
+    assert rows(final) == rows(want)

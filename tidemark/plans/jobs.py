@@ -519,6 +519,11 @@ def _stream_source(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet*"
 
 
+def _reader(spark: SparkSession, root: str, name: str):
+    """A callable that reads a table anew, for tables a stream reads each micro-batch."""
+    return lambda: _t(spark, root, name)
+
+
 def _stream_paths(spark: SparkSession, label: str):
     from tidemark.streaming.jobs import StreamPaths
     base = scratch_path(spark, label)
@@ -537,7 +542,8 @@ def stream_events(spark: SparkSession, root: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-events")
     initial = _t(spark, root, "mirror_tasks")
     query = streams.stream_events(spark, _stream_source(root, "deliveries"), initial,
-                                  _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"), paths)
+                                  _reader(spark, root, "board_registry"), _reader(spark, root, "mirror_projects"),
+                                  paths)
     query.awaitTermination()
     return _final_table(spark, paths, initial)
 
@@ -547,9 +553,9 @@ def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
     paths = _stream_paths(spark, "stream-snapshots")
     initial = _t(spark, root, "mirror_tasks")
     query = streams.stream_snapshots(spark, _stream_source(root, "snapshots"),
-                                     _t(spark, root, "snapshot_tasks"), initial,
-                                     _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"),
-                                     paths, DEFAULT.delta_cursor)
+                                     _reader(spark, root, "snapshot_tasks"), initial,
+                                     _reader(spark, root, "board_registry"),
+                                     _reader(spark, root, "mirror_projects"), paths, DEFAULT.delta_cursor)
     query.awaitTermination()
     return _final_table(spark, paths, initial)
 
@@ -558,11 +564,10 @@ def converge_paths(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.streaming import jobs as streams
     paths = _stream_paths(spark, "converge")
     initial = _t(spark, root, "mirror_tasks")
-    base = root.rstrip("/")
     query = streams.converge_paths(spark, _stream_source(root, "deliveries"), _stream_source(root, "snapshots"),
-                                   _t(spark, root, "snapshot_tasks"), initial,
-                                   _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"),
-                                   paths, DEFAULT.delta_cursor)
+                                   _reader(spark, root, "snapshot_tasks"), initial,
+                                   _reader(spark, root, "board_registry"),
+                                   _reader(spark, root, "mirror_projects"), paths, DEFAULT.delta_cursor)
     query.awaitTermination()
     return _final_table(spark, paths, initial)
 

@@ -3,7 +3,7 @@ change suppression."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -26,6 +26,16 @@ HDFS_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedSta
 STEP = 1_000_000
 
 
+# A table a stream reads alongside its source: a DataFrame, whose file listing
+# is fixed when it is created, or a callable that reads the table again, so
+# each micro-batch sees the files landed since the stream started.
+TableSource = DataFrame | Callable[[], DataFrame]
+
+
+def _fresh(source: TableSource) -> DataFrame:
+    return source() if callable(source) else source
+
+
 @dataclass
 class StreamPaths:
     """Where a stream keeps its state: committed table versions, side outputs
@@ -50,17 +60,17 @@ def _current(versions: TableVersions, initial: DataFrame, batch_id: int,
 
 
 def _apply_event_batch(batch: DataFrame, batch_id: int, versions: TableVersions, initial: DataFrame,
-                       entries: DataFrame, projects: DataFrame, paths: StreamPaths,
+                       entries: TableSource, projects: TableSource, paths: StreamPaths,
                        settings: Settings) -> None:
     current, cursor = _current(versions, initial, batch_id)
-    res = apply_events(current, batch, entries, projects, settings)
+    res = apply_events(current, batch, _fresh(entries), _fresh(projects), settings)
     versions.commit(batch_id * STEP, res.table, cursor)
     res.actions.write.mode("overwrite").parquet(f"{paths.outputs}/actions/batch={batch_id}")
     res.rejects.write.mode("overwrite").parquet(f"{paths.outputs}/rejects/batch={batch_id}")
 
 
-def stream_events(spark: SparkSession, deliveries: str, initial: DataFrame, entries: DataFrame,
-                  projects: DataFrame, paths: StreamPaths, settings: Settings = DEFAULT,
+def stream_events(spark: SparkSession, deliveries: str, initial: DataFrame, entries: TableSource,
+                  projects: TableSource, paths: StreamPaths, settings: Settings = DEFAULT,
                   available_now: bool = True, max_files_per_trigger: int | None = None,
                   interval: str | None = None):
     """Keep the tasks table current from the delivery log as it lands.
@@ -87,8 +97,8 @@ def stream_events(spark: SparkSession, deliveries: str, initial: DataFrame, entr
 
 
 def _apply_snapshot_headers(headers: DataFrame, batch_id: int, versions: TableVersions,
-                            initial: DataFrame, snapshot_tasks: DataFrame, entries: DataFrame,
-                            projects: DataFrame, initial_cursor: str | None, settings: Settings,
+                            initial: DataFrame, snapshot_tasks: TableSource, entries: TableSource,
+                            projects: TableSource, initial_cursor: str | None, settings: Settings,
                             first_step: int = 0) -> None:
     current, cursor = _current(versions, initial, batch_id, initial_cursor)
     if first_step:
@@ -96,6 +106,7 @@ def _apply_snapshot_headers(headers: DataFrame, batch_id: int, versions: TableVe
         if latest is not None:
             current, cursor = latest, latest_cursor
     gens = [r.snap_seq for r in headers.select("snap_seq").distinct().orderBy("snap_seq").collect()]
+    snapshot_tasks, entries, projects = _fresh(snapshot_tasks), _fresh(entries), _fresh(projects)
     for step, gen in enumerate(gens, start=first_step):
         snap = SnapshotInput(headers.where(F.col("snap_seq") == gen),
                              snapshot_tasks.where(F.col("snap_seq") == gen))
@@ -104,14 +115,18 @@ def _apply_snapshot_headers(headers: DataFrame, batch_id: int, versions: TableVe
         cursor = res.cursor
 
 
-def stream_snapshots(spark: SparkSession, snapshots: str, snapshot_tasks: DataFrame, initial: DataFrame,
-                     entries: DataFrame, projects: DataFrame, paths: StreamPaths,
+def stream_snapshots(spark: SparkSession, snapshots: str, snapshot_tasks: TableSource, initial: DataFrame,
+                     entries: TableSource, projects: TableSource, paths: StreamPaths,
                      initial_cursor: str | None, settings: Settings = DEFAULT,
                      available_now: bool = True, max_files_per_trigger: int | None = None,
                      interval: str | None = None):
     """Apply arriving snapshot generations, in ``snap_seq`` order, as
     incremental syncs.  The cursor is committed with each table version, so
-    a restart continues from the last applied generation."""
+    a restart continues from the last applied generation.
+
+    Pass ``snapshot_tasks`` (and the registry and projects) as callables that
+    read the table: they are read again for every micro-batch, so the tasks
+    of a generation that lands after the stream started are found."""
     reader = spark.readStream.schema(SNAPSHOTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -126,8 +141,8 @@ def stream_snapshots(spark: SparkSession, snapshots: str, snapshot_tasks: DataFr
     return _trigger(writer, available_now, interval).start()
 
 
-def converge_paths(spark: SparkSession, deliveries: str, snapshots: str, snapshot_tasks: DataFrame,
-                   initial: DataFrame, entries: DataFrame, projects: DataFrame, paths: StreamPaths,
+def converge_paths(spark: SparkSession, deliveries: str, snapshots: str, snapshot_tasks: TableSource,
+                   initial: DataFrame, entries: TableSource, projects: TableSource, paths: StreamPaths,
                    initial_cursor: str | None, settings: Settings = DEFAULT,
                    available_now: bool = True, max_files_per_trigger: int | None = None,
                    interval: str | None = None):
@@ -158,7 +173,7 @@ def converge_paths(spark: SparkSession, deliveries: str, snapshots: str, snapsho
             headers = batch.where(F.col("kind") == "snapshot").select("snapshot.*")
             current, cursor = _current(versions, initial, batch_id, initial_cursor)
             if not events.isEmpty():
-                res = apply_events(current, events, entries, projects, settings)
+                res = apply_events(current, events, _fresh(entries), _fresh(projects), settings)
                 current = versions.commit(batch_id * STEP, res.table, cursor)
             if not headers.isEmpty():
                 _apply_snapshot_headers(headers, batch_id, versions, initial, snapshot_tasks, entries,
