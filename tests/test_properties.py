@@ -131,6 +131,20 @@ def test_snapshot_export_round_trips(spark, scratch):
     assert docs.select("generated_at").distinct().count() == 1
 
 
+
+def test_an_export_without_its_marker_is_refused(spark, scratch):
+    import os
+
+    import pytest
+    # A made-up export whose writer never committed: one document, no _SUCCESS marker.
+    folder = os.path.join(scratch, "partial")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-00000.json"), "w") as handle:
+        handle.write(json.dumps({"version": 2, "boards": ["alpha"], "board": None,
+                                 "generated_at": "2026-11-20T06:00:00+00:00", "tasks": []}) + "\n")
+    with pytest.raises(publish.IncompleteExportError):
+        publish.read_exported_snapshot(spark, folder)
+
 def test_guarded_write_refuses_its_own_input(spark, scratch):
     import pytest
     from tidemark.sources.sinks import UnsafeWriteError, write_table

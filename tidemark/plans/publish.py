@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators.events import classify_bodies, parse_deliveries, verify_deliveries
@@ -80,11 +81,22 @@ def write_snapshot(snapshot: BuiltSnapshot, path: str,
     return path
 
 
+class IncompleteExportError(RuntimeError):
+    """A snapshot export whose writing job has not committed."""
+
+
 def read_exported_snapshot(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read an export written by ``write_snapshot`` (or any folder of
     snapshot documents) as ``(documents, tasks)``.  Only a complete export is
-    read: the ``_SUCCESS`` marker must be present."""
-    spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
+    read: without its ``_SUCCESS`` marker, ``IncompleteExportError`` is raised,
+    since syncing from a partial export would archive the missing tasks."""
+    marker = f"{path.rstrip('/')}/_SUCCESS"
+    try:
+        spark.read.text(marker)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise IncompleteExportError(f"{path} has no _SUCCESS marker; the export is incomplete") from err
     docs = spark.read.schema(SNAPSHOT_JSON).json(path)
     tasks = docs.select(F.explode("tasks").alias("t")).select(
         *[F.col(f"t.{c}").alias(c) for c in SNAPSHOT_TASK_FIELDS], F.col("t.`gc'd`").alias("gcd"))
