@@ -9,6 +9,7 @@ logs it again, which changes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 LOG_SCHEMA = T.StructType([
@@ -39,8 +40,8 @@ class TableVersions:
     def _entries(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self._log)
-        except Exception as err:  # no version committed yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":  # no version committed yet
                 return None
             raise
 
