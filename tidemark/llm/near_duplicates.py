@@ -25,7 +25,7 @@ from tidemark.llm.components import connected_components
 from tidemark.llm.words import mixed, shingle_hashes, text_blocks, word_hashes
 from tidemark.session import stage
 
-#: Buckets in which retained values are counted to tell rare from common: 8 MB at any input size.
+#: Buckets in which retained values are counted to tell rare from common: 4 MB at any input size.
 COUNT_BUCKETS = 1 << 20
 
 
@@ -99,13 +99,16 @@ def _bucket(value: Column) -> Column:
 def inverted_lists(classes: DataFrame, similarity: Similarity) -> DataFrame:
     """Lists of two classes or more: ``value``, ``id``, ``n`` (shingles), ``place`` (0 to 1) and ``members``.
 
-    How often a value is retained is counted per bucket of values, a table of fixed size; any order that
-    all classes share gives the same links, and rare first gives the shortest lists.
+    How often a value is retained is counted per bucket of values, a table of fixed size. Only buckets well
+    above the mean matter: any order that all classes share gives the same links, and rare first gives the
+    shortest lists.
     """
     retained = classes.select(F.explode("sketch").alias("value"))
-    counted = retained.groupBy(_bucket(F.col("value")).alias("bucket")).count().toPandas()
-    counts = np.zeros(COUNT_BUCKETS, np.int64)
-    counts[counted["bucket"]] = counted["count"]
+    mean = (classes.agg(F.sum(F.size("sketch"))).first()[0] or 0) / COUNT_BUCKETS
+    common = retained.groupBy(_bucket(F.col("value")).alias("bucket")).count()
+    counts = np.zeros(COUNT_BUCKETS, np.int32)
+    for bucket, count in common.where(F.col("count") > 1 + mean + 4 * mean**0.5).toLocalIterator():
+        counts[bucket] = min(count, 2**31 - 1)
     shared = classes.sparkSession.sparkContext.broadcast(counts)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
