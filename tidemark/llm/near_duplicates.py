@@ -8,7 +8,8 @@ different pairs; the full shingle sets decide the rest, and links join into comp
 Two things keep long lists from growing into all pairs. A class enters only the lists of its rarest
 values: similar sketches share more values than they can leave out, so they meet there, while a passage
 that many documents quote is not rare. And a list is worked off in rounds: a few of its members are
-compared with all others first, and later rounds leave out pairs that are already connected.
+compared with all others first, and later rounds leave out pairs that are already connected. A 64-bit
+signature beside each entry tells most unrelated pairs apart before they leave the list.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from tidemark.session import stage
 
 #: Buckets in which retained values are counted to tell rare from common: 4 MB at any input size.
 COUNT_BUCKETS = 1 << 20
+#: Signature bits in which similar documents may differ; unrelated ones differ in 32 of the 64 on average.
+MOST_DIFFERING = 22
+#: Bits of the table that tells which documents' full sets a round needs: 65,536 rows of 64.
+FLAG_BITS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -60,8 +65,16 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, rows)]).astype(np.int32), values)
 
 
+def _signature(shingles: np.ndarray) -> int:
+    """One bit of the smallest hash in each of 64 equal ranges of hashes."""
+    ranges = shingles >> np.uint64(58)
+    first = np.flatnonzero(np.diff(ranges, prepend=np.uint64(64)))
+    bits = mixed(shingles[first]) & np.uint64(1)
+    return int(np.bitwise_or.reduce(bits << ranges[first], initial=np.uint64(0)).view(np.int64))
+
+
 def sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_hash`` (of the whole set) and ``sketch`` of every document."""
+    """``doc_id``, ``n_shingles``, ``set_hash`` (of the whole set), ``signature`` and ``sketch`` of every document."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, first, sets in _sets(batches, similarity.words):
@@ -71,12 +84,13 @@ def sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
                     batch.column("doc_id").slice(first, len(sets)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(whole, pa.string()),
+                    pa.array([_signature(s) for s in sets], pa.int64()),
                     _lists([s[: similarity.retained] for s in sets]),
                 ],
-                names=["doc_id", "n_shingles", "set_hash", "sketch"],
+                names=["doc_id", "n_shingles", "set_hash", "signature", "sketch"],
             )
 
-    schema = "doc_id long, n_shingles long, set_hash string, sketch array<long>"
+    schema = "doc_id long, n_shingles long, set_hash string, signature long, sketch array<long>"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
@@ -97,7 +111,7 @@ def _bucket(value: Column) -> Column:
 
 
 def inverted_lists(classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Lists of two classes or more: ``value``, ``id``, ``n`` (shingles), ``place`` (0 to 1) and ``members``.
+    """Lists of two classes or more: ``value``, ``id``, ``n`` (shingles), ``signature``, ``place`` (0 to 1), ``members``.
 
     How often a value is retained is counted per bucket of values, a table of fixed size. Only buckets well
     above the mean matter: any order that all classes share gives the same links, and rare first gives the
@@ -119,12 +133,12 @@ def inverted_lists(classes: DataFrame, similarity: Similarity) -> DataFrame:
                 n = len(values) - int(len(values) * similarity.least_shared) + 1
                 order = np.lexsort((values, shared.value[values % COUNT_BUCKETS]))
                 kept.append(values[order[:n]].view(np.uint64))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n"), _lists(kept)], names=["id", "n", "values"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], _lists(kept)], names=["id", "n", "signature", "values"])
 
     postings = (
-        classes.select("id", F.col("n_shingles").alias("n"), "sketch")
-        .mapInArrow(rarest, "id long, n long, values array<long>")
-        .select("id", "n", F.explode("values").alias("value"))
+        classes.select("id", F.col("n_shingles").alias("n"), "signature", "sketch")
+        .mapInArrow(rarest, "id long, n long, signature long, values array<long>")
+        .select("id", "n", "signature", F.explode("values").alias("value"))
     )
     lengths = postings.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
@@ -141,34 +155,55 @@ def _pairs(lists: DataFrame, since: int, until: int, similarity: Similarity) ->
     """Pairs of unconnected classes in which one is among members ``since`` to ``until`` of a list."""
     turn = F.col("place") * F.col("members")
     leaders = lists.where((turn >= since) & (turn < until)).select(
-        "value", F.struct("place", "id").alias("order"), *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "component")]
+        "value", F.struct("place", "id").alias("order"), *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "signature", "component")]
     )
     return (
         leaders.join(lists, "value")
         .where(F.col("order") < F.struct("place", "id"))
         .where("component <> component_a")
+        .where(F.bit_count(F.col("signature").bitwiseXOR(F.col("signature_a"))) <= MOST_DIFFERING)
         .where(F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * similarity.percent)
         .select(F.least("id", "id_a").alias("a"), F.greatest("id", "id_a").alias("b"))
         .distinct()
     )
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are similar by their full sets."""
-    def side(df: DataFrame, name: str, value: str) -> DataFrame:
-        return df.select(F.col("id").alias(name), F.col(value).alias(f"{value}_{name}"))
+def _side(df: DataFrame, name: str, value: str) -> DataFrame:
+    return df.select(F.col("id").alias(name), F.col(value).alias(f"{value}_{name}"))
 
-    likely = (
-        pairs.join(side(classes, "a", "sketch"), "a")
-        .join(side(classes, "b", "sketch"), "b")
-        .where(_estimate(F.col("sketch_a"), F.col("sketch_b"), similarity.retained) >= similarity.least_shared)
-        .select("a", "b")
+
+def _likely(pairs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose sketches don't rule out that they are similar."""
+    both = pairs.join(_side(classes, "a", "sketch"), "a").join(_side(classes, "b", "sketch"), "b")
+    estimate = _estimate(F.col("sketch_a"), F.col("sketch_b"), similarity.retained)
+    return both.where(estimate >= similarity.least_shared).select("a", "b")
+
+
+def _flag(id_: Column) -> tuple[Column, Column]:
+    """Row and bit of an id in the flag table."""
+    at = F.pmod(F.xxhash64(id_), F.lit(FLAG_BITS))
+    return (at / 64).cast("int"), F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
+
+
+def _mostly_in(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents whose id is in ``ids``, and a few others, found without moving their texts."""
+    row, bit = _flag(F.col("id"))
+    flags = ids.groupBy(row.alias("flag_row")).agg(F.bit_or(bit).alias("flags"))
+    row, bit = _flag(F.col("doc_id").cast("long"))
+    return documents.select("doc_id", "text").join(F.broadcast(flags), row == F.col("flag_row")).where(
+        F.col("flags").bitwiseAND(bit) != 0
     )
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that are similar by their full sets."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = stage(shingle_sets(_mostly_in(documents, ids), similarity), "sets")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     united = F.size("shingles_a") + F.size("shingles_b") - shared
     return (
-        likely.join(side(sets, "b", "shingles"), "b")
-        .join(side(sets, "a", "shingles"), "a")
+        pairs.join(_side(sets, "b", "shingles"), "b")
+        .join(_side(sets, "a", "shingles"), "a")
         .where(shared * 100 >= united * similarity.percent)
         .select("a", "b")
     )
@@ -186,14 +221,11 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     linked = every.where("set_hash is not null and doc_id is not null")
     classes = stage(
         linked.groupBy("set_hash", "n_shingles")
-        .agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
-        .select("set_hash", "n_shingles", F.col("first.doc_id").alias("id"), "first.sketch"),
+        .agg(F.min(F.struct("doc_id", "signature", "sketch")).alias("first"))
+        .select("set_hash", "n_shingles", F.col("first.doc_id").alias("id"), "first.signature", "first.sketch"),
         "classes",
     )
     lists = stage(inverted_lists(classes, similarity), "lists")
-    listed = lists.select(F.col("id").alias("doc_id")).distinct()
-    sets = stage(shingle_sets(documents.join(listed, "doc_id", "left_semi"), similarity).dropDuplicates(["id"]), "sets")
-
     longest = lists.agg(F.max("members")).first()[0] or 0
     components, since, until = None, 0, 4
     while since < longest:
@@ -204,11 +236,10 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
             current = current.withColumn("component", F.coalesce("component", "id"))
             mixed_lists = current.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y"))
             current = current.join(mixed_lists.where("x < y").select("value"), "value", "left_semi")
-        pairs = stage(_pairs(current, since, until, similarity), "pairs")
-        links = _confirmed(pairs, classes, sets, similarity)
-        if components is not None:
-            links = links.union(components)
-        components = connected_components(links)
+        pairs = stage(_likely(_pairs(current, since, until, similarity), classes, similarity), "pairs")
+        if not pairs.isEmpty():
+            links = _confirmed(pairs, documents, similarity)
+            components = connected_components(links if components is None else links.union(components))
         since, until = until, until * 8
 
     roots = classes.select("set_hash", "n_shingles", "id")
