@@ -7,9 +7,10 @@ different pairs; the full shingle sets decide the rest, and links join into comp
 
 Two things keep long lists from growing into all pairs. A class enters only the lists of its rarest
 values: similar sketches share more values than they can leave out, so they meet there, while a passage
-that many documents quote is not rare. And a list is worked off in rounds: a few of its members are
-compared with all others first, and later rounds leave out pairs that are already connected. A 64-bit
-signature beside each entry tells most unrelated pairs apart before they leave the list.
+that many documents quote is not rare. And in each list a few members are compared with all others first,
+which connects a large group of copies. Where a list still holds unconnected classes, the full sets of
+its members make finer lists, again of the rarest shingles, which are worked off in rounds that leave
+out connected pairs. A 64-bit signature tells most unrelated pairs apart before they leave a list.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -111,7 +112,8 @@ def _bucket(value: Column) -> Column:
 
 
 def inverted_lists(classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Lists of two classes or more: ``value``, ``id``, ``n`` (shingles), ``signature``, ``place`` (0 to 1), ``members``.
+    """Lists of two classes or more: ``value``, ``id``, ``n`` (shingles), ``signature``, ``place`` (0 to 1),
+    ``members``, ``component`` and ``before`` (see :func:`finer_lists`).
 
     How often a value is retained is counted per bucket of values, a table of fixed size. Only buckets well
     above the mean matter: any order that all classes share gives the same links, and rare first gives the
@@ -142,7 +144,33 @@ def inverted_lists(classes: DataFrame, similarity: Similarity) -> DataFrame:
     )
     lengths = postings.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
-    return postings.join(lengths, "value").withColumn("place", place)
+    return postings.join(lengths, "value").select(
+        "*", place.alias("place"), F.col("id").alias("component"), F.lit(0).cast("long").alias("before")
+    )
+
+
+def finer_lists(lists: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Lists like ``lists``, of the same classes, by the rarest shingles of their full sets.
+
+    Two similar sets can't differ in more than their ``n - least + 1`` rarest shingles, ``least`` being what
+    a set of ``n`` has to share, so they are sure to meet in one of these lists. ``before`` counts the rarer
+    shingles of the set: where two sets first meet, none of these is shared.
+    """
+    classes = lists.select("id", "n", "signature", "place", "component").distinct()
+    sets = stage(shingle_sets(_mostly_in(documents, classes), similarity), "sets")
+    postings = sets.join(classes.select("id"), "id").select("id", F.explode("shingles").alias("value"))
+    lengths = postings.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
+    in_set = Window.partitionBy("id")
+    later = F.count("*").over(in_set) - F.row_number().over(in_set.orderBy("members", "value"))
+    least = F.ceil(F.col("n") * similarity.percent / 100)
+    return (
+        postings.join(lengths, "value")
+        .withColumn("later", later)
+        .join(classes, "id")
+        .where(F.col("later") >= least - 1)
+        .withColumn("before", F.col("n") - F.col("later") - 1)
+        .drop("later")
+    )
 
 
 def _estimate(a: Column, b: Column, retained: int) -> Column:
@@ -155,14 +183,15 @@ def _pairs(lists: DataFrame, since: int, until: int, similarity: Similarity) ->
     """Pairs of unconnected classes in which one is among members ``since`` to ``until`` of a list."""
     turn = F.col("place") * F.col("members")
     leaders = lists.where((turn >= since) & (turn < until)).select(
-        "value", F.struct("place", "id").alias("order"), *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "signature", "component")]
+        "value", F.struct("place", "id").alias("order"), *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "signature", "before", "component")]
     )
+    shared = F.least(F.col("n") - F.col("before"), F.col("n_a") - F.col("before_a"))  # at most
     return (
         leaders.join(lists, "value")
         .where(F.col("order") < F.struct("place", "id"))
         .where("component <> component_a")
         .where(F.bit_count(F.col("signature").bitwiseXOR(F.col("signature_a"))) <= MOST_DIFFERING)
-        .where(F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * similarity.percent)
+        .where(shared * 100 >= (F.col("n") + F.col("n_a") - shared) * similarity.percent)
         .select(F.least("id", "id_a").alias("a"), F.greatest("id", "id_a").alias("b"))
         .distinct()
     )
@@ -209,6 +238,17 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, similarity: Similarity) -
     )
 
 
+def _unfinished(lists: DataFrame, until: int, components: DataFrame | None) -> DataFrame | None:
+    """Lists with members beyond ``until`` that are not all connected; None if there are none."""
+    lists = lists.drop("component").where(F.col("members") > until).withColumn("component", F.col("id"))
+    if components is not None:
+        known = components.withColumnRenamed("component", "root")
+        lists = lists.join(known, "id", "left").withColumn("component", F.coalesce("root", "id")).drop("root")
+    ends = lists.groupBy("value").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+    lists = stage(lists.join(ends.where("first < last").select("value"), "value", "left_semi"), "lists")
+    return None if lists.isEmpty() else lists
+
+
 def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Groups of near-duplicates among ``documents`` (``doc_id``, ``text``; other columns are ignored).
 
@@ -225,22 +265,18 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
         .select("set_hash", "n_shingles", F.col("first.doc_id").alias("id"), "first.signature", "first.sketch"),
         "classes",
     )
-    lists = stage(inverted_lists(classes, similarity), "lists")
-    longest = lists.agg(F.max("members")).first()[0] or 0
+    lists, finer = stage(inverted_lists(classes, similarity), "lists"), False
     components, since, until = None, 0, 4
-    while since < longest:
-        if components is None:
-            current = lists.withColumn("component", F.col("id"))
-        else:
-            current = lists.where(F.col("members") > since).join(components, "id", "left")
-            current = current.withColumn("component", F.coalesce("component", "id"))
-            mixed_lists = current.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-            current = current.join(mixed_lists.where("x < y").select("value"), "value", "left_semi")
-        pairs = stage(_likely(_pairs(current, since, until, similarity), classes, similarity), "pairs")
+    while lists is not None:
+        pairs = stage(_likely(_pairs(lists, since, until, similarity), classes, similarity), "pairs")
         if not pairs.isEmpty():
             links = _confirmed(pairs, documents, similarity)
             components = connected_components(links if components is None else links.union(components))
-        since, until = until, until * 8
+        lists = _unfinished(lists, until, components)
+        if lists is not None and since == 0 and not finer:
+            lists, finer = stage(finer_lists(lists, documents, similarity), "lists"), True
+        else:
+            since, until = until, until * 8
 
     roots = classes.select("set_hash", "n_shingles", "id")
     if components is not None:
