@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import licenses, near_duplicates, secrets
+from tidemark.llm import licenses, near_duplicates, packing, secrets, sentencepieces
 from tidemark.llm.near_duplicates import Similarity
 
 
@@ -25,3 +29,24 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"), Similarity(words=3, percent=85))
+
+
+def _tokenizer(name: str) -> str:
+    """Path of a tokenizer file below the folder that TOKENIZER_DIR names."""
+    return str(Path(os.environ["TOKENIZER_DIR"]) / name)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens."""
+    return packing.pack_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def sentencepiece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text that they decode to."""
+    coded = sentencepieces.encode_documents(_table(spark, root, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return coded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
