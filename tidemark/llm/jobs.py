@@ -8,7 +8,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import licenses, near_duplicates, packing, secrets, sentencepieces
+from tidemark.llm import (
+    exact_search,
+    licenses,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    sentencepieces,
+    surrogates,
+)
 from tidemark.llm.near_duplicates import Similarity
 
 
@@ -50,3 +60,25 @@ def sentencepiece_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def exact_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 highest whole-number inner products for every 50th vector."""
+    return exact_search.top_products(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def approximate_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors found for every 20th vector."""
+    return neighbours.nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def quality_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labels; the rest is held out."""
+    part = F.crc32(F.col("doc_id").cast("string")) % 3
+    scores = quality.quality_scores(_table(spark, root, "documents"), _table(spark, root, "labels"), part != 1)
+    return scores.select("doc_id", F.coalesce(part == 1, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def without_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal data replaced by surrogates."""
+    return surrogates.replace_personal_data(_table(spark, root, "documents"), os.environ.get("SURROGATE_KEY", "local"))
