@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     exact_search,
     licenses,
+    mixing,
     near_duplicates,
     neighbours,
     packing,
@@ -41,19 +42,19 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, root, "documents"), Similarity(words=3, percent=85))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     """Path of a tokenizer file below the folder that TOKENIZER_DIR names."""
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
-    return packing.pack_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
+    return packing.pack_documents(_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
 def sentencepiece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
-    coded = sentencepieces.encode_documents(_table(spark, root, "documents"), _tokenizer("piece_bpe_32k.model"))
+    coded = sentencepieces.encode_documents(_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return coded.select(
         "doc_id",
         "n_tokens",
@@ -82,3 +83,10 @@ def quality_classes(spark: SparkSession, root: str) -> DataFrame:
 def without_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
     return surrogates.replace_personal_data(_table(spark, root, "documents"), os.environ.get("SURROGATE_KEY", "local"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, by a mixing model and by word counts of six sevenths of them."""
+    part = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
+    scores = mixing.language_model_scores(_table(spark, root, "documents"), part != 2)
+    return scores.select("doc_id", (part == 2).alias("held_out"), *scores.columns[1:])
