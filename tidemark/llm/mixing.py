@@ -1,6 +1,6 @@
 """Language-model scores by logistic mixing of hashed-context bit predictors.
 
-Texts are predicted bit by bit. Each predictor sees the last one, two or three bytes, hashed into a
+Texts are predicted bit by bit. Each predictor sees the last one to four bytes, hashed into a
 table of counts that covers every training text. Their log odds are added up with weights that the bit's
 position selects, and the weights, with a final correction, keep learning while a text is read. The
 code length of all bits gives the text's probability and its bits per byte.
@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import text_blocks, word_hashes
 from tidemark.session import stage
 
-#: Contexts of each predictor, from one byte to three; each has 256 cells.
-CONTEXTS = (256, 4096, 4096)
+#: Contexts of each predictor, from one byte to four; each has 256 cells.
+CONTEXTS = (256, 4096, 16384, 16384)
 OFFSETS = np.cumsum([0, *CONTEXTS[:-1]]) * 256
 CELLS = sum(CONTEXTS) * 256
 #: Weights that every text starts with, their learning rate, and the bytes read between two updates.
-WEIGHTS = (0.1, 0.35, 0.65)
+WEIGHTS = (0.05, 0.1, 0.4, 0.5)
 RATE = 0.3
 SEGMENT = 2048
 #: Words more frequent than one in so many go to every task: fewer than this many, whatever the corpus.
@@ -35,9 +35,9 @@ COMMON = 1 << 20
 END = np.uint64(1)
 
 _BYTES = np.arange(256)
-#: For each byte, the nodes of the binary tree that its bits pass, and the bits.
-_NODES = np.stack([(1 << k) | (_BYTES >> (8 - k)) for k in range(8)], axis=1)
-_BITS = np.stack([(_BYTES >> (7 - k)) & 1 for k in range(8)], axis=1).astype(np.float32)
+#: For each bit of each byte, its node in the binary tree of bytes, and its sign: 1 or, for a 0, -1.
+_NODES = np.stack([(1 << k) | (_BYTES >> (8 - k)) for k in range(8)])
+_SIGNS = np.stack([(_BYTES >> (7 - k)) & 1 for k in range(8)]).astype(np.float32) * 2 - 1
 
 
 def _cells(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -50,12 +50,12 @@ def _cells(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
             before = np.concatenate([[0], before[:-1]])
             before[bounds[:-1]] = 0
             context = context * 271 + before
-            cells.append((context if size == 256 else (context * 40503 >> 4) % size) * 256 + offset)
+            cells.append((context if size == 256 else (context * 40503 >> 4) & (size - 1)) * 256 + offset)
         yield data, np.stack(cells), bounds
 
 
 def log_odds(documents: DataFrame) -> np.ndarray:
-    """The predictors' log odds of a 1 for each cell, from all ``documents``; 10 MB for any corpus."""
+    """The predictors' log odds of a 1 for each cell, from all ``documents``; 38 MB for any corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
@@ -74,7 +74,7 @@ def log_odds(documents: DataFrame) -> np.ndarray:
 
     counted = documents.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     table = counted.toArrow()
-    nodes = np.zeros((sum(CONTEXTS), 512), np.float64)
+    nodes = np.zeros((sum(CONTEXTS), 512), np.float32)
     cell = table["cell"].to_numpy()
     nodes[cell // 256, 256 + cell % 256] = table["n"].to_numpy()
     for node in range(255, 0, -1):
@@ -84,22 +84,24 @@ def log_odds(documents: DataFrame) -> np.ndarray:
     return odds.ravel()
 
 
-def code_length(odds: np.ndarray, bits: np.ndarray) -> float:
-    """Nats that one text's bits take; ``odds`` has a layer per predictor, rows are bytes, columns bits."""
+def code_length(odds: np.ndarray, signs: np.ndarray) -> float:
+    """Nats that one text's bits take; ``odds`` has a layer per predictor, rows are bits, columns bytes."""
     weights = np.repeat(np.array(WEIGHTS, np.float32)[:, None], 8, axis=1)
     scale, shift = np.ones(8, np.float32), np.zeros(8, np.float32)
     total = 0.0
-    for at in range(0, len(bits), SEGMENT):
-        given, truth = odds[:, at : at + SEGMENT], bits[at : at + SEGMENT]
-        mixed = np.einsum("kbi,ki->bi", given, weights)
-        refined = np.clip(mixed * scale + shift, -16, 16)
-        right = np.exp(np.where(truth > 0, -refined, refined))
-        total += float(np.log1p(right).sum(dtype=np.float64))
-        if at + SEGMENT < len(bits):
-            error = (2 * truth - 1) * (right / (1 + right))
-            weights += RATE * np.einsum("kbi,bi->ki", given, error) / len(truth)
-            scale += 0.1 * RATE * (error * mixed).mean(axis=0)
-            shift += RATE * error.mean(axis=0)
+    for at in range(0, signs.shape[1], SEGMENT):
+        given, sign = odds[:, :, at : at + SEGMENT], signs[:, at : at + SEGMENT]
+        mixed = given[0] * weights[0, :, None]
+        for layer, weight in zip(given[1:], weights[1:]):
+            mixed += layer * weight[:, None]
+        wrong = np.exp(-np.clip((mixed * scale[:, None] + shift[:, None]) * sign, -16, 16))
+        total += float(np.log1p(wrong).sum(dtype=np.float64))
+        if at + SEGMENT < signs.shape[1]:
+            error = sign * wrong / (1 + wrong)
+            for layer, weight in zip(given, weights):
+                weight += RATE * (layer * error).mean(axis=1)
+            scale += 0.1 * RATE * (error * mixed).mean(axis=1)
+            shift += RATE * error.mean(axis=1)
     return total
 
 
@@ -127,9 +129,9 @@ def _scored(documents: DataFrame, odds: np.ndarray, words: np.ndarray, counts: n
         for batch in batches:
             lengths = []
             for data, cells, bounds in _cells(batch.column("text")):
-                given = table[cells[:, :, None] + _NODES[data]]
-                bits = _BITS[data]
-                lengths += [code_length(given[:, a:b], bits[a:b]) for a, b in zip(bounds, bounds[1:])]
+                given = table.take(cells[:, None, :] + _NODES.take(data, axis=1))
+                signs = _SIGNS.take(data, axis=1)
+                lengths += [code_length(given[:, :, a:b], signs[:, a:b]) for a, b in zip(bounds, bounds[1:])]
             rows = []
             for block in text_blocks(batch.column("text")):
                 hashes, starts = word_hashes(block)
