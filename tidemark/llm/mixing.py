@@ -95,9 +95,10 @@ def code_length(odds: np.ndarray, signs: np.ndarray) -> float:
         for layer, weight in zip(given[1:], weights[1:]):
             mixed += layer * weight[:, None]
         wrong = np.exp(-np.clip((mixed * scale[:, None] + shift[:, None]) * sign, -16, 16))
-        total += float(np.log1p(wrong).sum(dtype=np.float64))
+        inverse = 1 + wrong  # of the probability of each bit
+        total += float(np.log(inverse.prod(axis=0, dtype=np.float64)).sum())
         if at + SEGMENT < signs.shape[1]:
-            error = sign * wrong / (1 + wrong)
+            error = sign * wrong / inverse
             for layer, weight in zip(given, weights):
                 weight += RATE * (layer * error).mean(axis=1)
             scale += 0.1 * RATE * (error * mixed).mean(axis=1)
@@ -127,10 +128,11 @@ def _scored(documents: DataFrame, odds: np.ndarray, words: np.ndarray, counts: n
         table, common, often = shared.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            lengths = []
+            lengths, octets = [], []
             for data, cells, bounds in _cells(batch.column("text")):
                 given = table.take(cells[:, None, :] + _NODES.take(data, axis=1))
                 signs = _SIGNS.take(data, axis=1)
+                octets.append(np.diff(bounds) - 1)
                 lengths += [code_length(given[:, :, a:b], signs[:, a:b]) for a, b in zip(bounds, bounds[1:])]
             rows = []
             for block in text_blocks(batch.column("text")):
@@ -141,7 +143,6 @@ def _scored(documents: DataFrame, odds: np.ndarray, words: np.ndarray, counts: n
                 for a, b in zip(starts, starts[1:]):
                     rows.append((b - a + 1, known[a:b].sum(), logs[a:b].sum(), hashes[a:b][~known[a:b]].view(np.int64)))
             n_tokens, n_known, sums, rare = list(zip(*rows)) or [[]] * 4
-            octets = [0 if t is None else len(t.encode()) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.arange(row, row + len(rows))),
@@ -150,7 +151,7 @@ def _scored(documents: DataFrame, odds: np.ndarray, words: np.ndarray, counts: n
                     pa.array(n_known, pa.int64()),
                     pa.array(sums, pa.float64()),
                     pa.array(-np.array(lengths) / np.log(10)),
-                    pa.array(octets, pa.int64()),
+                    pa.array(np.concatenate([*octets, np.zeros(0, np.int64)])),
                     pa.array(rare, pa.list_(pa.int64())),
                 ],
                 names=["row", "doc_id", "n_tokens", "n_known", "logs", "score", "n_bytes", "rare"],

@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 from pathlib import Path
 
@@ -25,7 +26,7 @@ from tidemark.session import stage
 #: Pieces that one task packs. A group leaves about one sequence partly filled.
 GROUP = 30_000
 #: Distinct words whose ids a worker keeps before it starts over; bounds memory, not results.
-MOST_WORDS = 300_000
+MOST_WORDS = 1_500_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -49,13 +50,19 @@ class WordTable:
         return b"".join([self.known[w] for w in words])
 
 
+@lru_cache(maxsize=1)
+def word_table(tokenizer: str) -> WordTable:
+    """A worker's table, which it keeps from task to task."""
+    return WordTable(tokenizer)
+
+
 def pieces(documents: DataFrame, tokenizer_file: str, size: int, end_id: int) -> DataFrame:
     """Pieces of at most ``size`` tokens of every document, ``end_id`` being its last token."""
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(tokenizer)
+        table = word_table(tokenizer)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

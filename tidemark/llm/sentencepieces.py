@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ MARK = "▁"
 #: A run of spaces and the word behind it, in a text with one space put before it.
 CHUNK = re.compile(r" +[^ ]*")
 #: Distinct words kept by a worker before it starts over; bounds memory, not results.
-MOST_CHUNKS = 300_000
+MOST_CHUNKS = 1_000_000
 
 
 class ChunkTable:
@@ -51,6 +52,12 @@ class ChunkTable:
         return sum(f[0] for f in found), ",".join([f[1] for f in found]), "".join([f[2] for f in found])[1:]
 
 
+@lru_cache(maxsize=1)
+def chunk_table(model: bytes) -> ChunkTable:
+    """A worker's table, which it keeps from task to task."""
+    return ChunkTable(model)
+
+
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     """Encodes and decodes every whole text of ``documents`` (``doc_id``, ``text``; other columns are ignored).
 
@@ -61,7 +68,7 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     model = Path(model_file).read_bytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ChunkTable(model)
+        table = chunk_table(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
