@@ -434,3 +434,35 @@ def test_orphan_tasks_keep_trashed_rows_and_skip_unlinked(spark):
                              b.mirror_row("t3", parent=None), b.mirror_row("t4", parent="98")])
     projs = b.projects(spark, [{"discord_channel_id": "22", "Name": "p"}])
     assert rows(audit.orphan_tasks(tasks, projs)) == [("t2", "alpha", "99", True), ("t4", "alpha", "98", False)]
+
+
+def test_bodies_must_be_whole_json_with_typed_fields(spark):
+    """Made-up bodies that lenient parsers accept."""
+    from tidemark.operators.events import classify_bodies
+
+    task = '{"task_id": "t"}'
+    bodies = {
+        f'{{"event_type": "upsert", "task_payload": {task}}}': None,
+        f' {{"event_type": "bulk_upsert", "tasks": [{task}]}} \n': None,
+        f'{{"event_type": "upsert", "task_payload": {task}}} junk': "not_json_object",
+        f'{{"event_type": "upsert", "task_payload": {task}}}]': "not_json_object",
+        f'{{"event_type": "upsert", "task_payload": {task}}}}}': "not_json_object",
+        f'{{"event_type": "upsert", "task_payload": {task}}}, {{}}': "not_json_object",
+        "{'event_type': 'tombstone', 'kanban_id': 't'}": "not_json_object",
+        "NaN": "not_json_object",
+        '{"event_type": "upsert", "task_payload": "{\\"task_id\\": 1}"}': "missing_task_payload",
+        '{"event_type": "bulk_upsert", "tasks": "[{}]"}': "empty_tasks",
+    }
+    rows = spark.createDataFrame([(i, bytearray(b, "utf-8")) for i, b in enumerate(bodies)], "seq long, raw_body binary")
+    got = [r.reason for r in classify_bodies(rows).orderBy("seq").collect()]
+    assert got == list(bodies.values())
+
+
+def test_partial_dates_and_ids_with_line_ends_are_refused(spark):
+    from tidemark.functions.text import day_of
+    from tidemark.sources.channels import validate_channels
+
+    days = spark.createDataFrame([("2026",), ("2026-05",), ("2026-05-04T01:00Z",), ("2026-13-01",)], "t string")
+    assert [str(r[0]) for r in days.select(day_of(F.col("t"))).collect()] == ["None", "None", "2026-05-04", "None"]
+    ids = spark.createDataFrame([("123\n", 0), ("123", 0)], "channel_id string, type int")
+    assert [r.valid for r in validate_channels(ids).channels.collect()] == [False, True]

@@ -86,4 +86,4 @@ def test_shuffle_partitions_grow_with_the_input():
     from tidemark.session import PARTITION_BYTES, shuffle_partitions_for
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * PARTITION_BYTES + 1) == 101
-    assert shuffle_partitions_for(100 * 1024 ** 4) == 50_000
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 100 * 1024 ** 4 // PARTITION_BYTES

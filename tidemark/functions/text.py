@@ -37,5 +37,6 @@ def split_ids(col: Column) -> Column:
 
 def day_of(col: Column) -> Column:
     """The calendar day of an ISO-8601 instant: its first ten characters, with
-    no time-zone conversion.  Text that is not a date gives null."""
-    return F.substring(col, 1, 10).try_cast("date")
+    no time-zone conversion.  Text that is not a whole date gives null."""
+    day = F.substring(col, 1, 10)
+    return F.when(day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), day.try_cast("date"))

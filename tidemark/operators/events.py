@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from tidemark.functions import is_json_object, signature_from_key_file, signature_of
+from tidemark.functions.json import STRICT_JSON, is_single_value
 from tidemark.functions.signing import SIGNATURE_PREFIX
 from tidemark.operators.common import live
 from tidemark.operators.ordered import bucket_of, count_before, last_value_before
@@ -59,6 +60,11 @@ class ParsedEvents:
     rejects: DataFrame  # seq, reason
 
 
+# Fields that must be an object and an array themselves: read with these types,
+# a string that merely contains one gives null.
+TYPED_FIELDS = "task_payload map<string,string>, tasks array<string>"
+
+
 def classify_bodies(deliveries: DataFrame) -> DataFrame:
     """Add the parsed envelope ``e``, the bulk items ``_items`` and the
     ``reason`` a body is rejected for (null when it is usable).
@@ -71,22 +77,25 @@ def classify_bodies(deliveries: DataFrame) -> DataFrame:
     field.
     """
     text = F.col("raw_body").cast("string")
-    env = F.from_json(text, EVENT_ENVELOPE_CHECKED, {"columnNameOfCorruptRecord": "_corrupt"})
-    out = deliveries.withColumn("e", env)
-    is_obj = F.col("e").isNotNull() & F.col("e._corrupt").isNull()
+    env = F.from_json(text, EVENT_ENVELOPE_CHECKED, STRICT_JSON | {"columnNameOfCorruptRecord": "_corrupt"})
+    out = deliveries.withColumn("e", env).withColumn("_typed", F.from_json(text, TYPED_FIELDS, STRICT_JSON))
+    is_obj = F.col("e").isNotNull() & F.col("e._corrupt").isNull() & is_single_value(text)
     et = F.col("e.event_type")
     items = F.from_json(F.col("e.tasks"), T.ArrayType(T.StringType()))
     reason = (F.when(~is_obj, "not_json_object")
               .when(et.isNull(), "missing_event_type")
               .when(~et.isin(*EVENT_TYPES), "unknown_event_type")
               .when((et == "upsert")
-                    & ~F.coalesce(is_json_object(F.col("e.task_payload")), F.lit(False)),
+                    & ~F.coalesce(is_json_object(F.col("e.task_payload"))
+                                  & F.col("_typed.task_payload").isNotNull(), F.lit(False)),
                     "missing_task_payload")
               .when((et == "tombstone") & (F.coalesce(F.col("e.kanban_id"), F.lit("")) == ""),
                     "missing_kanban_id")
-              .when((et == "bulk_upsert") & (F.coalesce(F.size(items), F.lit(0)) <= 0),
+              .when((et == "bulk_upsert")
+                    & ((F.coalesce(F.size(items), F.lit(0)) <= 0) | F.col("_typed.tasks").isNull()),
                     "empty_tasks"))
-    return out.withColumn("_items", F.when(et == "bulk_upsert", items)).withColumn("reason", reason)
+    return (out.withColumn("_items", F.when(et == "bulk_upsert", items)).withColumn("reason", reason)
+            .drop("_typed"))
 
 
 def parse_deliveries(deliveries: DataFrame) -> ParsedEvents:

@@ -107,10 +107,12 @@ def validate_registry(entries: DataFrame, channels: DataFrame) -> DataFrame:
 
 def enforce_registry(report: DataFrame) -> DataFrame:
     """Fail, after every entry was checked, when a required entry dangles."""
-    bad = report.where(F.col("required") & ~F.col("ok")).select("board_slug").limit(20).collect()
-    if bad:
-        raise RegistryError("required registry entries point at no channel: "
-                            + ", ".join(r.board_slug for r in bad))
+    bad = report.where(F.col("required") & ~F.col("ok")).select("board_slug")
+    count = bad.count()
+    if count:
+        first = ", ".join(r.board_slug for r in bad.orderBy("board_slug").limit(20).collect())
+        raise RegistryError(f"{count} required registry entries point at no channel; the report lists all, "
+                            f"the first are: {first}")
     return report
 
 

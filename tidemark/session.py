@@ -19,29 +19,27 @@ PARTITION_BYTES = 128 * 1024 * 1024
 
 
 def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES,
-                           minimum: int = 8, maximum: int = 50_000) -> int:
+                           minimum: int = 8) -> int:
     """A shuffle partition count for jobs over ``input_bytes`` of input.
 
     It is an upper bound: adaptive execution coalesces small partitions at run
     time toward ``partition_bytes`` and splits skewed ones, so erring high
-    costs little while erring low makes tasks spill.  The ceiling keeps the
-    number of shuffle blocks (map tasks times partitions) manageable; past it
-    partitions grow beyond ``partition_bytes`` and sorts spill to disk.
+    costs little while erring low makes tasks spill.
     """
-    return min(maximum, max(minimum, -(-int(input_bytes) // partition_bytes)))
+    return max(minimum, -(-int(input_bytes) // partition_bytes))
 
 
 def build_session(master: str = "local[*]", app_name: str = "tidemark",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings every job relies on.
 
-    On a cluster pass ``shuffle_partitions_for(<input bytes>)``.  Time values
+    On a cluster pass ``shuffle_partitions_for(<input bytes>)``; without a count
+    Spark's own setting stays.  Time values
     are rendered by arithmetic, so results do not depend on the session time
     zone, but UTC keeps displayed timestamps unambiguous.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.files.maxPartitionBytes", str(PARTITION_BYTES))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -54,6 +52,8 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tidemark.schemas import CHANNEL_JSON
 
 # A channel id is a string of 1 to 20 ASCII digits, never a number.
-CHANNEL_ID_PATTERN = r"^[0-9]{1,20}$"
+CHANNEL_ID_PATTERN = r"^[0-9]{1,20}\z"
 
 
 @dataclass
