@@ -192,3 +192,30 @@ def test_snapshot_stream_finds_tasks_of_generations_landed_after_it_started(spar
     want, want_cursor = _sequential_deltas(spark, scratch, target, gens, DEFAULT.delta_cursor)
     assert cursor == want_cursor
     assert rows(final) == rows(want)
+
+
+def test_generations_in_pieces_and_late_ones(spark, scratch):
+    """A generation landed shard by shard gives the table of one landed whole,
+    and an older generation that arrives afterwards changes nothing."""
+    from tidemark.settings import DEFAULT
+    headers, target = t(spark, "snapshots"), t(spark, "mirror_tasks")
+    tasks = t(spark, "snapshot_tasks").where("snap_seq = 2")
+    halves = [headers.where("snap_seq = 2"), headers.where("snap_seq = 2").withColumn("shard_id", F.lit("second"))]
+    moved = F.when(F.crc32("task_id") % 2 == 0, F.lit("second")).otherwise(F.col("shard_id"))
+    tasks = tasks.withColumn("shard_id", moved)
+    first = tasks.where("shard_id <> 'second'")
+    landing, tasks_dir = os.path.join(scratch, "landing"), os.path.join(scratch, "tasks")
+    paths = streams.StreamPaths(*[os.path.join(scratch, p) for p in ("tables", "out", "ckpt")])
+    steps = [(halves[0], first), (halves[1], tasks.where("shard_id = 'second'")),
+             (headers.where("snap_seq = 1"), t(spark, "snapshot_tasks").where("snap_seq = 1"))]
+    for i, (header, part) in enumerate(steps):
+        part.write.mode("append").parquet(tasks_dir)
+        header.write.parquet(os.path.join(landing, f"part-{i}"))
+        streams.stream_snapshots(spark, os.path.join(landing, "*"), lambda: spark.read.parquet(tasks_dir), target,
+                                 t(spark, "board_registry"), t(spark, "mirror_projects"), paths,
+                                 DEFAULT.delta_cursor).awaitTermination()
+    final, cursor = TableVersions(spark, paths.tables, MIRROR_TASKS).latest()
+    want, want_cursor = _sequential_deltas(spark, scratch, target, [2], DEFAULT.delta_cursor)
+    assert cursor == want_cursor
+    assert rows(final) == rows(want)
+    assert spark.read.parquet(os.path.join(paths.outputs, "late")).count() == headers.where("snap_seq = 1").count()

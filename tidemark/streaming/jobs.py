@@ -96,10 +96,18 @@ def stream_events(spark: SparkSession, deliveries: str, initial: DataFrame, entr
     return _trigger(writer, available_now, interval).start()
 
 
-def _apply_snapshot_headers(headers: DataFrame, batch_id: int, versions: TableVersions,
-                            initial: DataFrame, snapshot_tasks: TableSource, entries: TableSource,
+def _apply_snapshot_headers(headers: DataFrame, landed: TableSource, late: str, batch_id: int,
+                            versions: TableVersions, initial: DataFrame, snapshot_tasks: TableSource, entries: TableSource,
                             projects: TableSource, initial_cursor: str | None, settings: Settings,
                             first_step: int = 0) -> None:
+    """Apply the generations that ``headers`` belong to, with all their shards
+    that have ``landed``.
+
+    When more shards of the newest generation arrive, it is applied again with
+    the cursor that preceded it: to the table it was first applied to, or,
+    where events came in between (``first_step``), to the current one.  Headers
+    of older generations change nothing and are written to ``late``.
+    """
     current, cursor = _current(versions, initial, batch_id, initial_cursor)
     if first_step:
         latest, latest_cursor = versions.latest(before=batch_id * STEP + first_step)
@@ -107,11 +115,22 @@ def _apply_snapshot_headers(headers: DataFrame, batch_id: int, versions: TableVe
             current, cursor = latest, latest_cursor
     gens = [r.snap_seq for r in headers.select("snap_seq").distinct().orderBy("snap_seq").collect()]
     snapshot_tasks, entries, projects = _fresh(snapshot_tasks), _fresh(entries), _fresh(projects)
+    landed = _fresh(landed)
+    applied = versions.generation(before=batch_id * STEP + first_step)
+    if applied is not None and gens and gens[0] < applied:
+        headers.where(F.col("snap_seq") < applied).write.mode("overwrite").parquet(f"{late}/batch={batch_id}")
+        gens = [gen for gen in gens if gen >= applied]
     for step, gen in enumerate(gens, start=first_step):
-        snap = SnapshotInput(headers.where(F.col("snap_seq") == gen),
+        if gen == applied:
+            base, cursor = versions.before_generation(gen)
+            if base is None:
+                cursor = initial_cursor
+            if not first_step:
+                current = initial if base is None else base
+        snap = SnapshotInput(landed.where(F.col("snap_seq") == gen),
                              snapshot_tasks.where(F.col("snap_seq") == gen))
         res = delta_tasks(current, snap, entries, projects, cursor, settings.today)
-        current = versions.commit(batch_id * STEP + step, res.table, res.cursor)
+        current = versions.commit(batch_id * STEP + step, res.table, res.cursor, gen)
         cursor = res.cursor
 
 
@@ -122,7 +141,8 @@ def stream_snapshots(spark: SparkSession, snapshots: str, snapshot_tasks: TableS
                      interval: str | None = None):
     """Apply arriving snapshot generations, in ``snap_seq`` order, as
     incremental syncs.  The cursor is committed with each table version, so
-    a restart continues from the last applied generation.
+    a restart continues from the last applied generation.  A generation may
+    arrive in pieces; one that arrives after a newer one is set aside.
 
     Pass ``snapshot_tasks`` (and the registry and projects) as callables that
     read the table: they are read again for every micro-batch, so the tasks
@@ -134,7 +154,8 @@ def stream_snapshots(spark: SparkSession, snapshots: str, snapshot_tasks: TableS
     versions = TableVersions(spark, paths.tables, MIRROR_TASKS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _apply_snapshot_headers(batch, batch_id, versions, initial, snapshot_tasks, entries, projects,
+        _apply_snapshot_headers(batch, lambda: spark.read.schema(SNAPSHOTS).parquet(snapshots),
+                                f"{paths.outputs}/late", batch_id, versions, initial, snapshot_tasks, entries, projects,
                                 initial_cursor, settings)
 
     writer = headers.writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint)
@@ -175,8 +196,11 @@ def converge_paths(spark: SparkSession, deliveries: str, snapshots: str, snapsho
             if not events.isEmpty():
                 res = apply_events(current, events, _fresh(entries), _fresh(projects), settings)
                 current = versions.commit(batch_id * STEP, res.table, cursor)
+                res.actions.write.mode("overwrite").parquet(f"{paths.outputs}/actions/batch={batch_id}")
+                res.rejects.write.mode("overwrite").parquet(f"{paths.outputs}/rejects/batch={batch_id}")
             if not headers.isEmpty():
-                _apply_snapshot_headers(headers, batch_id, versions, initial, snapshot_tasks, entries,
+                _apply_snapshot_headers(headers, lambda: spark.read.schema(SNAPSHOTS).parquet(snapshots),
+                                        f"{paths.outputs}/late", batch_id, versions, initial, snapshot_tasks, entries,
                                         projects, initial_cursor, settings, first_step=1)
         finally:
             batch.unpersist()

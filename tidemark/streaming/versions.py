@@ -16,6 +16,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
     T.StructField("cursor", T.StringType()),
+    T.StructField("snap_seq", T.LongType()),  # generation that the version applied, if any
 ])
 
 
@@ -60,11 +61,23 @@ class TableVersions:
             return None, None
         return self.spark.read.schema(self.schema).parquet(row.path), row.cursor
 
-    def commit(self, version: int, table: DataFrame, cursor: str | None = None) -> DataFrame:
+    def generation(self, before: int) -> int | None:
+        """The newest snapshot generation applied by versions older than ``before``."""
+        log = self._entries()
+        return None if log is None else log.where(F.col("version") < before).agg(F.max("snap_seq")).first()[0]
+
+    def before_generation(self, snap_seq: int) -> tuple[DataFrame | None, str | None]:
+        """The version that a generation was first applied to, and its cursor."""
+        first = self._entries().where(F.col("snap_seq") == snap_seq).agg(F.min("version")).first()[0]
+        self._last = None
+        return self.latest(before=first)
+
+    def commit(self, version: int, table: DataFrame, cursor: str | None = None,
+               snap_seq: int | None = None) -> DataFrame:
         """Write ``table`` as ``version`` and log it; returns the written table."""
         path = f"{self.root}/v={version}"
         table.write.mode("overwrite").parquet(path)
-        entry = self.spark.createDataFrame([(version, path, cursor)], LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(version, path, cursor, snap_seq)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log)
         if self._last is None or version >= self._last[0]:
             self._last = (version, path, cursor)
