@@ -164,7 +164,6 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
     base = F.col("template") < len(PHRASES)
-    joined = lambda labels: F.array_join(F.array_sort(labels), ",")
     found = (
         license_places(texts, ["doc_id", "text_hash"])
         .groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"))
