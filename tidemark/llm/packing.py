@@ -8,6 +8,8 @@ squared fill, until sequences run empty.
 
 from __future__ import annotations
 
+import json
+import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -16,6 +18,7 @@ from itertools import combinations
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,20 +36,44 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class WordTable:
     """Token ids, as little-endian 32-bit numbers, of each distinct word between blanks.
 
-    For tokenizers that drop white space and never merge across it.
+    For byte-level tokenizers that drop white space, lower letters, and never merge across a match of their
+    split pattern. Words of printable ASCII are split here and go to the model part by part, as parts
+    repeat more often than words; others take the tokenizer's whole way.
     """
 
     def __init__(self, tokenizer: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads would only wait for each other
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        spec = json.loads(tokenizer)
+        self.parts = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.added = [token["content"].encode() for token in spec["added_tokens"]]
         self.known: dict[bytes, bytes] = {}
 
+    def _is_plain(self, word: bytes) -> bool:
+        return word.isascii() and word.decode().isprintable() and not any(a in word for a in self.added)
+
+    def _part(self, part: str) -> bytes:
+        key = part.encode()
+        if (ids := self.known.get(key)) is None:
+            ids = self.known[key] = b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(part)])
+        return ids
+
+    def _learn(self, words: list[bytes]) -> None:
+        others = []
+        for word in words:
+            if self._is_plain(word):
+                self.known[word] = b"".join([self._part(p) for p in self.parts(word.decode().lower())])
+            else:
+                others.append(word)
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        self.known.update((w, b"".join([i.to_bytes(4, "little") for i in c.ids])) for w, c in zip(others, coded))
+
     def encode(self, text: str) -> bytes:
         words = text.encode().split()
         if new := [w for w in set(words) if w not in self.known]:
             if len(self.known) > MOST_WORDS:
                 self.known, new = {}, list(set(words))
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, b"".join(i.to_bytes(4, "little") for i in c.ids)) for w, c in zip(new, coded))
+            self._learn(new)
         return b"".join([self.known[w] for w in words])
 
 
