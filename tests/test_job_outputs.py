@@ -9,6 +9,7 @@ from tests import builders as b
 from tests.conftest import data_root, rows
 from tidemark import schemas
 from tidemark.plans import jobs, sync
+from tidemark.plans.events import apply_events
 from tidemark.settings import DEFAULT
 
 ROOT = data_root("sf0.01")
@@ -87,3 +88,23 @@ def test_shuffle_partitions_grow_with_the_input():
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * PARTITION_BYTES + 1) == 101
     assert shuffle_partitions_for(100 * 1024 ** 4) == 100 * 1024 ** 4 // PARTITION_BYTES
+
+
+def test_event_replay_writes_actions_and_every_reject(spark, scratch):
+    table = jobs.apply_events(spark, ROOT, os.path.join(scratch, "events"))
+    written = {name: spark.read.parquet(os.path.join(scratch, "events", name)) for name in ("tasks", "actions", "rejects")}
+    assert written["tasks"].count() == table.count()
+    deliveries = spark.read.parquet(os.path.join(ROOT, "deliveries.parquet")).select("seq")
+    told = written["actions"].select("seq").union(written["rejects"].select("seq"))
+    assert deliveries.join(told, "seq", "left_anti").isEmpty()
+    jobs.parse_deliveries(spark, ROOT, os.path.join(scratch, "parsed"))
+    unusable = spark.read.parquet(os.path.join(scratch, "parsed", "rejects"))
+    assert unusable.where("reason is null").isEmpty()
+    assert unusable.exceptAll(written["rejects"]).isEmpty()
+
+
+def test_an_operation_without_a_task_id_is_rejected(spark):
+    deliveries = b.frame(spark, schemas.DELIVERIES, [b.delivery(1, {"event_type": "upsert", "task_payload": {"name": "no id"}})])
+    done = apply_events(b.mirror(spark, []), deliveries, b.registry(spark, []), b.projects(spark, []))
+    assert rows(done.rejects) == [(1, "missing_task_id")]
+    assert done.actions.isEmpty() and done.table.isEmpty()

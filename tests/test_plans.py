@@ -38,3 +38,10 @@ def test_generation_filter_reaches_the_scan(spark):
 def test_scans_read_only_needed_columns(spark):
     plan = plan_of(jobs.board_status_counts(spark, data_root("sf0.001")))
     assert "ReadSchema: struct<board_slug:string,status:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["snapshot_diff", "dedupe_snapshot_tasks", "reconcile_mirror"])
+def test_snapshot_audits_read_no_bodies(spark, name):
+    plan = plan_of(getattr(jobs, name)(spark, data_root("sf0.001")))
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert schemas and not any("body:" in line for line in schemas)

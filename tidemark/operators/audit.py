@@ -75,11 +75,12 @@ def endpoint_health(streaks: DataFrame, limit: int = DEFAULT.failure_limit) -> D
 
 def redelivery_audit(deliveries: DataFrame) -> DataFrame:
     """Delivery ids received more than once, their first and last ``seq`` and
-    whether every copy carried the same body bytes."""
-    return (deliveries.groupBy("delivery_id").agg(
+    whether every copy carried the same body bytes, compared by their hashes."""
+    hashed = deliveries.select("delivery_id", "seq", F.sha2("raw_body", 256).alias("body_hash"))
+    return (hashed.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
-        (F.min("raw_body") == F.max("raw_body")).alias("same_body"))
+        (F.min("body_hash") == F.max("body_hash")).alias("same_body"))
         .where(F.col("n") >= 2))
 
 
@@ -120,8 +121,9 @@ def reconcile_mirror(mirror: DataFrame, snapshot_tasks: DataFrame, generation: i
     """Compare live mirror rows with one snapshot row per task id: 'missing'
     (snapshot only), 'extra' (mirror only), 'differs' (status, board or day of
     ``updated_at`` differ, null equal to null) or 'same'."""
-    gen = dedupe_snapshot_tasks(snapshot_tasks.where(F.col("snap_seq") == generation),
-                                count_as=None)
+    rows = snapshot_tasks.where(F.col("snap_seq") == generation).select(
+        "snap_seq", "task_id", "board_slug", "shard_id", "status", "gcd", "updated_at")
+    gen = dedupe_snapshot_tasks(rows, count_as=None)
     src = gen.select("task_id", gc_status(F.col("status"), F.col("gcd")).alias("_s_status"),
                      F.col("board_slug").alias("_s_board"), day_of(F.col("updated_at")).alias("_s_day"),
                      F.lit(True).alias("_in_src"))
@@ -141,8 +143,8 @@ def snapshot_diff(snapshot_tasks: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Between each generation and its predecessor: task ids 'added',
     'removed' or 'changed' (status, board or ``updated_at`` text differ),
     comparing one row per task id per generation."""
-    one = dedupe_snapshot_tasks(snapshot_tasks, count_as=None).select(
-        "snap_seq", "task_id", "status", "board_slug", "updated_at")
+    one = dedupe_snapshot_tasks(snapshot_tasks.select(
+        "snap_seq", "task_id", "board_slug", "shard_id", "status", "updated_at"), count_as=None)
     gens = snapshots.select("snap_seq").distinct()
     pairs = gens.join(gens.select((F.col("snap_seq") + 1).alias("snap_seq")), "snap_seq", "inner")
     cur = one.select("snap_seq", "task_id", F.struct("status", "board_slug", "updated_at").alias("_cur"))

@@ -17,7 +17,7 @@ from tidemark.settings import DEFAULT, Settings
 class EventsResult:
     table: DataFrame     # the whole new tasks table
     actions: DataFrame   # seq, pos, task_id, op, action
-    rejects: DataFrame   # seq, reason: failed authentication or an unusable body
+    rejects: DataFrame   # seq, reason: failed authentication, an unusable body or an op without a task id
 
 
 def shaped_ops(deliveries: DataFrame, entries: DataFrame, projects: DataFrame,
@@ -45,4 +45,5 @@ def apply_events(target: DataFrame, deliveries: DataFrame, entries: DataFrame, p
     """
     ops, rejects = shaped_ops(deliveries, entries, projects, settings)
     done = replay(ops, target, settings.scan_bucket)
-    return EventsResult(done.table, done.actions, rejects)
+    no_task = done.skipped.select("seq", F.lit("missing_task_id").alias("reason")).distinct()
+    return EventsResult(done.table, done.actions, rejects.unionByName(no_task))

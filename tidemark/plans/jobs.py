@@ -164,11 +164,14 @@ def verify_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return events.verify_deliveries(_t(spark, root, "deliveries")).select("seq", "delivery_id", "auth_error")
 
 
-def parse_deliveries(spark: SparkSession, root: str) -> DataFrame:
+def parse_deliveries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The operations of all authentic deliveries and a row per rejected one;
+    the rejects are written below ``out`` with their reasons."""
     verified = events.verify_deliveries(_t(spark, root, "deliveries"))
     parsed = events.parse_deliveries(verified.where(F.col("auth_error").isNull()))
     ops = parsed.ops.select("seq", "pos", "op", "task_id", "board_slug", "updated_at")
-    rejects = parsed.rejects.select("seq", F.lit(None).cast("int").alias("pos"), F.lit("reject").alias("op"),
+    quarantine = _written(parsed.rejects, f"{_out(spark, out, 'parsed-deliveries')}/rejects")
+    rejects = quarantine.select("seq", F.lit(None).cast("int").alias("pos"), F.lit("reject").alias("op"),
                                     *[F.lit(None).cast("string").alias(c)
                                       for c in ("task_id", "board_slug", "updated_at")])
     return ops.unionByName(rejects)
@@ -316,7 +319,8 @@ def active_boards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_snapshot_tasks(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.dedupe_snapshot_tasks(_t(spark, root, "snapshot_tasks")) \
+    tasks = _t(spark, root, "snapshot_tasks").select("snap_seq", "task_id", "board_slug", "shard_id", "updated_at")
+    return snapshots.dedupe_snapshot_tasks(tasks) \
         .select("snap_seq", "task_id", "board_slug", "updated_at", "n_rows")
 
 
@@ -456,9 +460,15 @@ def delta_changes(spark: SparkSession, root: str) -> DataFrame:
     return res.changes.select("task_id", "kind", "status", "updated_at", "parent_project")
 
 
-def apply_events(spark: SparkSession, root: str) -> DataFrame:
-    return event_plans.apply_events(_t(spark, root, "mirror_tasks"), _t(spark, root, "deliveries"),
-                                    _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects")).table
+def apply_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The tasks table after the whole delivery log; it, the action of every
+    operation and the rejected deliveries are written below ``out``."""
+    res = event_plans.apply_events(_t(spark, root, "mirror_tasks"), _t(spark, root, "deliveries"),
+                                   _t(spark, root, "board_registry"), _t(spark, root, "mirror_projects"))
+    base = _out(spark, out, "events")
+    write_table(res.rejects, f"{base}/rejects")
+    write_table(res.actions.select("seq", "pos", "task_id", "op", "action"), f"{base}/actions")
+    return _written(res.table, f"{base}/tasks")
 
 
 def replay_actions(spark: SparkSession, root: str) -> DataFrame:
