@@ -4,6 +4,7 @@ generation and board filters reach the Parquet scans."""
 import contextlib
 import io
 import inspect
+import sys
 
 import pytest
 
@@ -22,12 +23,40 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_cross_product_and_no_python(spark, name):
-    plan = plan_of(getattr(jobs, name)(spark, data_root("sf0.001")))
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Plans of all that a job writes or stages: what it returns may be a mere scan of that."""
+    plans = []
+
+    def recorded(write):
+        def run(df, *args, **kwargs):
+            plans.append(plan_of(df))
+            return write(df, *args, **kwargs)
+        return run
+
+    for module in [m for name, m in sys.modules.items() if name.startswith("tidemark.")]:
+        for name in ("write_table", "stage"):
+            if hasattr(module, name):
+                monkeypatch.setattr(module, name, recorded(getattr(module, name)))
+    return plans
+
+
+def assert_no_cross_product_and_no_python(plans):
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
                  "FlatMapGroupsInPandas", "MapInPandas"):
-        assert node not in plan, f"{name} plans a {node}"
+        assert not any(node in plan for plan in plans), f"a {node} is planned"
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_cross_product_and_no_python(spark, written_plans, name):
+    result = getattr(jobs, name)(spark, data_root("sf0.001"))
+    assert_no_cross_product_and_no_python([*written_plans, plan_of(result)])
+
+
+def test_a_cross_product_before_a_write_is_noticed(spark, written_plans, scratch):
+    jobs.write_table(spark.range(3).crossJoin(spark.range(2).toDF("other")), f"{scratch}/pairs")
+    with pytest.raises(AssertionError):
+        assert_no_cross_product_and_no_python(written_plans)
 
 
 def test_generation_filter_reaches_the_scan(spark):
