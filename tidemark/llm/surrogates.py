@@ -67,6 +67,12 @@ def _family(digest: Column, draw: Column) -> Column:
     return F.array_join(parts, "-")
 
 
+def _mail_name(name: Column, digest: Column, draw: Column) -> Column:
+    """The part before the @, of one more letter with each draw so that short names never run out."""
+    more = F.transform(F.sequence(F.lit(0), draw), lambda i: F.when(i > 0, _pick(LATIN, _number(digest, 64 - i % 64))).otherwise(""))
+    return F.concat(_same_format(name, digest, F.lit(0)), F.array_join(more, ""))
+
+
 def surrogate(entity: Column, kind: Column, draw: Column, key: str) -> Column:
     """The replacement of an entity at its ``draw``-th try."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, draw, F.lower(entity)), 512)
@@ -75,13 +81,15 @@ def surrogate(entity: Column, kind: Column, draw: Column, key: str) -> Column:
         _pick(MEN, _number(digest, F.lit(0)))
     )
     full = F.size(F.split(entity, " ")) > 2
-    octets = F.array_join(F.array(F.lit("10"), *[_number(digest, F.lit(i)).cast("string") for i in range(3)]), ".")
+    # Private addresses first; later draws also take reserved ones, which are fifteen times as many.
+    network = F.when(draw == 0, "10").otherwise((_number(digest, F.lit(3)) % 15 + 240).cast("string"))
+    octets = F.array_join(F.array(network, *[_number(digest, F.lit(i)).cast("string") for i in range(3)]), ".")
     return (
         F.when(kind == "person", F.concat(title, F.when(full, F.concat(given, F.lit(" "))).otherwise(""), _family(digest, draw)))
         .when(kind == "address", octets)
         .when(
             kind == "email",
-            F.concat(_same_format(F.substring_index(entity, "@", 1), digest, F.lit(0)), F.lit("@mail.example.org")),
+            F.concat(_mail_name(F.substring_index(entity, "@", 1), digest, draw), F.lit("@mail.example.org")),
         )
         .when(kind == "phone", _same_format(entity, digest, F.length(F.regexp_extract(entity, r"^\+\d{1,3}(?!\d)", 0))))
         .when(kind == "account", _same_format(entity, digest, F.lit(2)))
