@@ -1,9 +1,11 @@
-"""Language-model scores by logistic mixing of hashed-context bit predictors.
+"""Language-model scores by logistic mixing of context bit predictors.
 
-Texts are predicted bit by bit. Each predictor sees the last one to four bytes, hashed into a
-table of counts that covers every training text. Their log odds are added up with weights that the bit's
-position selects, and the weights, with a final correction, keep learning while a text is read. The
-code length of all bits gives the text's probability and its bits per byte.
+Texts are predicted bit by bit. Each predictor sees the last one to five bytes and knows what followed
+them in all training texts; these counts are a table keyed by the whole context, which grows with the
+corpus, and each block of texts is joined to its own contexts. The predictors' log odds are added up with
+weights that the bit's position selects. The weights, with a final correction, keep learning
+every few bytes of a text. The code length of all bits gives the text's
+probability and its bits per byte.
 
 Beside it stands a plain unigram baseline over words, with counts of all training texts.
 """
@@ -11,6 +13,7 @@ Beside it stands a plain unigram baseline over words, with counts of all trainin
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,92 +21,184 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import text_blocks, word_hashes
+from tidemark.llm.words import _ODD, mixed, text_blocks, word_hashes
 from tidemark.session import stage
 
-#: Contexts of each predictor, from one byte to four; each has 256 cells.
-CONTEXTS = (256, 4096, 16384, 16384)
-OFFSETS = np.cumsum([0, *CONTEXTS[:-1]]) * 256
-CELLS = sum(CONTEXTS) * 256
-#: Weights that every text starts with, their learning rate, and the bytes read between two updates.
-WEIGHTS = (0.05, 0.1, 0.4, 0.5)
-RATE = 0.3
-SEGMENT = 2048
+#: Bytes that the longest context has; there is a predictor for each length up to it.
+ORDERS = 5
+#: Bytes of text that are scored together, against one share of the context table.
+BLOCK = 1 << 22
+#: Bytes read between two updates of the weights, and the learning rate.
+STEP = 8
+RATE = 0.05
 #: Words more frequent than one in so many go to every task: fewer than this many, whatever the corpus.
 COMMON = 1 << 20
 #: Stands for the end of a text among word hashes.
 END = np.uint64(1)
 
-_BYTES = np.arange(256)
-#: For each bit of each byte, its node in the binary tree of bytes, and its sign: 1 or, for a 0, -1.
-_NODES = np.stack([(1 << k) | (_BYTES >> (8 - k)) for k in range(8)])
-_SIGNS = np.stack([(_BYTES >> (7 - k)) & 1 for k in range(8)]).astype(np.float32) * 2 - 1
+_BYTE = np.uint64(255)
+#: For each byte, the sign of each of its bits: 1 or, for a 0, -1.
+_SIGNS = ((np.arange(256)[:, None] >> np.arange(7, -1, -1)) & 1).astype(np.float32) * 2 - 1
 
 
-def _cells(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Bytes of each text block with a zero byte behind each text, first cells of the contexts, row bounds."""
-    for block in text_blocks(column, 1 << 18):
-        data = np.insert(block.data, block.bounds[1:], 0).astype(np.int64)
-        bounds = block.bounds + np.arange(len(block.bounds))
-        context, cells, before = np.zeros(len(data), np.int64), [], data
-        for size, offset in zip(CONTEXTS, OFFSETS):
-            before = np.concatenate([[0], before[:-1]])
-            before[bounds[:-1]] = 0
-            context = context * 271 + before
-            cells.append((context if size == 256 else (context * 40503 >> 4) & (size - 1)) * 256 + offset)
-        yield data, np.stack(cells), bounds
+def _ended(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of all texts with a zero byte behind each text, and where each text begins."""
+    data, bounds = [np.zeros(0, np.uint8)], [np.zeros(1, np.int64)]
+    for block in text_blocks(column):
+        data.append(np.insert(block.data, block.bounds[1:], 0))
+        bounds.append(bounds[-1][-1] + block.bounds[1:] + np.arange(1, block.rows + 1))
+    return np.concatenate(data), np.concatenate(bounds)
 
 
-def log_odds(documents: DataFrame) -> np.ndarray:
-    """The predictors' log odds of a 1 for each cell, from all ``documents``; 38 MB for any corpus."""
+def _keys(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """For each predictor, a key per byte: the hash of its context, and the byte itself in the last 8 bits."""
+    octets = data.astype(np.uint64)
+    context, before = np.zeros(len(data), np.uint64), octets + np.uint64(1)
+    for _ in range(ORDERS):
+        before = np.concatenate([np.zeros(1, np.uint64), before[:-1]])
+        before[bounds[:-1]] = 0
+        context = mixed(context * _ODD + before)
+        yield (context & ~_BYTE) | octets
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    """Sorted distinct keys; sorting is several times as fast as ``np.unique``, which hashes them."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
+
+
+def context_counts(documents: DataFrame) -> DataFrame:
+    """``key`` (a context and the byte behind it) and ``n``, how often all ``documents`` have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
         for batch in batches:
-            waiting, held = [], 0
-            for data, cells, _ in _cells(batch.column("text")):
-                waiting.append((cells + data).ravel())
-                held += len(data)
-                if held > 1 << 21:
-                    total += np.bincount(np.concatenate(waiting), minlength=CELLS)
-                    waiting, held = [], 0
-            if waiting:
-                total += np.bincount(np.concatenate(waiting), minlength=CELLS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"cell": seen, "n": total[seen]})
-
-    counted = documents.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    table = counted.toArrow()
-    nodes = np.zeros((sum(CONTEXTS), 512), np.float32)
-    cell = table["cell"].to_numpy()
-    nodes[cell // 256, 256 + cell % 256] = table["n"].to_numpy()
-    for node in range(255, 0, -1):
-        nodes[:, node] = nodes[:, 2 * node] + nodes[:, 2 * node + 1]
-    odds = np.zeros((sum(CONTEXTS), 256), np.float32)
-    odds[:, 1:] = np.log((nodes[:, 3::2] + 0.3) / (nodes[:, 2::2] + 0.3))
-    return odds.ravel()
-
-
-def code_length(odds: np.ndarray, signs: np.ndarray) -> float:
-    """Nats that one text's bits take; ``odds`` has a layer per predictor, rows are bits, columns bytes."""
-    weights = np.repeat(np.array(WEIGHTS, np.float32)[:, None], 8, axis=1)
-    scale, shift = np.ones(8, np.float32), np.zeros(8, np.float32)
-    total = 0.0
-    for at in range(0, signs.shape[1], SEGMENT):
-        given, sign = odds[:, :, at : at + SEGMENT], signs[:, at : at + SEGMENT]
-        mixed = given[0] * weights[0, :, None]
-        for layer, weight in zip(given[1:], weights[1:]):
-            mixed += layer * weight[:, None]
-        wrong = np.exp(-np.clip((mixed * scale[:, None] + shift[:, None]) * sign, -16, 16))
-        inverse = 1 + wrong  # of the probability of each bit
-        total += float(np.log(inverse.prod(axis=0, dtype=np.float64)).sum())
-        if at + SEGMENT < signs.shape[1]:
-            error = sign * wrong / inverse
+            for rows in _in_blocks(batch):
+                for keys in _keys(*_ended(rows.column("text"))):
+                    found, n = np.unique(keys, return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"key": found.view(np.int64), "n": n})
+
+    return documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _in_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batch.column("text"), BLOCK):
+        yield batch.slice(block.first_row, block.rows)
+
+
+def in_blocks(documents: DataFrame) -> DataFrame:
+    """``block``, ``doc_id`` and ``text``; a block's number leaves room for its rows' numbers behind it."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for rows in _in_blocks(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(rows.num_rows, row)), *rows.columns], names=["block", "doc_id", "text"]
+                )
+                row += rows.num_rows
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(number, "block long, doc_id long, text string")
+
+
+def counts_by_block(texts: DataFrame, counts: DataFrame, few: bool = False) -> DataFrame:
+    """``block``, ``key`` and ``n``: of ``counts``, what follows the contexts that each block of ``texts`` has.
+
+    With ``few`` texts their contexts go to the table, which then stays where it is.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch.column("block").to_numpy()
+            for block in np.unique(blocks):
+                for keys in _keys(*_ended(batch.column("text").filter(pa.array(blocks == block)))):
+                    found = _distinct(keys & ~_BYTE).view(np.int64)
+                    yield pa.RecordBatch.from_pydict({"block": np.full(len(found), block), "context": found})
+
+    asked = texts.select("block", "text").mapInArrow(ask, "block long, context long")
+    known = counts.withColumn("context", F.col("key").bitwiseAND(F.lit(-256).cast("long")))
+    return (F.broadcast(asked) if few else asked).join(known, "context").select("block", "key", "n")
+
+
+def log_odds(
+    data: np.ndarray, bounds: np.ndarray, known: np.ndarray, n: np.ndarray, held_out: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds in favour of each bit of a key's byte, a row per key, and the row of each predictor and byte.
+
+    ``known`` keys were seen ``n`` times; with ``held_out`` the texts' own bytes are taken off.
+    """
+    rows, own, size = np.zeros((ORDERS, len(data)), np.int32), [], 0
+    for layer, keys in enumerate(_keys(data, bounds)):
+        coded = pa.array(keys).dictionary_encode()
+        rows[layer] = coded.indices.to_numpy()
+        rows[layer] += size
+        own.append(coded.dictionary.to_numpy())
+        size += len(own[-1])
+    own = np.concatenate(own)
+    keys = _distinct(np.concatenate([own, known]))
+    places = np.searchsorted(keys, own)
+    seen = np.zeros(len(keys))
+    seen[np.searchsorted(keys, known)] = n
+    if held_out:
+        seen[places] = np.maximum(seen[places] - np.bincount(rows.ravel(), minlength=size), 0)
+    odds = np.zeros((8, len(keys)), np.float32)
+    above = None
+    for bit in range(9):
+        node = keys >> np.uint64(8 - bit)
+        first = np.append(True, node[1:] != node[:-1])
+        here = np.add.reduceat(seen, np.flatnonzero(first))[np.cumsum(first) - 1]
+        if bit:
+            odds[bit - 1] = np.log(((here + 0.3) / (above - here + 0.3)).astype(np.float32))
+        above = here
+    return odds.T[places], rows
+
+
+@dataclass
+class Mixer:
+    """Weights of each predictor and bit, and the scale and shift of the final correction."""
+
+    weights: np.ndarray
+    scale: np.ndarray
+    shift: np.ndarray
+
+    @classmethod
+    def untaught(cls) -> Mixer:
+        return cls(np.full((ORDERS, 8), 0.3, np.float32), np.ones(8, np.float32), np.zeros(8, np.float32))
+
+    def read(self, data: np.ndarray, bounds: np.ndarray, odds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, Mixer]:
+        """Nats that each text takes, and the mean of what the texts made of this mixer.
+
+        Texts are read side by side, each with weights of its own that start as these.
+        """
+        sizes = np.diff(bounds)
+        order = np.argsort(-sizes, kind="stable")
+        starts, falling = bounds[:-1][order], -sizes[order]
+        # Eight columns, one per bit, for each text.
+        weights, scale, shift = (np.tile(x, len(order)) for x in (self.weights, self.scale, self.shift))
+        nats = np.zeros(8 * len(order))
+        offsets = np.arange(STEP)[:, None]
+        for at in range(0, int(sizes.max(initial=0)), STEP):
+            left = int(np.searchsorted(falling, -at))  # texts longer than this
+            now = slice(0, 8 * left)
+            places = np.minimum(starts[:left] + at + offsets, len(data) - 1)
+            given = [odds.take(row.take(places), axis=0).reshape(STEP, -1) for row in rows]
+            signs = _SIGNS.take(data.take(places), axis=0).reshape(STEP, -1)
+            summed = given[0] * weights[0, now]
+            for layer, weight in zip(given[1:], weights[1:]):
+                summed += layer * weight[now]
+            wrong = np.exp(-np.clip(summed * scale[now] + signs * shift[now], -16, 16))
+            if at + STEP > -falling[left - 1]:
+                wrong *= np.repeat(at + offsets < -falling[:left], 8, axis=1)
+            inverse = 1 + wrong  # of the probability of each bit
+            nats[now] += np.log(inverse.prod(axis=0, dtype=np.float64))
+            error = wrong / inverse * np.float32(RATE / STEP)
             for layer, weight in zip(given, weights):
-                weight += RATE * (layer * error).mean(axis=1)
-            scale += 0.1 * RATE * (error * mixed).mean(axis=1)
-            shift += RATE * error.mean(axis=1)
-    return total
+                weight[now] += np.einsum("sc,sc->c", layer, error)
+            scale[now] += np.float32(0.1) * np.einsum("sc,sc->c", summed, error)
+            shift[now] += np.einsum("sc,sc->c", signs, error)
+        out = np.empty(len(order))
+        out[order] = nats.reshape(-1, 8).sum(axis=1)
+        mean = [x.reshape(-1, len(order), 8).mean(axis=1) for x in (weights, scale, shift)]
+        return out, Mixer(mean[0], mean[1][0], mean[2][0])
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -119,46 +214,40 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _scored(documents: DataFrame, odds: np.ndarray, words: np.ndarray, counts: np.ndarray) -> DataFrame:
+def _scored(documents: DataFrame, counts: DataFrame, mixer: Mixer, words: np.ndarray, often: np.ndarray) -> DataFrame:
     """Model scores, and what the common ``words`` add to the baseline; the other words are listed."""
-    shared = documents.sparkSession.sparkContext.broadcast((odds, words, counts))
+    shared = documents.sparkSession.sparkContext.broadcast((words, often))
     schema = "row long, doc_id long, n_tokens long, n_known long, logs double, score double, n_bytes long, rare array<long>"
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, common, often = shared.value
-        row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            lengths, octets = [], []
-            for data, cells, bounds in _cells(batch.column("text")):
-                given = table.take(cells[:, None, :] + _NODES.take(data, axis=1))
-                signs = _SIGNS.take(data, axis=1)
-                octets.append(np.diff(bounds) - 1)
-                lengths += [code_length(given[:, :, a:b], signs[:, a:b]) for a, b in zip(bounds, bounds[1:])]
-            rows = []
-            for block in text_blocks(batch.column("text")):
-                hashes, starts = word_hashes(block)
-                at = np.minimum(np.searchsorted(common, hashes), max(0, len(common) - 1))
-                known = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
-                logs = np.where(known, np.log10(often[at] + 1.0), 0) if len(common) else np.zeros(len(hashes))
-                for a, b in zip(starts, starts[1:]):
-                    rows.append((b - a + 1, known[a:b].sum(), logs[a:b].sum(), hashes[a:b][~known[a:b]].view(np.int64)))
-            n_tokens, n_known, sums, rare = list(zip(*rows)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.arange(row, row + len(rows))),
-                    batch.column("doc_id"),
-                    pa.array(n_tokens, pa.int64()),
-                    pa.array(n_known, pa.int64()),
-                    pa.array(sums, pa.float64()),
-                    pa.array(-np.array(lengths) / np.log(10)),
-                    pa.array(np.concatenate([*octets, np.zeros(0, np.int64)])),
-                    pa.array(rare, pa.list_(pa.int64())),
-                ],
-                names=["row", "doc_id", "n_tokens", "n_known", "logs", "score", "n_bytes", "rare"],
-            )
-            row += len(rows)
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
+    def score(texts: pa.Table, held: pa.Table) -> pa.Table:
+        common, often = shared.value
+        column = texts["text"].combine_chunks()
+        data, bounds = _ended(column)
+        odds = log_odds(data, bounds, held["key"].to_numpy().view(np.uint64), held["n"].to_numpy())
+        nats, _ = mixer.read(data, bounds, *odds)
+        rows = []
+        for block in text_blocks(column):
+            hashes, starts = word_hashes(block)
+            at = np.minimum(np.searchsorted(common, hashes), max(0, len(common) - 1))
+            known = common[at] == hashes if len(common) else np.zeros(len(hashes), bool)
+            logs = np.where(known, np.log10(often[at] + 1.0), 0) if len(common) else np.zeros(len(hashes))
+            for a, b in zip(starts, starts[1:]):
+                rows.append((b - a + 1, known[a:b].sum(), logs[a:b].sum(), hashes[a:b][~known[a:b]].view(np.int64)))
+        n_tokens, n_known, sums, rare = zip(*rows)
+        return pa.table({
+            "row": texts["block"].to_numpy() + np.arange(len(rows)),
+            "doc_id": texts["doc_id"],
+            "n_tokens": pa.array(n_tokens, pa.int64()),
+            "n_known": pa.array(n_known, pa.int64()),
+            "logs": pa.array(sums, pa.float64()),
+            "score": -nats / np.log(10),
+            "n_bytes": np.diff(bounds) - 1,
+            "rare": pa.array(rare, pa.list_(pa.int64())),
+        })
+
+    texts = stage(in_blocks(documents), "texts")
+    share = counts_by_block(texts, counts)
+    return texts.groupBy("block").cogroup(share.groupBy("block")).applyInArrow(score, schema)
 
 
 def language_model_scores(documents: DataFrame, learns: Column) -> DataFrame:
@@ -177,7 +266,9 @@ def language_model_scores(documents: DataFrame, learns: Column) -> DataFrame:
     words, often = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
     order = np.argsort(words)
     ends = int(often[words == END].sum())
-    scored = stage(_scored(documents, log_odds(taught), words[order], often[order]), "scores")
+    contexts = stage(context_counts(taught), "contexts")
+    mixer = Mixer.untaught()
+    scored = stage(_scored(documents, contexts, mixer, words[order], often[order]), "scores")
 
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
