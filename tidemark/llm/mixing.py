@@ -3,8 +3,8 @@
 Texts are predicted bit by bit. Each predictor sees the last one to five bytes and knows what followed
 them in all training texts; these counts are a table keyed by the whole context, which grows with the
 corpus, and each block of texts is joined to its own contexts. The predictors' log odds are added up with
-weights that the bit's position selects. The weights, with a final correction, keep learning
-every few bytes of a text. The code length of all bits gives the text's
+weights that the bit's position selects. The weights, with a final correction, start as training texts
+taught them and keep learning every few bytes of a text. The code length of all bits gives the text's
 probability and its bits per byte.
 
 Beside it stands a plain unigram baseline over words, with counts of all training texts.
@@ -31,6 +31,10 @@ BLOCK = 1 << 22
 #: Bytes read between two updates of the weights, and the learning rate.
 STEP = 8
 RATE = 0.05
+#: Training texts that teach the starting weights, the characters read of each, and the passes over them.
+SAMPLE_TEXTS = 500
+SAMPLE_CHARS = 1 << 12
+PASSES = 8
 #: Words more frequent than one in so many go to every task: fewer than this many, whatever the corpus.
 COMMON = 1 << 20
 #: Stands for the end of a text among word hashes.
@@ -201,6 +205,28 @@ class Mixer:
         return out, Mixer(mean[0], mean[1][0], mean[2][0])
 
 
+def taught_mixer(documents: DataFrame, n_texts: int, counts: DataFrame) -> Mixer:
+    """The mixer from which some of the ``n_texts`` training ``documents`` are read best, given the others' ``counts``."""
+    few = min(SAMPLE_TEXTS, n_texts // 4)
+    if not few:
+        return Mixer.untaught()
+    cut = documents.select(F.lit(0).cast("long").alias("block"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    sample = stage(cut.orderBy(F.xxhash64("text"), "text").limit(few), "sample")
+
+    def learn(texts: pa.Table, known: pa.Table) -> pa.Table:
+        data, bounds = _ended(texts["text"].combine_chunks())
+        odds = log_odds(data, bounds, known["key"].to_numpy().view(np.uint64), known["n"].to_numpy(), held_out=True)
+        mixer = Mixer.untaught()
+        for _ in range(PASSES):
+            mixer = mixer.read(data, bounds, *odds)[1]
+        return pa.table({"values": [np.concatenate([mixer.weights.ravel(), mixer.scale, mixer.shift]).astype(float)]})
+
+    share = counts_by_block(sample, counts, few=True)
+    learned = sample.groupBy("block").cogroup(share.groupBy("block")).applyInArrow(learn, "values array<double>")
+    values = np.array(learned.first()["values"], np.float32).reshape(-1, 8)
+    return Mixer(values[:ORDERS], values[ORDERS], values[ORDERS + 1])
+
+
 def word_counts(documents: DataFrame) -> DataFrame:
     """``word`` (hash) and ``count`` of all words of ``documents``, one end for each text included."""
 
@@ -267,7 +293,7 @@ def language_model_scores(documents: DataFrame, learns: Column) -> DataFrame:
     order = np.argsort(words)
     ends = int(often[words == END].sum())
     contexts = stage(context_counts(taught), "contexts")
-    mixer = Mixer.untaught()
+    mixer = taught_mixer(taught, ends, contexts)
     scored = stage(_scored(documents, contexts, mixer, words[order], often[order]), "scores")
 
     rare = (
