@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.vectors import BLOCK_ROWS, RESULT, matrix, ranked, usable
+from tidemark.llm.vectors import BLOCK_ROWS, CHUNK_ROWS, RESULT, matrix, ranked, usable
 from tidemark.session import stage
 
 #: Rows that the centroids are fitted on, those with the smallest hashes; all rows are indexed.
@@ -24,6 +24,7 @@ SAMPLE_ROWS = 8192
 #: Columns read between two tests, and how many standard errors a candidate gets.
 COLUMNS = 16
 ERRORS = 2.5
+GROUP = ["list", "part", "chunk"]
 
 
 def _levelled(rows: np.ndarray, longest: float) -> np.ndarray:
@@ -63,6 +64,22 @@ def _tied(distances: np.ndarray, k: int) -> bool:
     return ends[2 * k] <= ends[k - 1] * (1 + 1e-9)
 
 
+def meetings(indexed: DataFrame, probing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of each ``list`` and the queries that probe it, dealt so that each pair meets in one group.
+
+    A group holds a part of the rows and a chunk of the queries, both of bounded size.
+    """
+    parts = indexed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
+    chunks = probing.groupBy("list").agg(F.ceil(F.count("*") / CHUNK_ROWS).cast("int").alias("chunks"))
+    sizes = F.broadcast(parts.join(chunks, "list"))  # a row per centroid
+
+    def dealt(rows: DataFrame, own: str, n_own: str, other: str, n_other: str) -> DataFrame:
+        placed = rows.join(sizes, "list").withColumn(own, F.pmod(F.xxhash64("vec_id"), n_own).cast("int"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(n_other) - 1))).select(*GROUP, "vec_id", "embedding")
+
+    return dealt(indexed, "part", "parts", "chunk", "chunks"), dealt(probing, "chunk", "chunks", "part", "parts")
+
+
 def nearest_neighbours(
     vectors: DataFrame, is_query: Column, k: int, lists: int = 64, probes: int = 44
 ) -> DataFrame:
@@ -70,7 +87,7 @@ def nearest_neighbours(
 
     ``is_query`` marks the query rows by ``vec_id``; a query is not its own candidate. Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``. Lists are cut into parts of bounded size, so one that holds
-    most rows is scanned by many tasks. With the default ``probes`` nine in ten true neighbours are found even
+    most rows is scanned by many tasks, and the queries that probe a list come to it in chunks of bounded size. With the default ``probes`` nine in ten true neighbours are found even
     where vectors point in all directions alike; clustered vectors need fewer. Zero vectors take no part, nor do the rows that
     :func:`tidemark.llm.vectors.usable` leaves out.
     """
@@ -99,16 +116,8 @@ def nearest_neighbours(
     schema = "vec_id long, embedding array<double>, lists array<int>"
     plain = rows.select("vec_id", "embedding")
     indexed = stage(plain.mapInArrow(assign(1, longest), schema).withColumn("list", F.col("lists")[0]), "lists")
-    parts = indexed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts"))
-    parts = F.broadcast(parts)  # a row per centroid
-    candidates = indexed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-    asked = (
-        plain.where(is_query)
-        .mapInArrow(assign(probes, 0), schema)
-        .withColumn("list", F.explode("lists"))
-        .join(parts, "list")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
+    probing = stage(plain.where(is_query).mapInArrow(assign(probes, 0), schema).withColumn("list", F.explode("lists")), "queries")
+    candidates, asked = meetings(indexed, probing)
 
     def search(held: pa.Table, queries: pa.Table) -> pa.Table:
         own, original = queries["vec_id"].to_numpy(), matrix(queries, "embedding", width)
@@ -123,7 +132,5 @@ def nearest_neighbours(
         pairs = np.concatenate(out[0])
         return pa.table({"query_id": pairs[:, 0], "vec_id": pairs[:, 1], "score": np.concatenate(out[1])})
 
-    found = candidates.select("list", "part", "vec_id", "embedding").groupBy("list", "part").cogroup(
-        asked.select("list", "part", "vec_id", "embedding").groupBy("list", "part")
-    )
+    found = candidates.groupBy(*GROUP).cogroup(asked.groupBy(*GROUP))
     return ranked(found.applyInArrow(search, RESULT.format("double")), k)
