@@ -1,8 +1,9 @@
 """Personal data replaced by surrogates of the same kind.
 
 Detected entities get replacements derived from a secret key: digits stay digits and letters stay
-letters of their script in the format found, names keep the gender that their title tells. The same
-entity gets the same surrogate everywhere, so references stay intact. Surrogates are checked against
+letters of their script in the format found, names keep their script and the gender that their title tells.
+The same entity gets the same surrogate everywhere, so references stay intact: given and family names have
+surrogates of their own, and a name found by its title is also replaced where it stands without one. Surrogates are checked against
 each other and against all entities found, and drawn again until they are distinct.
 """
 
@@ -28,14 +29,24 @@ KINDS = {
     "person": PERSON,
 }
 ENTITY = "|".join(KINDS.values())
+#: A capitalised word, which may be one of the names found in its text.
+WORD = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+(?!\p{L})"
+UNNAMED = "|".join(pattern for kind, pattern in KINDS.items() if kind != "person")
 #: What every entity holds some of; most texts have none and are told apart quickly.
 HINT = rf"[\p{{N}}@]|(?:{WOMAN}|{MAN}) "
 
-LATIN, CYRILLIC = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя"
+LATIN, CYRILLIC, GREEK = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω"
 WOMEN = "Ada Clara Edith Flora Greta Helen Ida Julia Laura Marta Nora Olga Paula Rosa Sofia Vera".split()
 MEN = "Adam Bruno Carl Emil Felix Georg Hugo Ivan Jonas Leo Max Oscar Paul Robert Simon Victor".split()
 FAMILIES = "Abel Brand Costa Dorn Engel Falk Grant Hale Iles Jansen Keller Lind Moran Nolan Ortiz Price".split()
 
+#: Names by kind, for the scripts other than Latin.
+NAMES = {
+    "woman": {"Cyrillic": "Алла Вера Дарья Зоя Инна Лидия Нина Ольга".split(), "Greek": "Άννα Δάφνη Ελένη Ζωή Ηρώ Μαρία Νίκη Σοφία".split()},
+    "man": {"Cyrillic": "Антон Борис Глеб Егор Игорь Лев Олег Павел".split(), "Greek": "Άρης Γιώργος Ηλίας Θάνος Κώστας Νίκος Πέτρος Σπύρος".split()},
+    "family": {"Cyrillic": "Бондарь Гончар Коваль Лысенко Мельник Руденко Ткач Шевчук".split(), "Greek": "Βλάχου Γεωργίου Δήμου Ιωάννου Μάρκου Νικολάου Παύλου Σταύρου".split()},
+}
+
 
 def _number(digest: Column, at: Column) -> Column:
     """A number from 0 to 255: two hex digits of the digest, which repeats after 64 of them."""
@@ -54,6 +65,7 @@ def _same_format(text: Column, digest: Column, kept: Column) -> Column:
             F.when((i < kept) | ~char.rlike(r"[\p{L}\p{N}]"), char)
             .when(char.rlike(r"\p{N}"), (number % 10).cast("string"))
             .when(char.rlike(r"\p{IsCyrillic}"), _pick(CYRILLIC, number))
+            .when(char.rlike(r"\p{IsGreek}"), _pick(GREEK, number))
             .when(char.rlike(r"\p{Lu}"), F.upper(_pick(LATIN, number)))
             .otherwise(_pick(LATIN, number))
         )
@@ -61,12 +73,19 @@ def _same_format(text: Column, digest: Column, kept: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), drawn), "")
 
 
-def _family(digest: Column, draw: Column) -> Column:
-    """A family name, of one more part with each draw so that names never run out."""
-    parts = F.transform(F.sequence(F.lit(1), draw + 1), lambda i: _pick(FAMILIES, _number(digest, i)))
+def _name(names: list[str], digest: Column, draw: Column) -> Column:
+    """A name of one more part with each draw so that names never run out."""
+    parts = F.transform(F.sequence(F.lit(1), draw + 1), lambda i: _pick(names, _number(digest, i)))
     return F.array_join(parts, "-")
 
 
+def _name_in_script(entity: Column, kind: str, names: list[str], digest: Column, draw: Column) -> Column:
+    name = _name(names, digest, draw)
+    for script, others in NAMES[kind].items():
+        name = F.when(entity.rlike(rf"\p{{Is{script}}}"), _name(others, digest, draw)).otherwise(name)
+    return name
+
+
 def _mail_name(name: Column, digest: Column, draw: Column) -> Column:
     """The part before the @, of one more letter with each draw so that short names never run out."""
     more = F.transform(F.sequence(F.lit(0), draw), lambda i: F.when(i > 0, _pick(LATIN, _number(digest, 64 - i % 64))).otherwise(""))
@@ -85,7 +104,10 @@ def surrogate(entity: Column, kind: Column, draw: Column, key: str) -> Column:
     network = F.when(draw == 0, "10").otherwise((_number(digest, F.lit(3)) % 15 + 240).cast("string"))
     octets = F.array_join(F.array(network, *[_number(digest, F.lit(i)).cast("string") for i in range(3)]), ".")
     return (
-        F.when(kind == "person", F.concat(title, F.when(full, F.concat(given, F.lit(" "))).otherwise(""), _family(digest, draw)))
+        F.when(kind == "person", F.concat(title, F.when(full, F.concat(given, F.lit(" "))).otherwise(""), _name(FAMILIES, digest, draw)))
+        .when(kind == "family", _name_in_script(entity, "family", FAMILIES, digest, draw))
+        .when(kind == "woman", _name_in_script(entity, "woman", WOMEN, digest, draw))
+        .when(kind == "man", _name_in_script(entity, "man", MEN, digest, draw))
         .when(kind == "address", octets)
         .when(
             kind == "email",
@@ -105,10 +127,12 @@ def _kind(entity: Column) -> Column:
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``entity`` and ``surrogate`` for each distinct ``entity``; no two entities that differ in more than
+    """``entity``, ``kind`` and ``surrogate`` for each distinct ``entity`` and ``kind``, which its form tells where
+    there is none: names by themselves are of kind ``family``, ``woman`` or ``man``. No two entities that differ in more than
     case share one, and none is itself an entity. Only clashing ones are drawn again."""
     known = entities.select(F.lower("entity").alias("found")).distinct()
-    drawn = entities.distinct().withColumn("draw", F.lit(0)).withColumn("kind", _kind(F.col("entity")))
+    kinds = entities if "kind" in entities.columns else entities.withColumn("kind", _kind(F.col("entity")))
+    drawn = kinds.select("entity", "kind").distinct().withColumn("draw", F.lit(0))
     while True:
         drawn = stage(
             drawn.select("entity", "kind", "draw", surrogate(F.col("entity"), F.col("kind"), F.col("draw"), key).alias("surrogate")),
@@ -120,12 +144,27 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
             drawn.withColumn("later", F.lower("entity") > first)
             .join(known, taken == F.col("found"), "left")
             .where(F.col("later") | F.col("found").isNotNull())
-            .select("entity")
+            .select("entity", "kind")
         )
         if clashes.isEmpty():
-            return drawn.select("entity", "surrogate")
+            return drawn.select("entity", "kind", "surrogate")
         again = clashes.withColumn("again", F.lit(1))
-        drawn = drawn.join(again, "entity", "left").withColumn("draw", F.col("draw") + F.coalesce("again", F.lit(0)))
+        drawn = drawn.join(again, ["entity", "kind"], "left").withColumn("draw", F.col("draw") + F.coalesce("again", F.lit(0)))
+
+
+def _found(text: Column, places: Column) -> Column:
+    """Entities among the ``places`` of a text with their kinds, and the names of the people in it."""
+    def names(person: Column) -> Column:
+        parts = F.split(person, " ")
+        family = F.struct(F.element_at(parts, -1).alias("entity"), F.lit("family").alias("kind"))
+        given = F.struct(parts[1].alias("entity"), F.when(person.rlike(f"^{WOMAN} "), "woman").otherwise("man").alias("kind"))
+        return F.when(F.size(parts) > 2, F.array(given, family)).otherwise(F.array(family))
+
+    unnamed = F.transform(
+        F.filter(places, lambda e: ~e.rlike(f"^{WORD}$")),
+        lambda e: F.struct(e.alias("entity"), F.coalesce(_kind(e), F.lit("other")).alias("kind")),
+    )
+    return F.concat(unnamed, F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), names)))
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
@@ -140,21 +179,34 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     text = F.col("row.text")
     has_any = F.coalesce(text.rlike(HINT) & text.rlike(ENTITY), F.lit(False))
     # What has to be joined is only the rows with entities; the others never move.
+    # Where people are named, each capitalised word is looked up among the names.
+    named = text.rlike(PERSON)
+    places = F.when(named, F.regexp_extract_all(text, F.lit(f"{UNNAMED}|{WORD}"), F.lit(0))).otherwise(
+        F.regexp_extract_all(text, F.lit(UNNAMED), F.lit(0))
+    )
     touched = stage(
-        rows.where(has_any).select("row", F.sha2(text, 256).alias("hash"), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)).alias("found")),
+        rows.where(has_any).select("row", F.sha2(text, 256).alias("hash"), _found(text, places).alias("found"), places.alias("places")),
         "entities",
     )
-    each = touched.select("hash", F.explode(F.array_distinct("found")).alias("entity")).distinct()
-    pairs = each.join(distinct_surrogates(each.select("entity"), key), "entity")
+    each = touched.select("hash", F.explode("found").alias("one")).groupBy("hash", "one.entity").agg(F.min("one.kind").alias("kind"))
+    pairs = each.join(distinct_surrogates(each.select("entity", "kind"), key), ["entity", "kind"])
     maps = pairs.groupBy("hash").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("by_entity"))
-    gaps = F.split(text, ENTITY, -1)
-    put = F.concat(F.transform("found", lambda e: F.col("by_entity")[e]), F.array(F.lit("")))
-    replaced = F.array_join(F.zip_with(gaps, put, lambda gap, new: F.concat(gap, new)), "")
+    gaps = F.when(named, F.split(text, f"{UNNAMED}|{WORD}", -1)).otherwise(F.split(text, UNNAMED, -1))
+    put = F.concat(F.transform("places", lambda e: F.coalesce(F.col("by_entity")[e], e)), F.array(F.lit("")))
+    replaced = F.array_join(F.zip_with("gaps", put, lambda gap, new: F.concat(gap, new)), "")
+
+    def begins(place: Column, i: Column) -> Column:
+        """Whether a replaced entity begins at a place; a family name behind a given name belongs to it."""
+        def is_name(e: Column) -> Column:
+            return e.rlike(f"^{WORD}$") & F.col("by_entity")[e].isNotNull()
+
+        follows = (i > 0) & (F.col("gaps")[i] == " ") & is_name(place) & is_name(F.get("places", i - 1))
+        return F.col("by_entity")[place].isNotNull() & ~F.coalesce(follows, F.lit(False))
 
     def output(df: DataFrame, text: Column, n_entities: Column) -> DataFrame:
         new = {"text": text} | ({"n_chars": F.length(text).cast("long")} if text is not None else {})
         kept = [new.get(c, F.col("row")[c]) if text is not None else F.col("row")[c] for c in columns]
         return df.select(*[c.alias(name) for c, name in zip(kept, columns)], n_entities.cast("int").alias("n_entities"))
 
-    changed = touched.join(maps, "hash").withColumn("new_text", replaced)
-    return output(rows.where(~has_any), None, F.lit(0)).unionByName(output(changed, F.col("new_text"), F.size("found")))
+    changed = touched.join(maps, "hash").withColumn("gaps", gaps).withColumn("new_text", replaced)
+    return output(rows.where(~has_any), None, F.lit(0)).unionByName(output(changed, F.col("new_text"), F.size(F.filter("places", begins))))
