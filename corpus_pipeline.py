@@ -19,20 +19,32 @@ from tidemark.llm.surrogates import replace_personal_data
 from tidemark.session import stage
 
 
-def _without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among the rejected ones; rows without an id stay."""
-    return documents.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+def _numbered(documents: DataFrame) -> DataFrame:
+    """``row`` (all columns), ``text``, and as ``doc_id`` a number that no two rows share, whatever their own ids."""
+    return stage(documents.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("row")), "rows")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of the numbered ``rows`` whose numbers are not among the rejected ones."""
+    return rows.join(rejected.select("doc_id"), "doc_id", "left_anti").select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Drops the documents that the quality classifier, taught by all labels, predicts to be bad."""
-    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
-    return _without(documents, quality_scores(documents, labels, F.lit(True)).where("predicted = 0"))
+    rows = _numbered(documents)
+    labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet").select(F.col("doc_id").alias("own_id"), "quality")
+    labels = rows.select("doc_id", F.col("row.doc_id").alias("own_id")).join(labels, "own_id").select("doc_id", "quality")
+    return _without(rows, quality_scores(rows, labels, F.lit(True)).where("predicted = 0"))
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates, the one with the smallest id."""
-    return _without(documents, near_duplicates(documents).where("not kept"))
+    """Keeps one document of each group of near-duplicates, the one with the smallest id; rows without an id come last."""
+    rows = _numbered(documents)
+    groups = stage(near_duplicates(rows).select("doc_id", "component_id", "kept"), "groups")
+    several = groups.join(groups.where("not kept").select("component_id").distinct(), "component_id", "left_semi")
+    members = several.join(rows.select("doc_id", F.col("row.doc_id").alias("own_id")), "doc_id")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "doc_id")).alias("first"))
+    return _without(rows, several.join(first.select(F.col("first.doc_id")), "doc_id", "left_anti"))
 
 
 def hide_personal_data(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
