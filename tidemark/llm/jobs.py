@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
@@ -13,14 +13,17 @@ from tidemark.llm import (
     licenses,
     mixing,
     near_duplicates,
+    neighbouring,
     neighbours,
     packing,
     quality,
     secrets,
     sentencepieces,
+    simhash,
     surrogates,
 )
 from tidemark.llm.near_duplicates import Similarity
+from tidemark.session import stage
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -90,3 +93,38 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     part = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7
     scores = mixing.language_model_scores(_table(spark, root, "documents"), part != 2)
     return scores.select("doc_id", (part == 2).alias("held_out"), *scores.columns[1:])
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of its text with the second half taken from the next document.
+
+    ``near_edited`` and ``near_next`` are the shares of equal bits with the edited text and with the next document.
+    ``n_near`` tells, for every 100th document, how many others have a fingerprint within 7 bits of its own.
+    """
+    pairs = neighbouring.with_following(_table(spark, root, "documents"))
+    n_chars = F.char_length("text")
+    half = F.floor(n_chars / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("following", F.lit(1), half))
+    texts = pairs.select("doc_id", n_chars.cast("long").alias("n_chars"), "text", "following", edited.alias("edited"))
+    prints = stage(
+        simhash.with_fingerprints(
+            texts.withColumn("edited_sha256", F.sha2("edited", 256)), fingerprint="text", edited_fingerprint="edited", next_fingerprint="following"
+        ),
+        "fingerprints",
+    )
+    asked = F.col("doc_id") % 100 == 0
+    near = simhash.count_near(prints, asked)
+
+    def likeness(other: str) -> Column:
+        return 1 - simhash.distance(F.col("fingerprint"), F.col(other)) / simhash.BITS
+
+    return prints.join(near, "fingerprint", "left").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        simhash.as_hex(F.col("fingerprint")).alias("fingerprint"),
+        simhash.as_hex(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        likeness("edited_fingerprint").alias("near_edited"),
+        likeness("next_fingerprint").alias("near_next"),
+        F.when(asked, F.col("n_near") - 1).alias("n_near"),
+    )
