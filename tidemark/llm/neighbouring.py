@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows of one range of ids.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 5_000
 
 
 def with_following(documents: DataFrame) -> DataFrame:
