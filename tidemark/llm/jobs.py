@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
+    alignment,
     exact_search,
     licenses,
     mixing,
@@ -128,3 +129,9 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         likeness("next_fingerprint").alias("near_next"),
         F.when(asked, F.col("n_near") - 1).alias("n_near"),
     )
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer's tokens line up in every document."""
+    documents = _table(spark, root, "documents")
+    return alignment.align_tokenizers(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
