@@ -18,6 +18,7 @@ from tidemark.llm import (
     neighbours,
     packing,
     quality,
+    ranked_search,
     secrets,
     sentencepieces,
     simhash,
@@ -135,3 +136,8 @@ def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How a byte-level and a SentencePiece tokenizer's tokens line up in every document."""
     documents = _table(spark, root, "documents")
     return alignment.align_tokenizers(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that rank highest for the terms of each benchmark item."""
+    return ranked_search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
