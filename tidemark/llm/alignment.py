@@ -24,11 +24,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.dense import dense_sums
 from tidemark.llm.perfect_hash import PerfectHash
 from tidemark.session import stage
 
@@ -41,8 +41,6 @@ MOST_CHUNKS = 400_000
 PART_ROWS = 256
 #: Distinct pairs in one table of counts: with 17 bytes a pair, 70 MB travel to each worker.
 TABLE_PAIRS = 4_000_000
-#: Counts in one piece of a dense vector.
-PIECE = 1 << 16
 #: A pair's key is the A id times this number plus the B id.
 B_IDS = 1 << 24
 STATS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -171,19 +169,6 @@ def count_pairs(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFra
     return documents.select("text").mapInArrow(count, "pair long, n long")
 
 
-def _summed(vectors: DataFrame) -> DataFrame:
-    """Sums the dense vectors piece by piece, first within branches, then over them."""
-
-    def add(rows: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(v.as_py(), np.int64) for v in rows.column("counts")], axis=0)
-        return pa.table({"piece": rows.column("piece")[:1], "branch": rows.column("branch")[:1], "counts": [total.tobytes()]})
-
-    for branches in (32, 1):
-        vectors = vectors.withColumn("branch", F.col("branch") % branches)
-        vectors = vectors.groupBy("piece", "branch").applyInArrow(add, "piece int, branch int, counts binary")
-    return vectors
-
-
 @dataclass(frozen=True)
 class PairCounts:
     """Corpus-wide counts of pairs by their perfect hash, with the keys that verify them."""
@@ -199,20 +184,11 @@ class PairCounts:
         keys = partial.select("pair").distinct().toArrow()["pair"].to_numpy()
         number = PerfectHash.build(keys)
         shared = partial.sparkSession.sparkContext.broadcast(number)
-        size = len(keys)
-
-        def dense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(-(-size // PIECE) * PIECE, np.int64)
-            for batch in batches:
-                np.add.at(total, shared.value.index(batch.column("pair").to_numpy()), batch.column("n").to_numpy())
-            cut = [total[at : at + PIECE].tobytes() for at in range(0, len(total), PIECE)]
-            branch = TaskContext.get().partitionId()
-            yield pa.RecordBatch.from_pydict(
-                {"piece": pa.array(range(len(cut)), pa.int32()), "branch": pa.array([branch] * len(cut), pa.int32()), "counts": pa.array(cut, pa.binary())}
-            )
 
-        summed = _summed(partial.mapInArrow(dense, "piece int, branch int, counts binary")).orderBy("piece").toArrow()
-        counts = np.frombuffer(b"".join(summed["counts"].to_pylist()), np.int64)[:size]
+        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            np.add.at(total, shared.value.index(batch.column("pair").to_numpy()), batch.column("n").to_numpy())
+
+        counts = dense_sums(partial, len(keys), add)
         ordered = np.empty_like(keys)
         ordered[number.index(keys)] = keys
         best = np.zeros(B_IDS, np.int64)
