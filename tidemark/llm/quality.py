@@ -5,7 +5,7 @@ vectors over the whole corpus. A document is the mean of its words' vectors, and
 network, calibrated by a temperature, turns that into the probability of good quality.
 
 Words are hashed into a fixed number of buckets, so the table of vectors has one size (4 MB) for any
-corpus, and partial tables are added up in a tree.
+corpus; each task's table is filled text block by text block, and the tables are added up in a tree.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.dense import dense_sums
 from tidemark.llm.words import run_hashes, run_starts, text_blocks
 from tidemark.session import stage
 
@@ -56,26 +57,18 @@ def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
 def word_vectors(documents: DataFrame) -> np.ndarray:
     """Meaning vectors of all buckets, each of length 1, from the neighbours of every word of ``documents``."""
 
-    def context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, signs = _index_vectors()
-        table = np.zeros(BUCKETS * WIDTH)
-        for batch in batches:
-            words, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for buckets, rows in _buckets(batch.column("text")):
-                inside = np.ones(max(0, len(buckets) - 1), bool)
-                inside[rows[(rows > 0) & (rows < len(buckets))] - 1] = False
-                left, right = buckets[:-1][inside], buckets[1:][inside]
-                words += [left, right]
-                others += [right, left]
-            word, other = np.concatenate(words), np.concatenate(others)
-            for place, sign in zip(places, signs):
-                table += np.bincount(word * WIDTH + place[other], sign[other], len(table))
-        yield pa.RecordBatch.from_pydict({"table": [table.astype(np.int64).tobytes()]})
-
-    partial = documents.select("text").mapInArrow(context, "table binary").rdd
-    total = partial.map(lambda row: np.frombuffer(row["table"], np.int64)).treeAggregate(
-        np.zeros(BUCKETS * WIDTH, np.int64), np.add, np.add
-    )
+    places, signs = _index_vectors()
+
+    def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for buckets, rows in _buckets(batch.column("text")):
+            inside = np.ones(max(0, len(buckets) - 1), bool)
+            inside[rows[(rows > 0) & (rows < len(buckets))] - 1] = False
+            left, right = buckets[:-1][inside], buckets[1:][inside]
+            for word, other in ((left, right), (right, left)):
+                for place, sign in zip(places, signs):
+                    total += np.bincount(word * WIDTH + place[other], sign[other], len(total)).astype(np.int64)
+
+    total = dense_sums(documents.select("text"), BUCKETS * WIDTH, add)
     table = total.reshape(BUCKETS, WIDTH).astype(np.float64)
     return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1)).astype(np.float32)
 
