@@ -20,15 +20,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.dense import dense_sums
 from tidemark.llm.words import mixed, shingle_hashes, text_blocks, word_hashes
 from tidemark.session import stage
 
 #: Buckets in which retained values are counted to tell rare from common: 4 MB at any input size.
 COUNT_BUCKETS = 1 << 20
+#: Buckets in which the shingles of full sets are counted: 2 MB for each task.
+SHINGLE_BUCKETS = 1 << 18
 #: Signature bits in which similar documents may differ; unrelated ones differ in 32 of the 64 on average.
 MOST_DIFFERING = 22
 #: Bits of the table that tells which documents' full sets a round needs: 65,536 rows of 64.
@@ -153,24 +156,33 @@ def finer_lists(lists: DataFrame, documents: DataFrame, similarity: Similarity)
     """Lists like ``lists``, of the same classes, by the rarest shingles of their full sets.
 
     Two similar sets can't differ in more than their ``n - least + 1`` rarest shingles, ``least`` being what
-    a set of ``n`` has to share, so they are sure to meet in one of these lists. ``before`` counts the rarer
+    a set of ``n`` has to share, so they are sure to meet in one of these lists. How rare a shingle is, is told by
+    counts per bucket of shingles; any order that all sets share gives the same links. ``before`` counts the rarer
     shingles of the set: where two sets first meet, none of these is shared.
     """
     classes = lists.select("id", "n", "signature", "place", "component").distinct()
     sets = stage(shingle_sets(_mostly_in(documents, classes), similarity), "sets")
-    postings = sets.join(classes.select("id"), "id").select("id", F.explode("shingles").alias("value"))
+    counts = dense_sums(sets, SHINGLE_BUCKETS, _count_shingles)
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, kept = batch.column("id").to_numpy(), [np.zeros(0, np.int64)]
+            for row in batch.column("shingles"):
+                values = row.values.to_numpy()
+                n = len(values) - -(-len(values) * similarity.percent // 100) + 1
+                kept.append(values[np.lexsort((values, shared.value[values % SHINGLE_BUCKETS]))[:n]])
+            sizes = [len(k) for k in kept[1:]]
+            before = np.concatenate([np.arange(n) for n in [0, *sizes]])
+            yield pa.RecordBatch.from_pydict({"id": np.repeat(ids, sizes), "value": np.concatenate(kept), "before": before})
+
+    postings = sets.mapInArrow(rarest, "id long, value long, before long").join(classes, "id")
     lengths = postings.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
-    in_set = Window.partitionBy("id")
-    later = F.count("*").over(in_set) - F.row_number().over(in_set.orderBy("members", "value"))
-    least = F.ceil(F.col("n") * similarity.percent / 100)
-    return (
-        postings.join(lengths, "value")
-        .withColumn("later", later)
-        .join(classes, "id")
-        .where(F.col("later") >= least - 1)
-        .withColumn("before", F.col("n") - F.col("later") - 1)
-        .drop("later")
-    )
+    return postings.join(lengths, "value")
+
+
+def _count_shingles(total: np.ndarray, batch: pa.RecordBatch) -> None:
+    total += np.bincount(batch.column("shingles").flatten().to_numpy() % SHINGLE_BUCKETS, minlength=SHINGLE_BUCKETS)
 
 
 def _estimate(a: Column, b: Column, retained: int) -> Column:
