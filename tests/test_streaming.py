@@ -7,11 +7,12 @@ import duckdb
 
 from pyspark.sql import functions as F
 
+from tests.builders import delivery, frame, mirror, mirror_row, projects, registry, task_payload
 from tests.conftest import data_root, rows
 from tidemark.compare import diff
 from tidemark.plans import events as event_plans
 from tidemark.reference_sql import reference_sql
-from tidemark.schemas import MIRROR_TASKS
+from tidemark.schemas import DELIVERIES, MIRROR_TASKS, SNAPSHOT_TASKS, SNAPSHOTS
 from tidemark.sources.tables import read_table
 from tidemark.streaming import jobs as streams
 from tidemark.streaming.versions import TableVersions
@@ -219,3 +220,57 @@ def test_generations_in_pieces_and_late_ones(spark, scratch):
     assert cursor == want_cursor
     assert rows(final) == rows(want)
     assert spark.read.parquet(os.path.join(paths.outputs, "late")).count() == headers.where("snap_seq = 1").count()
+
+
+def test_a_commit_rewrites_only_touched_buckets_and_old_versions_go(spark, scratch):
+    target = t(spark, "mirror_tasks")
+    root = os.path.join(scratch, "versions")
+    versions = TableVersions(spark, root, MIRROR_TASKS)
+    first = versions.commit(1, target, "c1")
+    few = target.orderBy("task_id").limit(3)
+    buckets = versions.buckets_of(first, few)
+    assert 1 <= len(buckets) <= 3 < len(first.homes)
+    renamed = versions.read(first, buckets).join(few.select("task_id", F.lit("new").alias("_n")), "task_id", "left")
+    changed = renamed.withColumn("Name", F.coalesce("_n", "Name")).drop("_n")
+    second = versions.commit(2, changed, "c2", base=first, buckets=buckets)
+    assert [b for b, (old, new) in enumerate(zip(first.homes, second.homes)) if old != new] == buckets
+    assert len(os.listdir(os.path.join(root, "v=2"))) <= len(buckets) + 2  # and markers
+    table, _ = versions.latest()
+    assert table.count() == target.count() and table.where("Name = 'new'").count() == 3
+    assert versions.forget(before=2) == len(buckets)
+    assert rows(versions.read(second)) == rows(table)
+    third = versions.commit(3, changed.limit(0), "c3", base=second, buckets=buckets)
+    assert versions.read(third, buckets).count() == 0
+    assert TableVersions(spark, root, MIRROR_TASKS).latest()[0].count() == versions.read(third).count()
+
+
+def test_converged_generation_in_two_shards_keeps_tasks_alive(spark, scratch):
+    """A task that only the second shard lists is not archived, also with events between the shards."""
+    headers = [{"snap_seq": 1, "shard_id": s, "version": 2, "generated_at": "2026-06-01T00:00:00+00:00", "boards": ["alpha", "beta"]}
+               for s in ("a", "b")]
+    listed = {"name": "n", "status": "todo", "body": "", "parents": [], "children": [],
+              "created_at": "2025-01-01T00:00:00+00:00", "updated_at": "2025-01-02T00:00:00+00:00"}
+    tasks = [{"snap_seq": 1, "shard_id": "a", "task_id": "stays", "board_slug": "alpha", **listed},
+             {"snap_seq": 1, "shard_id": "b", "task_id": "moved", "board_slug": "beta", **listed}]
+    start = mirror(spark, [mirror_row(i) for i in ("stays", "moved", "gone", "trashed", "edited")])
+    entries = registry(spark, [{"board_slug": b, "channel_id": "1", "required": False, "ord": 1} for b in ("alpha", "beta")])
+    projs = projects(spark, [])
+    log = [delivery(1, {"event_type": "tombstone", "kanban_id": "trashed"}),
+           delivery(2, {"event_type": "upsert", "kanban_id": "edited", "task_payload": task_payload("edited", name="by event")})]
+    folders = {n: os.path.join(scratch, n) for n in ("ev", "sn", "tasks")}
+    finals = []
+    for name, steps in {"pieces": [(0, [], [0]), (1, log, []), (2, [], [1])], "whole": [(0, log, []), (1, [], [0, 1])]}.items():
+        here = {n: os.path.join(f, name) for n, f in folders.items()}
+        paths = streams.StreamPaths(*[os.path.join(scratch, name, p) for p in ("tables", "out", "ckpt")])
+        for step, events, shards in steps:
+            frame(spark, DELIVERIES, events).write.parquet(os.path.join(here["ev"], f"part-{step}"))
+            frame(spark, SNAPSHOTS, [headers[i] for i in shards]).write.parquet(os.path.join(here["sn"], f"part-{step}"))
+            frame(spark, SNAPSHOT_TASKS, [tasks[i] for i in shards]).write.mode("append").parquet(here["tasks"])
+            streams.converge_paths(spark, os.path.join(here["ev"], "*"), os.path.join(here["sn"], "*"),
+                                   lambda: spark.read.schema(SNAPSHOT_TASKS).parquet(here["tasks"]), start, entries, projs,
+                                   paths, "2026-01-01T00:00:00+00:00").awaitTermination()
+        finals.append(rows(TableVersions(spark, paths.tables, MIRROR_TASKS).latest()[0]))
+    assert finals[0] == finals[1]
+    state = {r[0]: (r[3], r[12]) for r in finals[0]}
+    assert state == {"stays": ("todo", False), "moved": ("todo", False), "gone": ("archived", False),
+                     "trashed": ("todo", True), "edited": ("archived", False)}

@@ -43,7 +43,11 @@ def apply_events(target: DataFrame, deliveries: DataFrame, entries: DataFrame, p
     on how the log is split into batches.  The last arrival wins; delivery
     ids are not used to drop redeliveries.
     """
-    ops, rejects = shaped_ops(deliveries, entries, projects, settings)
+    return replay_ops(target, *shaped_ops(deliveries, entries, projects, settings), settings)
+
+
+def replay_ops(target: DataFrame, ops: DataFrame, rejects: DataFrame, settings: Settings = DEFAULT) -> EventsResult:
+    """Replay shaped ops; ``target`` must hold the rows of all tasks that they name, if there are any."""
     done = replay(ops, target, settings.scan_bucket)
     no_task = done.skipped.select("seq", F.lit("missing_task_id").alias("reason")).distinct()
     return EventsResult(done.table, done.actions, rejects.unionByName(no_task))

@@ -3,6 +3,7 @@ change suppression."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -10,14 +11,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidemark.operators.changes import ABSENT_SUMMARY
 from tidemark.operators.outbox import CLOSED
 from tidemark.operators.snapshots import normalize_tasks
-from tidemark.plans.events import apply_events
-from tidemark.plans.sync import SnapshotInput, delta_tasks
+from tidemark.plans.events import replay_ops, shaped_ops
+from tidemark.plans.sync import SnapshotInput, apply_change_set, delta_change_set
 from tidemark.schemas import BOARD_TASKS, DELIVERIES, MIRROR_TASKS, SNAPSHOTS
-from tidemark.session import ROCKSDB_STATE_STORE, STATE_STORE_KEY
+from tidemark.session import ROCKSDB_STATE_STORE, STATE_STORE_KEY, staged
 from tidemark.settings import DEFAULT, Settings
-from tidemark.streaming.versions import TableVersions
+from tidemark.streaming.versions import TableVersions, Version
 
 HDFS_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
@@ -51,22 +53,22 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "10 seconds")
 
 
-def _current(versions: TableVersions, initial: DataFrame, batch_id: int,
-             initial_cursor: str | None = None) -> tuple[DataFrame, str | None]:
-    table, cursor = versions.latest(before=batch_id * STEP)
-    if table is None:
-        return initial, initial_cursor
-    return table, cursor
+def _start(versions: TableVersions, initial: DataFrame, batch_id: int, cursor: str | None = None) -> Version:
+    """The version that a batch starts from; before the first batch, ``initial`` is written as version -1."""
+    return versions.find(before=batch_id * STEP) or versions.commit(-1, initial, cursor)
 
 
-def _apply_event_batch(batch: DataFrame, batch_id: int, versions: TableVersions, initial: DataFrame,
+def _apply_event_batch(batch: DataFrame, batch_id: int, versions: TableVersions, current: Version,
                        entries: TableSource, projects: TableSource, paths: StreamPaths,
-                       settings: Settings) -> None:
-    current, cursor = _current(versions, initial, batch_id)
-    res = apply_events(current, batch, _fresh(entries), _fresh(projects), settings)
-    versions.commit(batch_id * STEP, res.table, cursor)
-    res.actions.write.mode("overwrite").parquet(f"{paths.outputs}/actions/batch={batch_id}")
-    res.rejects.write.mode("overwrite").parquet(f"{paths.outputs}/rejects/batch={batch_id}")
+                       settings: Settings) -> Version:
+    """Replay a batch onto the buckets of the tasks that it names."""
+    ops, rejects = shaped_ops(batch, _fresh(entries), _fresh(projects), settings)
+    with staged(ops, "event-ops") as ops:
+        buckets = versions.buckets_of(current, ops.where(F.col("task_id") != ""))
+        res = replay_ops(versions.read(current, buckets), ops, rejects, settings)
+        res.actions.write.mode("overwrite").parquet(f"{paths.outputs}/actions/batch={batch_id}")
+        res.rejects.write.mode("overwrite").parquet(f"{paths.outputs}/rejects/batch={batch_id}")
+        return versions.commit(batch_id * STEP, res.table, current.cursor, base=current, buckets=buckets)
 
 
 def stream_events(spark: SparkSession, deliveries: str, initial: DataFrame, entries: TableSource,
@@ -86,52 +88,85 @@ def stream_events(spark: SparkSession, deliveries: str, initial: DataFrame, entr
     versions = TableVersions(spark, paths.tables, MIRROR_TASKS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            _apply_event_batch(batch, batch_id, versions, initial, entries, projects, paths, settings)
-        finally:
-            batch.unpersist()
+        current = _start(versions, initial, batch_id)
+        _apply_event_batch(batch, batch_id, versions, current, entries, projects, paths, settings)
+        versions.forget(before=current.number)
 
     writer = log.writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
-def _apply_snapshot_headers(headers: DataFrame, landed: TableSource, late: str, batch_id: int,
-                            versions: TableVersions, initial: DataFrame, snapshot_tasks: TableSource, entries: TableSource,
-                            projects: TableSource, initial_cursor: str | None, settings: Settings,
-                            first_step: int = 0) -> None:
+# What an absence tombstone overwrites, kept to undo it.
+ARCHIVED_VALUES = ("status", "updated_at", "latest_summary")
+ARCHIVED = T.StructType([T.StructField("task_id", T.StringType()), *[MIRROR_TASKS[c] for c in ARCHIVED_VALUES],
+                         T.StructField("archived_on", T.DateType())])
+
+
+def _without_archiving(current: DataFrame, archived: DataFrame) -> DataFrame:
+    """``current`` with the tasks of ``archived`` as they were before, unless something has changed them since."""
+    old = archived.select("task_id", F.col("archived_on"), *[F.col(c).alias(f"_old_{c}") for c in ARCHIVED_VALUES])
+    untouched = (F.col("archived_on").isNotNull() & (F.col("status") == "archived")
+                 & (F.col("updated_at") == F.col("archived_on")) & (F.col("latest_summary") == ABSENT_SUMMARY))
+    restored = {c: F.when(untouched, F.col(f"_old_{c}")).otherwise(F.col(c)) for c in ARCHIVED_VALUES}
+    joined = current.join(old, "task_id", "left")
+    return joined.select(*[restored.get(c, F.col(c)).alias(c) for c in current.columns])
+
+
+def _apply_generation(version: int, gen: int, snap: SnapshotInput, versions: TableVersions, current: Version,
+                      cursor: str | None, undo: DataFrame | None, entries: DataFrame, projects: DataFrame,
+                      record: str, today: dt.date) -> Version:
+    """Apply one generation as an incremental sync, rewriting the buckets of the tasks that change.
+
+    ``undo`` lists what an earlier, incomplete application of the generation archived. What this one archives is
+    written to ``record`` first.
+    """
+    def before(buckets: list[int] | None = None) -> DataFrame:
+        rows = versions.read(current, buckets)
+        return rows if undo is None else _without_archiving(rows, undo)
+
+    changes, new_cursor = delta_change_set(before(), snap, entries, projects, cursor, today)
+    if changes is None:
+        return versions.commit(version, versions.read(current, []), cursor, gen, base=current, buckets=[])
+    with staged(changes, "generation-changes") as changes:
+        gone = changes.where(F.col("kind") == "tombstone").select("task_id", F.col("updated_at").alias("archived_on"))
+        (before(versions.buckets_of(current, gone)).select("task_id", *ARCHIVED_VALUES).join(gone, "task_id")
+         .write.mode("overwrite").parquet(record))
+        buckets = versions.buckets_of(current, changes, *([] if undo is None else [undo]))
+        table = apply_change_set(before(buckets), changes)
+        return versions.commit(version, table, new_cursor, gen, base=current, buckets=buckets)
+
+
+def _apply_snapshot_headers(headers: DataFrame, landed: TableSource, paths: StreamPaths, batch_id: int,
+                            versions: TableVersions, current: Version, snapshot_tasks: TableSource,
+                            entries: TableSource, projects: TableSource, settings: Settings,
+                            first_step: int = 0) -> Version:
     """Apply the generations that ``headers`` belong to, with all their shards
     that have ``landed``.
 
     When more shards of the newest generation arrive, it is applied again with
-    the cursor that preceded it: to the table it was first applied to, or,
-    where events came in between (``first_step``), to the current one.  Headers
-    of older generations change nothing and are written to ``late``.
+    the cursor that preceded it, after undoing what its first shards archived
+    for want of the others; so tasks that only the later shards list stay
+    alive.  Headers of older generations change nothing and are written to
+    ``<outputs>/late``.
     """
-    current, cursor = _current(versions, initial, batch_id, initial_cursor)
-    if first_step:
-        latest, latest_cursor = versions.latest(before=batch_id * STEP + first_step)
-        if latest is not None:
-            current, cursor = latest, latest_cursor
     gens = [r.snap_seq for r in headers.select("snap_seq").distinct().orderBy("snap_seq").collect()]
-    snapshot_tasks, entries, projects = _fresh(snapshot_tasks), _fresh(entries), _fresh(projects)
-    landed = _fresh(landed)
-    applied = versions.generation(before=batch_id * STEP + first_step)
-    if applied is not None and gens and gens[0] < applied:
-        headers.where(F.col("snap_seq") < applied).write.mode("overwrite").parquet(f"{late}/batch={batch_id}")
-        gens = [gen for gen in gens if gen >= applied]
+    snapshot_tasks, entries, projects, landed = (_fresh(s) for s in (snapshot_tasks, entries, projects, landed))
+    applied, preceding = versions.last_generation(before=batch_id * STEP + first_step)
+    if applied is not None and gens and gens[0] < applied.snap_seq:
+        late = headers.where(F.col("snap_seq") < applied.snap_seq)
+        late.write.mode("overwrite").parquet(f"{paths.outputs}/late/batch={batch_id}")
+        gens = [gen for gen in gens if gen >= applied.snap_seq]
+    record = f"{paths.outputs}/archived/version="
     for step, gen in enumerate(gens, start=first_step):
-        if gen == applied:
-            base, cursor = versions.before_generation(gen)
-            if base is None:
-                cursor = initial_cursor
-            if not first_step:
-                current = initial if base is None else base
-        snap = SnapshotInput(landed.where(F.col("snap_seq") == gen),
-                             snapshot_tasks.where(F.col("snap_seq") == gen))
-        res = delta_tasks(current, snap, entries, projects, cursor, settings.today)
-        current = versions.commit(batch_id * STEP + step, res.table, res.cursor, gen)
-        cursor = res.cursor
+        again = applied is not None and gen == applied.snap_seq
+        undo = None
+        if again and applied.cursor != preceding:  # an empty generation archives nothing and leaves the cursor
+            undo = headers.sparkSession.read.schema(ARCHIVED).parquet(f"{record}{applied.number}")
+        snap = SnapshotInput(landed.where(F.col("snap_seq") == gen), snapshot_tasks.where(F.col("snap_seq") == gen))
+        version = batch_id * STEP + step
+        current = _apply_generation(version, gen, snap, versions, current, preceding if again else current.cursor,
+                                    undo, entries, projects, f"{record}{version}", settings.today)
+    return current
 
 
 def stream_snapshots(spark: SparkSession, snapshots: str, snapshot_tasks: TableSource, initial: DataFrame,
@@ -154,9 +189,10 @@ def stream_snapshots(spark: SparkSession, snapshots: str, snapshot_tasks: TableS
     versions = TableVersions(spark, paths.tables, MIRROR_TASKS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _apply_snapshot_headers(batch, lambda: spark.read.schema(SNAPSHOTS).parquet(snapshots),
-                                f"{paths.outputs}/late", batch_id, versions, initial, snapshot_tasks, entries, projects,
-                                initial_cursor, settings)
+        current = _start(versions, initial, batch_id, initial_cursor)
+        _apply_snapshot_headers(batch, lambda: spark.read.schema(SNAPSHOTS).parquet(snapshots), paths, batch_id,
+                                versions, current, snapshot_tasks, entries, projects, settings)
+        versions.forget(before=current.number)
 
     writer = headers.writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -192,16 +228,14 @@ def converge_paths(spark: SparkSession, deliveries: str, snapshots: str, snapsho
         try:
             events = batch.where(F.col("kind") == "delivery").select("delivery.*")
             headers = batch.where(F.col("kind") == "snapshot").select("snapshot.*")
-            current, cursor = _current(versions, initial, batch_id, initial_cursor)
+            start = current = _start(versions, initial, batch_id, initial_cursor)
             if not events.isEmpty():
-                res = apply_events(current, events, _fresh(entries), _fresh(projects), settings)
-                current = versions.commit(batch_id * STEP, res.table, cursor)
-                res.actions.write.mode("overwrite").parquet(f"{paths.outputs}/actions/batch={batch_id}")
-                res.rejects.write.mode("overwrite").parquet(f"{paths.outputs}/rejects/batch={batch_id}")
+                current = _apply_event_batch(events, batch_id, versions, current, entries, projects, paths, settings)
             if not headers.isEmpty():
-                _apply_snapshot_headers(headers, lambda: spark.read.schema(SNAPSHOTS).parquet(snapshots),
-                                        f"{paths.outputs}/late", batch_id, versions, initial, snapshot_tasks, entries,
-                                        projects, initial_cursor, settings, first_step=1)
+                _apply_snapshot_headers(headers, lambda: spark.read.schema(SNAPSHOTS).parquet(snapshots), paths,
+                                        batch_id, versions, current, snapshot_tasks, entries, projects, settings,
+                                        first_step=1)
+            versions.forget(before=start.number)
         finally:
             batch.unpersist()
 

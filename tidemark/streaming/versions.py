@@ -1,23 +1,40 @@
-"""Versioned table folders written by streaming jobs.
+"""A keyed table in hash buckets, with a manifest for each version.
 
-A version is a Parquet folder ``<root>/v=<version>``; a small Parquet log
-``<root>/_log`` lists committed versions with the cursor that goes with
-them.  A version is logged only after its folder is complete, so readers
-never see half a table; a batch that is replayed rewrites its own folder and
-logs it again, which changes nothing.
+A version is a row of the Parquet log ``<root>/_log``: it names, for every bucket, the version that last wrote
+it, below ``<root>/v=<version>/bucket=<bucket>``.  A commit writes only the buckets whose rows changed, so its cost
+follows the change and not the table.  It is logged after its buckets are complete, so readers never see half a
+table; a batch that is replayed writes its own folder again and logs it again, which changes nothing.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+
+from tidemark.session import remove_made
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
-    T.StructField("path", T.StringType()),
+    T.StructField("homes", T.ArrayType(T.LongType())),  # per bucket, the version that holds it; null if empty
     T.StructField("cursor", T.StringType()),
     T.StructField("snap_seq", T.LongType()),  # generation that the version applied, if any
 ])
+# Rows of one bucket when a table is first written, and the fewest buckets.
+BUCKET_ROWS = 100_000
+FEWEST_BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class Version:
+    """One committed version: which version holds each bucket, and the sync cursor that goes with it."""
+    number: int
+    homes: tuple[int | None, ...]
+    cursor: str | None = None
+    snap_seq: int | None = None
 
 
 class TableVersions:
@@ -32,7 +49,10 @@ class TableVersions:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self._last: tuple[int, str, str | None] | None = None
+        self.key = schema.fieldNames()[0]
+        self._last: Version | None = None
+        self._recent: list[Version] = []            # used or committed by this object
+        self._made: set[tuple[int, int]] = set()    # (version, bucket) folders that this object wrote
 
     @property
     def _log(self) -> str:
@@ -46,39 +66,99 @@ class TableVersions:
                 return None
             raise
 
-    def latest(self, before: int | None = None) -> tuple[DataFrame | None, str | None]:
-        """The newest committed version older than ``before`` and its cursor."""
-        if self._last is not None and (before is None or self._last[0] < before):
-            _, path, cursor = self._last
-            return self.spark.read.schema(self.schema).parquet(path), cursor
+    def find(self, before: int | None = None) -> Version | None:
+        """The newest committed version older than ``before``."""
+        if self._last is not None and (before is None or self._last.number < before):
+            return self._last
         log = self._entries()
         if log is None:
-            return None, None
+            return None
         if before is not None:
             log = log.where(F.col("version") < before)
         row = log.orderBy(F.col("version").desc()).limit(1).first()
         if row is None:
-            return None, None
-        return self.spark.read.schema(self.schema).parquet(row.path), row.cursor
+            return None
+        version = Version(row.version, tuple(row.homes), row.cursor, row.snap_seq)
+        self._recent.append(version)
+        return version
+
+    def read(self, version: Version, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows of ``version``, or only those of some buckets."""
+        wanted = range(len(version.homes)) if buckets is None else buckets
+        paths = [f"{self.root}/v={version.homes[b]}/bucket={b}" for b in wanted if version.homes[b] is not None]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def latest(self, before: int | None = None) -> tuple[DataFrame | None, str | None]:
+        """The table of the newest version older than ``before``, and its cursor."""
+        version = self.find(before)
+        return (None, None) if version is None else (self.read(version), version.cursor)
 
-    def generation(self, before: int) -> int | None:
-        """The newest snapshot generation applied by versions older than ``before``."""
+    def last_generation(self, before: int) -> tuple[Version | None, str | None]:
+        """The last version older than ``before`` that applied the newest snapshot generation, and the cursor
+        that preceded that generation."""
         log = self._entries()
-        return None if log is None else log.where(F.col("version") < before).agg(F.max("snap_seq")).first()[0]
-
-    def before_generation(self, snap_seq: int) -> tuple[DataFrame | None, str | None]:
-        """The version that a generation was first applied to, and its cursor."""
-        first = self._entries().where(F.col("snap_seq") == snap_seq).agg(F.min("version")).first()[0]
-        self._last = None
-        return self.latest(before=first)
-
-    def commit(self, version: int, table: DataFrame, cursor: str | None = None,
-               snap_seq: int | None = None) -> DataFrame:
-        """Write ``table`` as ``version`` and log it; returns the written table."""
-        path = f"{self.root}/v={version}"
-        table.write.mode("overwrite").parquet(path)
-        entry = self.spark.createDataFrame([(version, path, cursor, snap_seq)], LOG_SCHEMA)
+        if log is None:
+            return None, None
+        applied = log.where((F.col("version") < before) & F.col("snap_seq").isNotNull())
+        row = applied.orderBy(F.desc("snap_seq"), F.desc("version")).limit(1).first()
+        if row is None:
+            return None, None
+        first = applied.where(F.col("snap_seq") == row.snap_seq).agg(F.min("version")).first()[0]
+        preceding = log.where(F.col("version") < first).agg(F.max_by("cursor", "version")).first()[0]
+        return Version(row.version, tuple(row.homes), row.cursor, row.snap_seq), preceding
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(n_buckets)).cast("int")
+
+    def buckets_of(self, version: Version, *keyed: DataFrame) -> list[int]:
+        """The buckets of ``version`` that hold or would hold the keys of the given rows."""
+        found = set()
+        for rows in keyed:
+            bucket = self._bucket(len(version.homes)).alias("bucket")
+            found |= {r.bucket for r in rows.select(bucket).distinct().collect()}
+        return sorted(found)
+
+    def commit(self, number: int, table: DataFrame, cursor: str | None = None, snap_seq: int | None = None,
+               base: Version | None = None, buckets: list[int] | None = None) -> Version:
+        """Write a version and log it.
+
+        ``table`` is the whole table, or, with ``base``, all rows of the ``buckets`` that differ from ``base``.
+        """
+        if base is None:
+            homes = [None] * max(FEWEST_BUCKETS, table.count() // BUCKET_ROWS)
+            buckets = list(range(len(homes)))
+        else:
+            homes = list(base.homes)
+        for bucket in buckets:
+            homes[bucket] = None
+        if buckets:
+            path = f"{self.root}/v={number}"
+            (table.withColumn("bucket", self._bucket(len(homes))).repartition("bucket")
+             .write.mode("overwrite").partitionBy("bucket").parquet(path))
+            written = {int(b) for f in self.spark.read.parquet(path).inputFiles() for b in re.findall(r"/bucket=(\d+)/", f)} \
+                if not table.isEmpty() else set()
+            for bucket in written:
+                homes[bucket] = number
+            self._made |= {(number, bucket) for bucket in written}
+        version = Version(number, tuple(homes), cursor, snap_seq)
+        entry = self.spark.createDataFrame([(number, homes, cursor, snap_seq)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log)
-        if self._last is None or version >= self._last[0]:
-            self._last = (version, path, cursor)
-        return self.spark.read.schema(self.schema).parquet(path)
+        self._recent.append(version)
+        if self._last is None or number >= self._last.number:
+            self._last = version
+        return version
+
+    def forget(self, before: int) -> int:
+        """Remove the buckets that only versions older than ``before`` use, and return how many.
+
+        Only buckets that this object wrote itself are removed, so what an earlier run left stays.
+        """
+        self._recent = [v for v in self._recent if v.number >= before]
+        used = {(home, bucket) for v in self._recent for bucket, home in enumerate(v.homes)}
+        unused = self._made - used
+        for version, bucket in unused:
+            remove_made(self.spark, f"{self.root}/v={version}/bucket={bucket}")
+        self._made &= used
+        return len(unused)
