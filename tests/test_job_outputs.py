@@ -62,7 +62,7 @@ def test_registry_gate_fails_only_after_writing_the_whole_report(spark, scratch)
     out = os.path.join(scratch, "gate")
     report = jobs.validate_registry(spark, ROOT)
     with pytest.raises(RegistryError):
-        jobs.registry_gate(spark, ROOT, out)
+        jobs.enforce_registry(spark, ROOT, out)
     assert rows(spark.read.parquet(out)) == rows(report)
 
 

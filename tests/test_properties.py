@@ -121,11 +121,11 @@ def test_replay_does_not_depend_on_how_the_log_is_split(spark):
 
 def test_snapshot_export_round_trips(spark, scratch):
     built = publish.build_snapshot(t(spark, "board_tasks"), t(spark, "task_links"), t(spark, "task_runs"))
-    path = publish.write_snapshot(built, f"{scratch}/export", tasks_per_document=40, bucket_width=97)
+    path = publish.write_snapshot(built, f"{scratch}/export")
     docs, tasks = publish.read_exported_snapshot(spark, path)
     fields = publish.SNAPSHOT_TASK_FIELDS
     assert rows(tasks, *fields) == rows(built.tasks, *fields)
-    assert docs.where(F.size("tasks") > 40).count() == 0
+    assert docs.where(F.size("tasks") > 1).count() == 0
     declared = docs.select(F.explode("boards").alias("board_slug")).distinct()
     assert rows(declared) == rows(built.boards)
     assert docs.select("generated_at").distinct().count() == 1

@@ -257,3 +257,28 @@ def orphan_tasks(tasks: DataFrame, projects: DataFrame) -> DataFrame:
     return (tasks.where(F.col("parent_project").isNotNull())
             .join(known, "parent_project", "left_anti")
             .select("task_id", "board_slug", "parent_project", "in_trash"))
+
+
+def drift_watchdog(push_state: DataFrame, mirror: DataFrame) -> DataFrame:
+    """Tasks whose delivered push the mirror does not show.
+
+    'missing' has a delivered upsert and no live row, 'outdated' a live row from before the pushed day, and
+    'not_removed' a delivered tombstone and a live row that is neither archived nor cancelled.
+    """
+    rows = mirror.where(live()).select("task_id", "status", F.col("updated_at").alias("mirror_updated_at"), F.lit(True).alias("_live"))
+    pushed = F.col("updated_at").isNotNull()
+    day = F.substring("updated_at", 1, 10).try_cast("date")
+    fault = (F.when(pushed & F.col("_live").isNull(), "missing")
+             .when(pushed & (F.col("mirror_updated_at") < day), "outdated")
+             .when(~pushed & F.col("tombstoned") & F.col("_live") & ~F.coalesce(F.col("status").isin("archived", "cancelled"), F.lit(False)),
+                   "not_removed"))
+    return (push_state.join(rows, "task_id", "left").withColumn("fault", fault).where(F.col("fault").isNotNull())
+            .select("task_id", "fault", F.col("updated_at").alias("pushed_at"), "mirror_updated_at"))
+
+
+def requeue(push_state: DataFrame, faults: DataFrame) -> DataFrame:
+    """The push state with the faulty tasks of ``drift_watchdog`` due again."""
+    known = push_state.join(faults.select("task_id", "fault"), "task_id", "left")
+    return known.select(
+        "task_id", F.when(~F.coalesce(F.col("fault").isin("missing", "outdated"), F.lit(False)), F.col("updated_at")).alias("updated_at"),
+        F.when(F.col("fault") == "not_removed", F.lit(False)).otherwise(F.col("tombstoned")).alias("tombstoned"))

@@ -197,6 +197,19 @@ def bind_boards(projects: DataFrame, tasks: DataFrame, cmds: DataFrame) -> Comma
     return CommandResult(new_projects, results, new_tasks)
 
 
+def upsert_ops(valid: DataFrame, entries: DataFrame, projects: DataFrame, today: dt.date) -> DataFrame:
+    """Valid upsert commands as ops that can be replayed onto the tasks table."""
+    shaped = valid.select(
+        "seq", F.lit(0).alias("pos"), F.lit("upsert").alias("op"), "task_id",
+        F.col("name").alias("Name"), "board_slug", "status",
+        null_to_empty(F.col("assignee")).alias("assignee"),
+        truncate_text(F.col("body")).alias("body"),
+        split_ids(F.col("parents")).alias("parents"), split_ids(F.col("children")).alias("children"),
+        F.lit(today).alias("created_at"), F.lit(today).alias("updated_at"),
+        truncate_text(F.col("latest_summary")).alias("latest_summary"))
+    return link_projects(shaped, entries, projects)
+
+
 def upsert_tasks(tasks: DataFrame, cmds: DataFrame, entries: DataFrame, projects: DataFrame,
                  today: dt.date, bucket_width: int = DEFAULT.scan_bucket) -> CommandResult:
     """Manual create or update of tasks.
@@ -212,15 +225,7 @@ def upsert_tasks(tasks: DataFrame, cmds: DataFrame, entries: DataFrame, projects
     error = F.when(missing_id, "invalid_task_id").when(bad_status, "invalid_status")
     checked = cmds.withColumn("error", error)
     valid = checked.where(F.col("error").isNull())
-    shaped = valid.select(
-        "seq", F.lit(0).alias("pos"), F.lit("upsert").alias("op"), "task_id",
-        F.col("name").alias("Name"), "board_slug", "status",
-        null_to_empty(F.col("assignee")).alias("assignee"),
-        truncate_text(F.col("body")).alias("body"),
-        split_ids(F.col("parents")).alias("parents"), split_ids(F.col("children")).alias("children"),
-        F.lit(today).alias("created_at"), F.lit(today).alias("updated_at"),
-        truncate_text(F.col("latest_summary")).alias("latest_summary"))
-    ops = link_projects(shaped, entries, projects)
+    ops = upsert_ops(valid, entries, projects, today)
     done = replay(ops, tasks, bucket_width)
     acted = done.actions.select("seq", "action")
     results = (checked.join(acted, "seq", "left")
@@ -230,6 +235,17 @@ def upsert_tasks(tasks: DataFrame, cmds: DataFrame, entries: DataFrame, projects
     return CommandResult(done.table, results)
 
 
+def trash_ops(cmds: DataFrame) -> DataFrame:
+    """Trash commands as ops that can be replayed onto the tasks table."""
+    return cmds.select("seq", F.lit(0).alias("pos"), F.lit("tombstone").alias("op"), "task_id",
+                       *[F.lit(None).cast("string").alias(c) for c in
+                         ("Name", "board_slug", "status", "assignee", "body", "parents", "children")],
+                       F.lit(None).cast("date").alias("created_at"),
+                       F.lit(None).cast("date").alias("updated_at"),
+                       F.lit(None).cast("string").alias("latest_summary"),
+                       F.lit(None).cast("string").alias("parent_project"))
+
+
 def trash_tasks(tasks: DataFrame, cmds: DataFrame, bucket_width: int = DEFAULT.scan_bucket) -> CommandResult:
     """Move tasks to the trash, setting ``in_trash`` and nothing else.
 
@@ -237,13 +253,7 @@ def trash_tasks(tasks: DataFrame, cmds: DataFrame, bucket_width: int = DEFAULT.s
     or an earlier command), unknown or with an empty id reports
     'not_found'.  Both are ``ok``.
     """
-    ops = cmds.select("seq", F.lit(0).alias("pos"), F.lit("tombstone").alias("op"), "task_id",
-                      *[F.lit(None).cast("string").alias(c) for c in
-                        ("Name", "board_slug", "status", "assignee", "body", "parents", "children")],
-                      F.lit(None).cast("date").alias("created_at"),
-                      F.lit(None).cast("date").alias("updated_at"),
-                      F.lit(None).cast("string").alias("latest_summary"),
-                      F.lit(None).cast("string").alias("parent_project"))
+    ops = trash_ops(cmds)
     done = replay(ops, tasks, bucket_width)
     acted = done.actions.select("seq", "action")
     results = (cmds.join(acted, "seq", "left")

@@ -125,7 +125,7 @@ def parse_deliveries(deliveries: DataFrame) -> ParsedEvents:
     return ParsedEvents(ops, rejects)
 
 
-def delivery_outcomes(deliveries: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def delivery_success(deliveries: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Each delivery's ``endpoint``, ``seq`` and ``ok``: authentic and carrying
     a usable body.  One pass over the log: one signature and one parse per
     delivery."""

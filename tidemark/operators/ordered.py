@@ -31,8 +31,14 @@ def count_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], cond:
                  out: str, bucket: Column) -> DataFrame:
     """Add ``out``: the number of earlier rows of the same key where ``cond``
     holds.  With ``cond = lit(True)`` it is the 0-based rank of the row."""
+    return sum_before(df, keys, order, F.coalesce(cond, F.lit(False)), out, bucket)
+
+
+def sum_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column,
+               out: str, bucket: Column) -> DataFrame:
+    """Add ``out``: the sum of a whole number ``value`` over the earlier rows of the same key."""
     keys = list(keys)
-    flagged = df.withColumn(_B, bucket).withColumn("_scan_hit", F.coalesce(cond, F.lit(False)).cast("long"))
+    flagged = df.withColumn(_B, bucket).withColumn("_scan_hit", value.cast("long"))
     local_w = (Window.partitionBy(*keys, _B).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = flagged.withColumn("_scan_local", F.coalesce(F.sum("_scan_hit").over(local_w), F.lit(0)))

@@ -9,6 +9,8 @@ them beyond it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 from tidemark.sources.registry import channel_to_board, usable_entries
@@ -93,7 +95,11 @@ def link_projects(tasks: DataFrame, entries: DataFrame, projects: DataFrame) ->
 
 
 class RegistryError(RuntimeError):
-    """A required registry entry points at no channel."""
+    """A required registry entry points at no channel, or there is none to check.  ``run`` tells about the run."""
+
+    def __init__(self, message: str, run: DataFrame):
+        super().__init__(message)
+        self.run = run
 
 
 def validate_registry(entries: DataFrame, channels: DataFrame) -> DataFrame:
@@ -105,15 +111,23 @@ def validate_registry(entries: DataFrame, channels: DataFrame) -> DataFrame:
                           F.when(~ok, F.lit("channel_not_found")).alias("error"))
 
 
-def enforce_registry(report: DataFrame) -> DataFrame:
-    """Fail, after every entry was checked, when a required entry dangles."""
-    bad = report.where(F.col("required") & ~F.col("ok")).select("board_slug")
-    count = bad.count()
-    if count:
-        first = ", ".join(r.board_slug for r in bad.orderBy("board_slug").limit(20).collect())
-        raise RegistryError(f"{count} required registry entries point at no channel; the report lists all, "
-                            f"the first are: {first}")
-    return report
+def gate_registry(report: DataFrame) -> DataFrame:
+    """What the gate decides on a written report: one row with its ``outcome``, 'refused' if a required entry dangles or
+    there is no entry at all, else 'passed', and the counts behind it."""
+    counts = report.agg(F.count(F.lit(1)).alias("n_checked"), F.count_if(~F.col("ok")).alias("n_dangling"),
+                        F.count_if(~F.col("ok") & F.col("required")).alias("n_required_dangling"))
+    refused = (F.col("n_required_dangling") > 0) | (F.col("n_checked") == 0)
+    return counts.select(F.when(refused, "refused").otherwise("passed").alias("outcome"), "*")
+
+
+def enforce_registry(report: DataFrame, place: str = "not written") -> DataFrame:
+    """The row of ``gate_registry``, or a ``RegistryError`` if the run is refused.  ``place`` is where the report lies."""
+    gate = gate_registry(report)
+    run = gate.first()
+    if run.outcome == "refused":
+        raise RegistryError(f"{run.n_required_dangling} required registry entries of {run.n_checked} checked point at no "
+                            f"channel; report: {place}", gate)
+    return gate
 
 
 def match_boards(boards: DataFrame, channels: DataFrame) -> DataFrame:
@@ -172,3 +186,19 @@ def filter_channels(channels: DataFrame, settings: Settings = DEFAULT) -> DataFr
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def registry_report(boards: DataFrame, channels: DataFrame, entries: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """What seeding the registry and provisioning boards would report: one row per metric, 0 included."""
+    slugs = boards.select("board_slug").distinct()
+    text = channels.where(F.col("type") == 0).select(F.lower("name").alias("_lower")).distinct()
+    known = slugs.join(text, F.lower("board_slug") == F.col("_lower"), "left")
+    active = channels.where(F.col("parent_id") == settings.projects_category).select("name", "channel_id")
+    created = active.select("name").distinct().join(slugs, F.col("name") == F.col("board_slug"), "left_anti")
+    named = entries.select(F.col("board_slug").alias("name"))
+    bound = active.join(named, "name", "left_anti").join(entries.select("channel_id"), "channel_id", "left_anti")
+    matched = F.col("_lower").isNotNull()
+    counts = [("boards_scanned", known, F.count(F.lit(1))), ("matched", known, F.count_if(matched)), ("unmatched", known, F.count_if(~matched)),
+              ("boards_created", created, F.count(F.lit(1))), ("channels_bound", bound, F.count_distinct("name"))]
+    rows = [df.agg(n.alias("n")).select(F.lit(metric).alias("metric"), "n") for metric, df, n in counts]
+    return reduce(DataFrame.union, rows)

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.operators import audit, changes, commands, events, outbox, resolve, snapshots
+from tidemark.operators import (audit, changes, commands, events, outbox, outcomes, resolve, snapshots, timelines,
+                                tool_log, trees)
 from tidemark.operators.merge import merge_replace as _merge_replace
 from tidemark.operators.merge import merge_upsert as _merge_upsert
 from tidemark.plans import events as event_plans
-from tidemark.plans import publish, provision, sync
+from tidemark.plans import cycle, publish, provision, sync
 from tidemark.session import scratch_path, stage
 from tidemark.settings import DEFAULT, Settings
 from tidemark.sources import boards as board_sources
@@ -226,12 +227,24 @@ def validate_registry(spark: SparkSession, root: str) -> DataFrame:
     return resolve.validate_registry(_t(spark, root, "board_registry"), _t(spark, root, "channels"))
 
 
+def enforce_registry(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the registry check as a gate: the whole report is written to ``out`` first, then the run fails with
+    ``RegistryError`` when a required entry points at no channel or there is none to check."""
+    place = _out(spark, out, "registry-check")
+    return resolve.enforce_registry(_written(validate_registry(spark, root), place), place)
+
+
 def registry_gate(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Run the registry check as a gate: the whole report is written to
-    ``out`` first, then the run fails with ``RegistryError`` when a required
-    entry points at no channel."""
-    report = _written(validate_registry(spark, root), _out(spark, out, "registry-check"))
-    return resolve.enforce_registry(report)
+    """How the gate decided: one row with the outcome and its counts, also when it refused the run."""
+    try:
+        return enforce_registry(spark, root, out)
+    except resolve.RegistryError as refused:
+        return refused.run
+
+
+def registry_report(spark: SparkSession, root: str) -> DataFrame:
+    """The counts of registry seeding and board provisioning."""
+    return resolve.registry_report(_raw_tasks(spark, root), _t(spark, root, "channels"), _t(spark, root, "board_registry"))
 
 
 def match_boards(spark: SparkSession, root: str) -> DataFrame:
@@ -291,21 +304,16 @@ def chunk_upserts(spark: SparkSession, root: str) -> DataFrame:
     return outbox.chunk_upserts(pending).select("board_slug", "chunk_no", "n_tasks", "task_ids")
 
 
-def delivery_outcomes(spark: SparkSession, root: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Each delivery with ``ok``: authentic and carrying a usable body."""
-    return events.delivery_outcomes(_t(spark, root, "deliveries"), settings)
-
-
 def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
     # The outcomes (three narrow columns) feed both levels of the streak scan;
     # staging them signs and parses every body once.
-    outcomes = stage(delivery_outcomes(spark, root), "delivery-outcomes")
-    return audit.failure_streaks(outcomes).select("seq", "endpoint", "ok", "streak", "disabled")
+    received = stage(events.delivery_success(_t(spark, root, "deliveries")), "delivery-success")
+    return audit.failure_streaks(received).select("seq", "endpoint", "ok", "streak", "disabled")
 
 
 def endpoint_health(spark: SparkSession, root: str) -> DataFrame:
-    outcomes = stage(delivery_outcomes(spark, root), "delivery-outcomes")
-    return audit.endpoint_health(audit.failure_streaks(outcomes))
+    received = stage(events.delivery_success(_t(spark, root, "deliveries")), "delivery-success")
+    return audit.endpoint_health(audit.failure_streaks(received))
 
 
 def cap_tombstones(spark: SparkSession, root: str) -> DataFrame:
@@ -423,6 +431,74 @@ def trash_tasks(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return _corrected(res, spark, out, "trash-tasks", ("tasks",))
 
 
+def replay_tool_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """A result per call of the whole tool log; the three tables that it leaves are written below ``out``."""
+    calls = _t(spark, root, "tool_calls")
+    res = tool_log.replay_tool_log(calls, _t(spark, root, "channels"), _t(spark, root, "board_registry"),
+                                   _t(spark, root, "mirror_projects"), _t(spark, root, "mirror_tasks"))
+    base = _out(spark, out, "tool-log")
+    for name, table in (("channels", res.channels), ("projects", res.projects), ("tasks", res.tasks)):
+        write_table(table, f"{base}/{name}")
+    return _written(res.results, f"{base}/results")
+
+
+def corrected_channels(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The new channels table after all renames and moves of the tool log, written to ``out``."""
+    channels = _t(spark, root, "channels")
+    states = tool_log.channel_states(channels, _t(spark, root, "tool_calls"))
+    return _written(tool_log.correct_channels(channels, states), _out(spark, out, "corrected-channels"))
+
+
+# --- over time -----------------------------------------------------------------
+
+def task_tree_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Progress of every top-level task over all tasks below it."""
+    return trees.task_tree_progress(_raw_tasks(spark, root), _t(spark, root, "task_links"))
+
+
+def task_history(spark: SparkSession, root: str) -> DataFrame:
+    """Board and status of each task through the snapshot generations."""
+    return timelines.task_history(_t(spark, root, "snapshots"), _t(spark, root, "snapshot_tasks"))
+
+
+def board_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks opened, closed and open per board and week."""
+    return timelines.board_flow(_raw_tasks(spark, root))
+
+
+def cursor_misorders(spark: SparkSession, root: str) -> DataFrame:
+    """Changes that the incremental sync skips or sends again because it compares timestamps as text."""
+    return timelines.cursor_misorders(_t(spark, root, "polls"), _t(spark, root, "poll_tasks"))
+
+
+def replay_polls(spark: SparkSession, root: str) -> DataFrame:
+    """What the incremental sync, chained over all fetched snapshots, leaves behind."""
+    return timelines.replay_polls(_t(spark, root, "polls"), _t(spark, root, "poll_tasks"))
+
+
+def drift_watchdog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Tasks whose delivered push the mirror does not show; the push state that sends them again is written below ``out``."""
+    state, base = _t(spark, root, "push_state"), _out(spark, out, "drift-watchdog")
+    faults = _written(audit.drift_watchdog(state, _t(spark, root, "mirror_tasks")), f"{base}/faults")
+    write_table(audit.requeue(state, faults), f"{base}/push_state")
+    return faults
+
+
+def delivery_outcomes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What became of every delivery; the action log and the quarantine are written below ``out``."""
+    base = _out(spark, out, "delivery-outcomes")
+    items = stage(outcomes.delivery_items(_t(spark, root, "deliveries")), "delivery-items")
+    actions = outcomes.delivery_actions(items, _t(spark, root, "mirror_tasks"))
+    actions = _written(actions.select("seq", "pos", "task_id", "op", "action"), f"{base}/actions")
+    write_table(outcomes.delivery_quarantine(items), f"{base}/quarantine")
+    return outcomes.delivery_outcomes(items, actions)
+
+
+def missed_events(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the last event sent about each board task matches its state."""
+    return outcomes.missed_events(_built_tasks(spark, root), outcomes.delivery_items(_t(spark, root, "deliveries")))
+
+
 # --- end-to-end batch jobs ---------------------------------------------------
 
 def sync_projects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -521,6 +597,12 @@ def provision_boards(spark: SparkSession, root: str, out: str | None = None) ->
     return actions
 
 
+def run_cycle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each project after one whole sync, with its tasks; registry, snapshot and both tables are written below ``out``."""
+    names = ("channels", "board_registry", "board_tasks", "task_links", "task_runs", "mirror_projects", "mirror_tasks")
+    return cycle.project_progress(*cycle.run_cycle(*[_t(spark, root, n) for n in names], _out(spark, out, "cycle")))
+
+
 # --- streams -------------------------------------------------------------------
 
 def _stream_source(root: str, name: str) -> str:
@@ -589,4 +671,4 @@ def stream_changes(spark: SparkSession, root: str) -> DataFrame:
     query = streams.stream_changes(spark, _stream_source(root, "board_tasks"),
                                    _t(spark, root, "push_state"), f"{base}/ops", f"{base}/checkpoint")
     query.awaitTermination()
-    return spark.read.schema(CHANGE_OPS).parquet(f"{base}/ops")
+    return spark.read.schema(CHANGE_OPS).parquet(f"{base}/ops").select(*CHANGE_OPS.fieldNames())

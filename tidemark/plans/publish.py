@@ -9,7 +9,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.operators.events import classify_bodies, parse_deliveries, verify_deliveries
-from tidemark.operators.ordered import bucket_of, count_before
 from tidemark.operators.outbox import (advance_cursors, cap_tombstones, chunk_upserts,
                                        pending_tombstones, pending_upserts, sign_outbox,
                                        tombstone_envelope)
@@ -52,26 +51,17 @@ def snapshot_header(snapshot: BuiltSnapshot) -> DataFrame:
     return snapshot.boards.select(F.lit(2).alias("version"),
                                   F.lit(snapshot.generated_at).alias("generated_at"), "board_slug")
 
-def write_snapshot(snapshot: BuiltSnapshot, path: str,
-                   tasks_per_document: int = DEFAULT.tasks_per_document,
-                   bucket_width: int = DEFAULT.scan_bucket) -> str:
-    """Export as v2 JSON documents, one line each, sharded by board.
-
-    Each document declares its board, shares the snapshot's
-    ``generated_at`` and lists the board's tasks in source order; a board
-    with no tasks still gets a document with ``tasks = []``.  A board larger
-    than ``tasks_per_document`` is split across several documents that all
-    declare it, so no document (and no task) has to hold an unbounded board.
-    Spark writes ``_SUCCESS`` only after every shard is committed.
+def write_snapshot(snapshot: BuiltSnapshot, path: str) -> str:
+    """Export as v2 JSON documents, one line each.
+
+    Every document holds one task and declares its board; a board without
+    tasks has one document with ``tasks = []``.  All share the snapshot's
+    ``generated_at``.  So no row grows with a board, whatever its size.  Spark
+    writes ``_SUCCESS`` only after every shard is committed.
     """
-    ranked = count_before(snapshot.tasks, ["board_slug"], ["ord"], F.lit(True), "_rank",
-                          bucket_of("ord", bucket_width))
-    parts = ranked.withColumn("_part", F.floor(F.col("_rank") / tasks_per_document))
     task = F.struct(*[F.col(c) for c in SNAPSHOT_TASK_FIELDS])
-    docs = parts.groupBy("board_slug", "_part").agg(
-        F.sort_array(F.collect_list(F.struct("ord", task.alias("t")))).alias("_items"))
-    docs = docs.select("board_slug", F.transform("_items", lambda x: x["t"]).alias("tasks"))
-    empty = (snapshot.boards.join(docs.select("board_slug").distinct(), "board_slug", "left_anti")
+    docs = snapshot.tasks.select("board_slug", F.array(task).alias("tasks"))
+    empty = (snapshot.boards.join(snapshot.tasks.select("board_slug").distinct(), "board_slug", "left_anti")
              .select("board_slug", F.array().cast(docs.schema["tasks"].dataType).alias("tasks")))
     out = docs.unionByName(empty).select(
         F.lit(2).alias("version"), F.array("board_slug").alias("boards"),

@@ -60,6 +60,10 @@ TOOL_CALLS = _struct(("seq", L), ("tool", S), ("discord_channel_id", S), ("new_n
                      ("assignee", S), ("body", S), ("parents", S), ("children", S),
                      ("latest_summary", S))
 
+POLLS = _struct(("poll_seq", L), ("generated_at", S))
+
+POLL_TASKS = _struct(("poll_seq", L), ("task_id", S), ("board_slug", S), ("updated_at", S))
+
 TABLES: dict[str, T.StructType] = {
     "channels": CHANNELS,
     "board_registry": BOARD_REGISTRY,
@@ -73,6 +77,8 @@ TABLES: dict[str, T.StructType] = {
     "mirror_projects": MIRROR_PROJECTS,
     "push_state": PUSH_STATE,
     "tool_calls": TOOL_CALLS,
+    "polls": POLLS,
+    "poll_tasks": POLL_TASKS,
 }
 
 # One task as it travels inside a snapshot document or a webhook body.  In

@@ -9,12 +9,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-# Keyed stream state lives in RocksDB on the executors' local disks, checkpointed
-# to the query's checkpoint folder, instead of on the JVM heap: the change
-# stream keeps one entry per task for good.
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # Target bytes of one scan split and of one shuffle partition after adaptive
 # coalescing: small enough for a task to sort or aggregate in memory.
 PARTITION_BYTES = 128 * 1024 * 1024
@@ -47,8 +41,6 @@ def build_session(master: str = "local[*]", app_name: str = "tidemark",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES))
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
-        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")

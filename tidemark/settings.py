@@ -39,8 +39,6 @@ class Settings:
     failure_limit: int = 5
     # Rows per bucket of the order column in skew-safe ordered scans.
     scan_bucket: int = 1 << 16
-    # Largest number of tasks written into one exported snapshot document.
-    tasks_per_document: int = 100_000
 
 
 DEFAULT = Settings()

@@ -47,84 +47,3 @@ def board_counts(source: BoardSource) -> DataFrame:
     n_runs = source.runs.groupBy("board_slug").agg(F.count(F.lit(1)).alias("n_runs"))
     return (n_tasks.join(n_links, "board_slug", "left").join(n_runs, "board_slug", "left")
             .fillna(0, ["n_links", "n_runs"]))
-
-
-# One row read from a board file: which table it came from and its columns.
-_FILE_ROWS = ("kind string, board_slug string, ord long, id string, title string, body string, "
-              "assignee string, status string, priority string, created_at long, started_at long, "
-              "completed_at long, result string, parent_id string, child_id string, task_id string, "
-              "summary string, outcome string, ended_at long")
-
-_TASK_COLS = ["id", "title", "body", "assignee", "status", "priority", "created_at", "started_at",
-              "completed_at", "result"]
-
-
-def _read_board_file(batches):
-    """Open each board's SQLite file from its bytes and emit its rows.
-
-    Runs inside the tasks of ``mapInPandas``: one file is one board, read
-    with the standard library.  A file without a links or runs table simply
-    emits none of those rows.
-    """
-    import sqlite3
-
-    import pandas as pd
-
-    columns = [c.split()[0] for c in _FILE_ROWS.split(", ")]
-    for batch in batches:
-        out = []
-        for slug, content in zip(batch["board_slug"], batch["content"]):
-            con = sqlite3.connect(":memory:")
-            try:
-                con.deserialize(bytes(content))
-                tables = {r[0] for r in con.execute("SELECT name FROM sqlite_master WHERE type = 'table'")}
-                if "tasks" in tables:
-                    for row in con.execute("SELECT rowid, " + ", ".join(_TASK_COLS) + " FROM tasks ORDER BY rowid"):
-                        out.append({"kind": "task", "board_slug": slug, "ord": row[0],
-                                    **dict(zip(_TASK_COLS, row[1:]))})
-                if "task_links" in tables:
-                    for parent, child in con.execute("SELECT parent_id, child_id FROM task_links"):
-                        out.append({"kind": "link", "board_slug": slug, "parent_id": parent, "child_id": child})
-                if "task_runs" in tables:
-                    for task, summary, outcome, ended in con.execute(
-                            "SELECT task_id, summary, outcome, ended_at FROM task_runs"):
-                        out.append({"kind": "run", "board_slug": slug, "task_id": task, "summary": summary,
-                                    "outcome": outcome, "ended_at": ended})
-            finally:
-                con.close()
-        frame = pd.DataFrame(out, columns=columns)
-        for c in ("ord", "created_at", "started_at", "completed_at", "ended_at"):
-            frame[c] = frame[c].astype("Int64")
-        for c in ("id", "title", "body", "assignee", "status", "priority", "result", "parent_id", "child_id",
-                  "task_id", "summary", "outcome"):
-            frame[c] = frame[c].astype("string")
-        yield frame
-
-
-def read_board_files(spark, root: str, exclude: Iterable[str] = (), stage_as: str | None = "board-files",
-                     check: bool = True) -> BoardSource:
-    """Ingest boards landed as ``<root>/<slug>/kanban.db`` SQLite files.
-
-    The files are listed by Spark (``binaryFile``), excluded boards are
-    dropped by path before any content is read, and each file is opened in
-    a task.  ``ord`` is a task's row position in its board file.  The rows
-    of all three tables come out of one pass and are staged under the
-    checkpoint folder, then split.  Fails when no board file is found.
-    """
-    from tidemark.schemas import BOARD_TASKS, TASK_LINKS, TASK_RUNS
-    from tidemark.session import stage
-
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "kanban.db").load(root))
-    for slug in exclude:
-        files = files.where(~F.col("path").endswith(f"/{slug}/kanban.db"))
-    files = files.select(F.regexp_extract("path", r"([^/]+)/kanban\.db$", 1).alias("board_slug"), "content")
-    if check and files.select("board_slug").isEmpty():
-        raise NoBoardsError(f"no board file under {root}")
-    rows = files.mapInPandas(_read_board_file, _FILE_ROWS)
-    if stage_as:
-        rows = stage(rows, stage_as)
-    tasks = rows.where(F.col("kind") == "task").select(*BOARD_TASKS.fieldNames())
-    links = rows.where(F.col("kind") == "link").select(*TASK_LINKS.fieldNames())
-    runs = rows.where(F.col("kind") == "run").select(*TASK_RUNS.fieldNames())
-    return BoardSource(tasks.select("board_slug").distinct(), tasks, links, runs)

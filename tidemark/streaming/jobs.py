@@ -4,25 +4,22 @@ change suppression."""
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.operators.changes import ABSENT_SUMMARY
+from tidemark.operators.ordered import bucket_of, count_before, last_value_before
 from tidemark.operators.outbox import CLOSED
 from tidemark.operators.snapshots import normalize_tasks
 from tidemark.plans.events import replay_ops, shaped_ops
 from tidemark.plans.sync import SnapshotInput, apply_change_set, delta_change_set
-from tidemark.schemas import BOARD_TASKS, DELIVERIES, MIRROR_TASKS, SNAPSHOTS
-from tidemark.session import ROCKSDB_STATE_STORE, STATE_STORE_KEY, staged
+from tidemark.schemas import BOARD_TASKS, DELIVERIES, MIRROR_TASKS, PUSH_STATE, SNAPSHOTS
+from tidemark.session import staged
 from tidemark.settings import DEFAULT, Settings
 from tidemark.streaming.versions import TableVersions, Version
 
-HDFS_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-
 # Versions written by one micro-batch are numbered batch_id * STEP + step, so
 # a batch that applies several snapshot generations still commits in order.
 STEP = 1_000_000
@@ -247,83 +244,63 @@ CHANGE_OPS = T.StructType([
     T.StructField("task_id", T.StringType()), T.StructField("ord", T.LongType()),
     T.StructField("op", T.StringType()), T.StructField("updated_at", T.StringType()),
 ])
-CHANGE_STATE = T.StructType([
-    T.StructField("pushed", T.StringType()), T.StructField("tombstoned", T.BooleanType()),
-])
-
 
-def change_suppressor(closed: tuple[str, ...] = CLOSED):
-    """The per-task fold of the change stream.
+def change_ops(tasks: DataFrame, state: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """The operations that a batch of raw board rows asks for, and the push state of its tasks after it.
 
-    State is (value last pushed, tombstoned).  A closed row emits a tombstone
-    unless one was sent, then marks the task tombstoned and forgets the
-    pushed value; any other row emits an upsert when its ``updated_at``
-    differs from the pushed value, and records it.  Tombstoned never clears.
-    A task seen for the first time starts from its row's stored push state.
-
-    The fold is built inside this function so that it travels to the Python
-    workers by value, without the workers having to import this package.
+    Rows of a task follow each other by ``ord``.  A closed one emits a tombstone
+    unless one was sent before; any other emits an upsert when its
+    ``updated_at`` differs from the value last pushed.  What was last pushed is
+    the ``updated_at`` of the row before (none after a closed one), and the
+    tombstoned flag is set by the first closed row for good, so no row needs
+    the outcome of the one before it.  ``state`` has the push state of the
+    tasks before the batch.
     """
-    def suppress(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(rows) > 1 and not rows["ord"].is_monotonic_increasing:
-            rows = rows.sort_values("ord", kind="stable")
-        if state.exists:
-            pushed, tombstoned = state.get
-            started = True
-        else:
-            pushed, tombstoned, started = None, False, False
-        ords, ops, values = [], [], []
-        for status, updated_at, ord_, init_pushed, init_tomb in zip(
-                rows["status"].tolist(), rows["updated_at"].tolist(), rows["ord"].tolist(),
-                rows["_pushed"].tolist(), rows["_tombstoned"].tolist()):
-            if not started:
-                pushed = None if pd.isna(init_pushed) else init_pushed
-                tombstoned = False if pd.isna(init_tomb) else bool(init_tomb)
-                started = True
-            if status in closed:
-                if not tombstoned:
-                    ords.append(ord_)
-                    ops.append("tombstone")
-                    values.append(None)
-                tombstoned, pushed = True, None
-            elif pushed is None or updated_at != pushed:
-                ords.append(ord_)
-                ops.append("upsert")
-                values.append(updated_at)
-                pushed = updated_at
-        state.update((pushed, bool(tombstoned)))
-        yield pd.DataFrame({"task_id": [key[0]] * len(ords), "ord": ords, "op": ops, "updated_at": values})
-
-    return suppress
-
-
-def change_ops(tasks: DataFrame, push_state: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """The stateful change suppression over a (streaming) DataFrame of raw
-    board rows, seeded with the stored push state."""
-    shaped = normalize_tasks(tasks, settings.now).select("task_id", "ord", "status", "updated_at")
-    seed = push_state.select("task_id", F.col("updated_at").alias("_pushed"),
-                             F.col("tombstoned").alias("_tombstoned"))
-    joined = shaped.join(seed, "task_id", "left")
-    return joined.groupBy("task_id").applyInPandasWithState(
-        change_suppressor(), CHANGE_OPS, CHANGE_STATE, "append", GroupStateTimeout.NoTimeout)
+    rows = normalize_tasks(tasks, settings.now).select(
+        "task_id", "ord", F.col("status").isin(*CLOSED).alias("closed"), "updated_at").where(F.col("task_id").isNotNull())
+    bucket = bucket_of("ord", settings.scan_bucket)
+    previous = F.struct("closed", "updated_at")
+    scanned = last_value_before(rows, ["task_id"], ["ord"], previous, "_before", bucket)
+    scanned = count_before(scanned, ["task_id"], ["ord"], F.col("closed"), "_gone", bucket)
+    old = state.select("task_id", F.col("updated_at").alias("_pushed"), F.coalesce("tombstoned", F.lit(False)).alias("_tombstoned"))
+    known = scanned.join(old, "task_id", "left")
+    pushed = F.when(F.col("_before").isNull(), F.col("_pushed")).when(~F.col("_before.closed"), F.col("_before.updated_at"))
+    tombstoned = (F.col("_gone") > 0) | F.coalesce("_tombstoned", F.lit(False))
+    due = F.when(F.col("closed"), ~tombstoned).otherwise(~F.col("updated_at").eqNullSafe(pushed) | pushed.isNull())
+    ops = known.where(due).select("task_id", "ord", F.when(F.col("closed"), "tombstone").otherwise("upsert").alias("op"),
+                                  F.when(~F.col("closed"), F.col("updated_at")).alias("updated_at"))
+    last = rows.groupBy("task_id").agg(F.max(F.struct("ord", "closed", "updated_at")).alias("_last"), F.max("closed").alias("_any"))
+    after = last.join(old, "task_id", "left").select(
+        "task_id", F.when(~F.col("_last.closed"), F.col("_last.updated_at")).alias("updated_at"),
+        (F.col("_any") | F.coalesce("_tombstoned", F.lit(False))).alias("tombstoned"))
+    return ops, after
 
 
 def stream_changes(spark: SparkSession, board_tasks: str, push_state: DataFrame, output: str,
                    checkpoint: str, settings: Settings = DEFAULT, available_now: bool = True,
                    max_files_per_trigger: int | None = None, interval: str | None = None):
-    """Emit per-task upsert and tombstone ops from the raw board stream into
-    a Parquet sink.  State lives in the checkpoint, so a restart emits
-    nothing twice; it never expires, like the tombstoned set it replaces, so
-    a new query keeps it in the RocksDB state store rather than on the heap
-    (a query restarted from a checkpoint keeps the store it was started with)."""
-    if spark.conf.get(STATE_STORE_KEY, None) in (None, "", HDFS_STATE_STORE):
-        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    """Emit per-task upsert and tombstone ops from the raw board stream to
+    ``<output>/batch=<id>``.
+
+    The push state, seeded by ``push_state``, is a table in hash buckets below
+    the checkpoint.  A batch rewrites only the buckets of its tasks, after its
+    ops are written, and a replayed batch starts from the same state and writes
+    the same ops again, so a restart neither loses nor repeats any.
+    """
     reader = spark.readStream.schema(BOARD_TASKS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    ops = change_ops(reader.parquet(board_tasks), push_state, settings)
-    writer = (ops.writeStream.format("parquet").outputMode("append")
-              .option("path", output).option("checkpointLocation", checkpoint))
+    versions = TableVersions(spark, f"{checkpoint}/push_state", PUSH_STATE)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        current = _start(versions, push_state, batch_id)
+        buckets = versions.buckets_of(current, batch.select(F.col("id").alias("task_id")).where(F.col("id").isNotNull()))
+        state = versions.read(current, buckets)
+        ops, after = change_ops(batch, state, settings)
+        ops.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        kept = state.join(after.select("task_id"), "task_id", "left_anti")
+        versions.commit(batch_id * STEP, kept.unionByName(after), base=current, buckets=buckets)
+        versions.forget(before=current.number)
+
+    writer = reader.parquet(board_tasks).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
