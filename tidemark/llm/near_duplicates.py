@@ -8,7 +8,7 @@ different pairs; the full shingle sets decide the rest, and links join into comp
 Two things keep long lists from growing into all pairs. A class enters only the lists of its rarest
 values: similar sketches share more values than they can leave out, so they meet there, while a passage
 that many documents quote is not rare. And in each list a few members are compared with all others first,
-which connects a large group of copies. Where a list still holds unconnected classes, the full sets of
+which connects a large group of copies. Where a long list still holds unconnected classes, the full sets of
 its members make finer lists, again of the rarest shingles, which are worked off in rounds that leave
 out connected pairs. A 64-bit signature tells most unrelated pairs apart before they leave a list.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected_components
 from tidemark.llm.dense import dense_sums
 from tidemark.llm.words import mixed, shingle_hashes, text_blocks, word_hashes
-from tidemark.session import stage
+from tidemark.session import stage, staged
 
 #: Buckets in which retained values are counted to tell rare from common: 4 MB at any input size.
 COUNT_BUCKETS = 1 << 20
@@ -34,6 +34,8 @@ COUNT_BUCKETS = 1 << 20
 SHINGLE_BUCKETS = 1 << 18
 #: Signature bits in which similar documents may differ; unrelated ones differ in 32 of the 64 on average.
 MOST_DIFFERING = 22
+#: Members up to which a list of sketches is compared whole; longer ones go on with full sets.
+WHOLE_LISTS = 32
 #: Bits of the table that tells which documents' full sets a round needs: 65,536 rows of 64.
 FLAG_BITS = 1 << 22
 
@@ -161,7 +163,15 @@ def finer_lists(lists: DataFrame, documents: DataFrame, similarity: Similarity)
     shingles of the set: where two sets first meet, none of these is shared.
     """
     classes = lists.select("id", "n", "signature", "place", "component").distinct()
-    sets = stage(shingle_sets(_mostly_in(documents, classes), similarity), "sets")
+    with staged(shingle_sets(_mostly_in(documents, classes.select("id")), similarity), "sets") as sets:
+        postings = stage(_rarest_shingles(sets, similarity).join(classes.select("id"), "id", "left_semi"), "postings")
+    # Most shingles are in one set only: they go before anything else is joined.
+    lengths = postings.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
+    return postings.join(lengths, "value").join(classes, "id")
+
+
+def _rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """``id``, ``value`` and ``before`` of the shingles that list each of the ``sets``."""
     counts = dense_sums(sets, SHINGLE_BUCKETS, _count_shingles)
     shared = sets.sparkSession.sparkContext.broadcast(counts)
 
@@ -176,9 +186,7 @@ def finer_lists(lists: DataFrame, documents: DataFrame, similarity: Similarity)
             before = np.concatenate([np.arange(n) for n in [0, *sizes]])
             yield pa.RecordBatch.from_pydict({"id": np.repeat(ids, sizes), "value": np.concatenate(kept), "before": before})
 
-    postings = sets.mapInArrow(rarest, "id long, value long, before long").join(classes, "id")
-    lengths = postings.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
-    return postings.join(lengths, "value")
+    return sets.mapInArrow(rarest, "id long, value long, before long")
 
 
 def _count_shingles(total: np.ndarray, batch: pa.RecordBatch) -> None:
@@ -236,18 +244,19 @@ def _mostly_in(documents: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that are similar by their full sets."""
+def _connected(pairs: DataFrame, documents: DataFrame, similarity: Similarity, components: DataFrame | None) -> DataFrame:
+    """``components`` joined further by the pairs that are similar by their full sets."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    sets = stage(shingle_sets(_mostly_in(documents, ids), similarity), "sets")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     united = F.size("shingles_a") + F.size("shingles_b") - shared
-    return (
-        pairs.join(_side(sets, "b", "shingles"), "b")
-        .join(_side(sets, "a", "shingles"), "a")
-        .where(shared * 100 >= united * similarity.percent)
-        .select("a", "b")
-    )
+    with staged(shingle_sets(_mostly_in(documents, ids), similarity), "sets") as sets:
+        links = (
+            pairs.join(_side(sets, "b", "shingles"), "b")
+            .join(_side(sets, "a", "shingles"), "a")
+            .where(shared * 100 >= united * similarity.percent)
+            .select("a", "b")
+        )
+        return connected_components(links if components is None else links.union(components))
 
 
 def _unfinished(lists: DataFrame, until: int, components: DataFrame | None) -> DataFrame | None:
@@ -282,11 +291,11 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     while lists is not None:
         pairs = stage(_likely(_pairs(lists, since, until, similarity), classes, similarity), "pairs")
         if not pairs.isEmpty():
-            links = _confirmed(pairs, documents, similarity)
-            components = connected_components(links if components is None else links.union(components))
+            components = _connected(pairs, documents, similarity, components)
         lists = _unfinished(lists, until, components)
-        if lists is not None and since == 0 and not finer:
+        if lists is not None and until >= WHOLE_LISTS and not finer:
             lists, finer = stage(finer_lists(lists, documents, similarity), "lists"), True
+            since, until = 0, 4
         else:
             since, until = until, until * 8
 
