@@ -10,6 +10,7 @@ themselves alternate, so their running lengths are the offsets.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -57,16 +58,24 @@ MORE_RULES = (
 RULES = BASE_RULES + MORE_RULES
 
 SCANNED = "blob string, rule string"
-FINDINGS = "blob string, kind string, start long, end long"
+FINDINGS = "blob string, rule string, kind string, start long, end long"
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """Folders of an earlier run's ledger: pairs scanned so far, and findings."""
+    """Tables of earlier runs: pairs of content and rule scanned so far, and findings."""
 
     scanned: tuple[str, ...] = ()
     findings: tuple[str, ...] = ()
 
+    @classmethod
+    def below(cls, spark: SparkSession, folder: str) -> Ledger:
+        """What finished runs have left below ``folder``; runs that broke off don't count."""
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*/scanned/_SUCCESS")
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+        runs = sorted(str(status.getPath().getParent().getParent()) for status in found)
+        return cls(tuple(f"{run}/scanned" for run in runs), tuple(f"{run}/findings" for run in runs))
+
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         def table(paths: tuple[str, ...], schema: str) -> DataFrame:
             return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
@@ -101,7 +110,7 @@ def _matches(rule: Rule, text: Column) -> Column:
 
 
 def scan_contents(contents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Findings (``blob``, ``kind``, ``start``, ``end``) in distinct ``contents`` (``blob``, ``text``, ``todo``).
+    """Findings (``blob``, ``rule``, ``kind``, ``start``, ``end``) in distinct ``contents`` (``blob``, ``text``, ``todo``).
 
     ``todo`` lists the rule ids to apply. Offsets are code points, ``end`` exclusive; matches of one
     kind don't overlap and are taken from the left.
@@ -109,6 +118,7 @@ def scan_contents(contents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     per_rule = F.array(
         *[
             F.struct(
+                F.lit(_rule_id(r)).alias("rule"),
                 F.lit(r.kind).alias("kind"),
                 F.when(F.array_contains("todo", _rule_id(r)), _matches(r, F.col("text"))).alias("spans"),
             )
@@ -118,21 +128,21 @@ def scan_contents(contents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     along = Window.partitionBy("blob", "kind").orderBy("i")
     return (
         contents.select("blob", F.inline(F.filter(per_rule, lambda x: x["spans"].isNotNull())))
-        .select("blob", "kind", F.posexplode("spans").alias("i", "span"))
-        .select("blob", "kind", "i", "span.*")
+        .select("blob", "rule", "kind", F.posexplode("spans").alias("i", "span"))
+        .select("blob", "rule", "kind", "i", "span.*")
         .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(along).cast("long"))
         .where("counts")
-        .select("blob", "kind", (F.col("end") - F.col("size")).alias("start"), "end")
+        .select("blob", "rule", "kind", (F.col("end") - F.col("size")).alias("start"), "end")
     )
 
 
 def update_ledger(
-    versions: DataFrame, ledger: Ledger = Ledger(), rules: tuple[Rule, ...] = RULES
+    versions: DataFrame, ledger: Ledger = Ledger(), rules: tuple[Rule, ...] = RULES, folder: str | None = None
 ) -> Ledger:
     """Scans what ``versions`` (``blob``, ``text``) hold that ``ledger`` has not seen.
 
-    New pairs and findings are written below ``spark.checkpoint.dir``, findings first, so a run that
-    breaks off is simply done again. Returns the ledger with the new folders.
+    New pairs and findings are written below ``folder``, or else ``spark.checkpoint.dir``, findings first, so a
+    run that breaks off is simply done again. Returns the ledger with the new folders.
     """
     spark = versions.sparkSession
     known = ledger.read(spark)[0].groupBy("blob").agg(F.collect_set("rule").alias("known"))
@@ -143,7 +153,7 @@ def update_ledger(
         every = F.array_except(every, F.coalesce("known", F.array().cast("array<string>")))
     unseen = unseen.withColumn("todo", every).where(F.size("todo") > 0)
 
-    folder = scratch_path(spark, "secret-ledger")
+    folder = f"{folder.rstrip('/')}/{uuid.uuid4().hex}" if folder else scratch_path(spark, "secret-ledger")
     scan_contents(unseen, rules).write.parquet(f"{folder}/findings")
     pairs = versions.select("blob").distinct().withColumn("rule", F.explode(F.array(*[F.lit(_rule_id(r)) for r in rules])))
     if ledger.scanned:
@@ -161,21 +171,27 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def scan_secrets(documents: DataFrame, ledger: Ledger = Ledger(), rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def scan_secrets(documents: DataFrame, ledger_folder: str | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Secrets of every row of ``documents`` (``doc_id``, ``text``; other columns are ignored).
 
     Returns ``doc_id``, the counts ``n_assign``, ``n_access`` and ``n_hex``, ``base_sha256`` (hash of the
     spans of these three kinds, listed as ``kind:start:end`` by start and then kind) and ``spans`` (those of
     all kinds, listed alike). Null texts count as empty; rows that repeat are each returned.
+
+    With a ``ledger_folder``, which has to be shared by all executors, contents that an earlier run has scanned by
+    the same version of a rule are not scanned again, and this run's findings are left there for the next one.
     """
+    spark = documents.sparkSession
+    ledger = Ledger.below(spark, ledger_folder) if ledger_folder else Ledger()
     addressed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "blob", F.sha2("text", 256)
     )
-    findings = update_ledger(addressed.select("blob", "text"), ledger, rules).read(documents.sparkSession)[1]
+    every = update_ledger(addressed.select("blob", "text"), ledger, rules, ledger_folder).read(spark)[1]
+    findings = every.where(F.col("rule").isin([_rule_id(r) for r in rules]))
     order = reduce(lambda c, r: c.when(F.col("kind") == r[1].kind, r[0]), enumerate(rules), F)
     base_kinds = [r.kind for r in BASE_RULES]
     per_blob = (
-        findings.distinct()
+        findings.drop("rule").distinct()
         .groupBy(F.col("blob").alias("found"))
         .agg(F.array_sort(F.collect_list(F.struct("start", order.alias("order"), "kind", "end"))).alias("all"))
         .withColumn("base", F.filter("all", lambda s: s["kind"].isin(base_kinds)))
