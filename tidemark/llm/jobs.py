@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,12 @@ from tidemark.llm.near_duplicates import Similarity
 from tidemark.session import stage
 
 
+@cache
+def surrogate_key() -> str:
+    """The key that decides surrogates: SURROGATE_KEY in the environment, else one drawn at random for this process."""
+    return os.environ.get("SURROGATE_KEY") or os.urandom(32).hex()
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
@@ -87,7 +94,7 @@ def quality_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def without_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its personal data replaced by surrogates."""
-    return surrogates.replace_personal_data(_table(spark, root, "documents"), os.environ.get("SURROGATE_KEY", "local"))
+    return surrogates.replace_personal_data(_table(spark, root, "documents"), surrogate_key())
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:

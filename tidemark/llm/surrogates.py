@@ -3,7 +3,8 @@
 Detected entities get replacements derived from a secret key: digits stay digits and letters stay
 letters of their script in the format found, names keep their script and the gender that their title tells.
 The same entity gets the same surrogate everywhere, so references stay intact: given and family names have
-surrogates of their own, and a name found by its title is also replaced where it stands without one. Surrogates are checked against
+surrogates of their own, and a name found by its title or by a common given name is also replaced where it stands
+alone. Surrogates are checked against
 each other and against all entities found, and drawn again until they are distinct.
 """
 
@@ -15,13 +16,32 @@ from pyspark.sql import functions as F
 from tidemark.session import stage
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
-ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
-CARD = r"(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?![\p{L}\d])"
-PHONE = r"(?<![\d+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)"
+OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: Four octets, unless they are the number of a version or a section.
+ADDRESS = rf"(?<![\d.vV])(?<!(?i:version|release|build|section)[ :]{{1,2}})(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
+#: Digits in a row or in the groups printed on cards, of which the first is no year; the check digit has to fit too.
+CARD = r"(?<![\p{L}\d])(?:\d{13,19}|(?!19|20)\d{4}(?:(?: \d{4}){3}(?: \d{3})?|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5}))(?![\p{L}\d])"
+PHONE = r"(?<![\d+(])(?<!\d{4}-\d{2}-)(?!(?:(?:19|20)\d\d[ .-]){2}(?:19|20)\d\d(?!\d))(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)"
 SOCIAL = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
 ACCOUNT = r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])"
 WOMAN, MAN = r"(?:Mrs|Ms|Miss|Frau|Mme|Sra)\.?", r"(?:Mr|Herr|Sr)\.?"
-PERSON = rf"(?<!\p{{L}})(?:{WOMAN}|{MAN}) \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?"
+TITLES = rf"(?:(?:{WOMAN}|{MAN}|(?:Dr|Prof|Mx)\.?) ){{1,2}}"
+#: Common given names, by which people are found who have no title.
+GIVEN_WOMEN = (
+    "Alice Amanda Amy Andrea Angela Anna Anne Barbara Carmen Caroline Catherine Christine Claudia Deborah Diana Elena Elizabeth "
+    "Emily Emma Eva Hannah Isabel Jane Jennifer Jessica Joan Julia Julie Karen Katharina Laura Linda Lisa Lucia Margaret Maria Marie "
+    "Mary Michelle Monika Nancy Nicole Patricia Petra Rachel Rebecca Sandra Sarah Sophie Stephanie Susan Sylvia Teresa Ursula"
+).split()
+GIVEN_MEN = (
+    "Alexander Andreas Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David Dennis Edward Eric Fernando "
+    "Francisco François Frank George Gerald Gregory Hans Heinrich Henry Jacques James Jason Javier Jeffrey John Jonathan Joseph José "
+    "Juan Jürgen Kenneth Kevin Klaus Luis Manuel Martin Matthew Michael Miguel Nicholas Patrick Paul Pedro Peter Philippe Pierre "
+    "Richard Robert Ronald Stefan Stephen Steven Thomas Timothy William Wolfgang"
+).split()
+GIVEN = f"(?=[A-Z])(?:{'|'.join(GIVEN_WOMEN + GIVEN_MEN)})"
+#: A name in any of the forms Smith, SMITH, McDonald, O'Neil and Jean-Luc.
+NAME = r"\p{Lu}(?:\p{L}+|(?=['’-]\p{Lu}))(?:['’-]\p{Lu}\p{L}+)*"
+PERSON = rf"(?<![\p{{L}}\p{{N}}])(?:{TITLES}{NAME}(?:(?: \p{{Lu}}\.)? {NAME})?|{GIVEN}(?: \p{{Lu}}\.)? {NAME})(?!\p{{L}})"
 
 #: Kinds in the order in which they are tried at a place.
 KINDS = {
@@ -30,10 +50,10 @@ KINDS = {
 }
 ENTITY = "|".join(KINDS.values())
 #: A capitalised word, which may be one of the names found in its text.
-WORD = r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}+(?!\p{L})"
+WORD = rf"(?<![\p{{L}}\p{{N}}]){NAME}(?!\p{{L}})"
 UNNAMED = "|".join(pattern for kind, pattern in KINDS.items() if kind != "person")
 #: What every entity holds some of; most texts have none and are told apart quickly.
-HINT = rf"[\p{{N}}@]|(?:{WOMAN}|{MAN}) "
+HINT = rf"[\p{{N}}@]|{TITLES}|{GIVEN} "
 
 LATIN, CYRILLIC, GREEK = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω"
 WOMEN = "Ada Clara Edith Flora Greta Helen Ida Julia Laura Marta Nora Olga Paula Rosa Sofia Vera".split()
@@ -83,7 +103,7 @@ def _name_in_script(entity: Column, kind: str, names: list[str], digest: Column,
     name = _name(names, digest, draw)
     for script, others in NAMES[kind].items():
         name = F.when(entity.rlike(rf"\p{{Is{script}}}"), _name(others, digest, draw)).otherwise(name)
-    return name
+    return F.when(entity == F.upper(entity), F.upper(name)).otherwise(name)
 
 
 def _mail_name(name: Column, digest: Column, draw: Column) -> Column:
@@ -95,11 +115,11 @@ def _mail_name(name: Column, digest: Column, draw: Column) -> Column:
 def surrogate(entity: Column, kind: Column, draw: Column, key: str) -> Column:
     """The replacement of an entity at its ``draw``-th try."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, draw, F.lower(entity)), 512)
-    title = F.regexp_extract(entity, rf"^(?:{WOMAN}|{MAN}) ", 0)
+    title = F.regexp_extract(entity, f"^{TITLES}", 0)
     given = F.when(entity.rlike(f"^{WOMAN} "), _pick(WOMEN, _number(digest, F.lit(0)))).otherwise(
         _pick(MEN, _number(digest, F.lit(0)))
     )
-    full = F.size(F.split(entity, " ")) > 2
+    full = F.contains(F.regexp_replace(entity, f"^{TITLES}", ""), F.lit(" "))
     # Private addresses first; later draws also take reserved ones, which are fifteen times as many.
     network = F.when(draw == 0, "10").otherwise((_number(digest, F.lit(3)) % 15 + 240).cast("string"))
     octets = F.array_join(F.array(network, *[_number(digest, F.lit(i)).cast("string") for i in range(3)]), ".")
@@ -155,13 +175,14 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
 def _found(text: Column, places: Column) -> Column:
     """Entities among the ``places`` of a text with their kinds, and the names of the people in it."""
     def names(person: Column) -> Column:
-        parts = F.split(person, " ")
+        parts = F.filter(F.split(F.regexp_replace(person, f"^{TITLES}", ""), " "), lambda part: ~part.endswith("."))
         family = F.struct(F.element_at(parts, -1).alias("entity"), F.lit("family").alias("kind"))
-        given = F.struct(parts[1].alias("entity"), F.when(person.rlike(f"^{WOMAN} "), "woman").otherwise("man").alias("kind"))
-        return F.when(F.size(parts) > 2, F.array(given, family)).otherwise(F.array(family))
+        is_woman = person.rlike(f"^{WOMAN} ") | (~person.rlike(f"^{MAN} ") & F.initcap(parts[0]).isin(GIVEN_WOMEN))
+        given = F.struct(parts[0].alias("entity"), F.when(is_woman, "woman").otherwise("man").alias("kind"))
+        return F.when(F.size(parts) > 1, F.array(given, family)).otherwise(F.array(family))
 
     unnamed = F.transform(
-        F.filter(places, lambda e: ~e.rlike(f"^{WORD}$")),
+        F.filter(places, lambda e: ~e.rlike(f"^{WORD}$") & (~e.rlike(f"^{CARD}$") | F.call_function("luhn_check", F.regexp_replace(e, "[ -]", "")))),
         lambda e: F.struct(e.alias("entity"), F.coalesce(_kind(e), F.lit("other")).alias("kind")),
     )
     return F.concat(unnamed, F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSON), F.lit(0)), names)))
@@ -170,7 +191,7 @@ def _found(text: Column, places: Column) -> Column:
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with the personal data of their ``text`` replaced, and ``n_entities``, the places replaced.
 
-    All columns stay; ``n_chars``, where there is one, follows the new text. Rows without entities, null and
+    All columns stay, but for one that is named ``n_entities`` already; ``n_chars``, where there is one, follows the new text. Rows without entities, null and
     empty texts among them, are passed on as they are. Repeated rows are each returned. ``key`` decides the
     surrogates: keep it secret, and keep it to get the same ones in a later run.
     """
@@ -200,7 +221,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         def is_name(e: Column) -> Column:
             return e.rlike(f"^{WORD}$") & F.col("by_entity")[e].isNotNull()
 
-        follows = (i > 0) & (F.col("gaps")[i] == " ") & is_name(place) & is_name(F.get("places", i - 1))
+        follows = (i > 0) & F.col("gaps")[i].rlike(r"^ (?:\p{Lu}\. )?$") & is_name(place) & is_name(F.get("places", i - 1))
         return F.col("by_entity")[place].isNotNull() & ~F.coalesce(follows, F.lit(False))
 
     def output(df: DataFrame, text: Column, n_entities: Column) -> DataFrame:
@@ -208,5 +229,5 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         kept = [new.get(c, F.col("row")[c]) if text is not None else F.col("row")[c] for c in columns]
         return df.select(*[c.alias(name) for c, name in zip(kept, columns)], n_entities.cast("int").alias("n_entities"))
 
-    changed = touched.join(maps, "hash").withColumn("gaps", gaps).withColumn("new_text", replaced)
+    changed = touched.join(maps, "hash", "left").withColumn("gaps", gaps).withColumn("new_text", replaced)
     return output(rows.where(~has_any), None, F.lit(0)).unionByName(output(changed, F.col("new_text"), F.size(F.filter("places", begins))))
