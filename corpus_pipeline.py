@@ -6,12 +6,10 @@ Each stage takes the documents that the one before it kept. All but the last ret
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.jobs import tokenizer_file
+from tidemark.llm.jobs import surrogate_key, tokenizer_file
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import quality_scores
@@ -48,8 +46,8 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, root: str) -> Da
 
 
 def hide_personal_data(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Replaces personal data by surrogates; SURROGATE_KEY in the environment is the key that decides them."""
-    return replace_personal_data(documents, os.environ.get("SURROGATE_KEY", "local")).select(*documents.columns)
+    """Replaces personal data by surrogates; see ``surrogate_key`` for the key that decides them."""
+    return replace_personal_data(documents, surrogate_key()).select(*documents.columns)
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
