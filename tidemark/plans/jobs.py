@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.operators import (audit, changes, commands, events, outbox, outcomes, resolve, snapshots, timelines,
+from tidemark.operators import (audit, changes, commands, events, moves, outbox, outcomes, resolve, snapshots, timelines,
                                 tool_log, trees)
 from tidemark.operators.merge import merge_replace as _merge_replace
 from tidemark.operators.merge import merge_upsert as _merge_upsert
@@ -449,6 +449,20 @@ def corrected_channels(spark: SparkSession, root: str, out: str | None = None) -
     return _written(tool_log.correct_channels(channels, states), _out(spark, out, "corrected-channels"))
 
 
+def move_boards(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What becomes of each board whose channel was renamed.  The tasks, links, runs and registry with the moved
+    boards under their new names are written below ``out``."""
+    entries = _t(spark, root, "board_registry")
+    tables = [_t(spark, root, name) for name in ("board_tasks", "task_links", "task_runs")]
+    base = _out(spark, out, "move-boards")
+    found = _written(moves.board_moves(_t(spark, root, "channels"), _cmds(spark, root, "rename_project_channel"), entries,
+                                       *tables), f"{base}/moves")
+    after = moves.apply_moves(found, entries, *tables)
+    for name, table in (("tasks", after.tasks), ("links", after.links), ("runs", after.runs), ("registry", after.registry)):
+        write_table(table, f"{base}/{name}")
+    return found.drop("channel_id", "place")
+
+
 # --- over time -----------------------------------------------------------------
 
 def task_tree_progress(spark: SparkSession, root: str) -> DataFrame:
