@@ -18,10 +18,10 @@ from tidemark.session import stage
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: Four octets, unless they are the number of a version or a section.
-ADDRESS = rf"(?<![\d.vV])(?<!(?i:version|release|build|section)[ :]{{1,2}})(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
+ADDRESS = rf"(?=\d)(?<![\d.vV])(?<!(?i:version|release|build|section)[ :]{{1,2}})(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 #: Digits in a row or in the groups printed on cards, of which the first is no year; the check digit has to fit too.
 CARD = r"(?<![\p{L}\d])(?:\d{13,19}|(?!19|20)\d{4}(?:(?: \d{4}){3}(?: \d{3})?|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{5}))(?![\p{L}\d])"
-PHONE = r"(?<![\d+(])(?<!\d{4}-\d{2}-)(?!(?:(?:19|20)\d\d[ .-]){2}(?:19|20)\d\d(?!\d))(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)"
+PHONE = r"(?=[\d+(])(?<![\d+(])(?<!\d{4}-\d{2}-)(?!(?:(?:19|20)\d\d[ .-]){2}(?:19|20)\d\d(?!\d))(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)"
 SOCIAL = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
 ACCOUNT = r"(?<![\p{L}\d])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\d])"
 WOMAN, MAN = r"(?:Mrs|Ms|Miss|Frau|Mme|Sra)\.?", r"(?:Mr|Herr|Sr)\.?"
@@ -41,7 +41,7 @@ GIVEN_MEN = (
 GIVEN = f"(?=[A-Z])(?:{'|'.join(GIVEN_WOMEN + GIVEN_MEN)})"
 #: A name in any of the forms Smith, SMITH, McDonald, O'Neil and Jean-Luc.
 NAME = r"\p{Lu}(?:\p{L}+|(?=['’-]\p{Lu}))(?:['’-]\p{Lu}\p{L}+)*"
-PERSON = rf"(?<![\p{{L}}\p{{N}}])(?:{TITLES}{NAME}(?:(?: \p{{Lu}}\.)? {NAME})?|{GIVEN}(?: \p{{Lu}}\.)? {NAME})(?!\p{{L}})"
+PERSON = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?:{TITLES}{NAME}(?:(?: \p{{Lu}}\.)? {NAME})?|{GIVEN}(?: \p{{Lu}}\.)? {NAME})(?!\p{{L}})"
 
 #: Kinds in the order in which they are tried at a place.
 KINDS = {
@@ -53,7 +53,7 @@ ENTITY = "|".join(KINDS.values())
 WORD = rf"(?<![\p{{L}}\p{{N}}]){NAME}(?!\p{{L}})"
 UNNAMED = "|".join(pattern for kind, pattern in KINDS.items() if kind != "person")
 #: What every entity holds some of; most texts have none and are told apart quickly.
-HINT = rf"[\p{{N}}@]|{TITLES}|{GIVEN} "
+HINT = rf"[\p{{N}}@]|(?=[A-Z])(?:{TITLES}|{GIVEN} )"
 
 LATIN, CYRILLIC, GREEK = "abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω"
 WOMEN = "Ada Clara Edith Flora Greta Helen Ida Julia Laura Marta Nora Olga Paula Rosa Sofia Vera".split()
