@@ -1,8 +1,9 @@
 """Language-model scores by logistic mixing of context bit predictors.
 
 Texts are predicted bit by bit. Each predictor sees the last one to five bytes and knows what followed
-them in all training texts; these counts are a table keyed by the whole context, which grows with the
-corpus, and each block of texts is joined to its own contexts. The predictors' log odds are added up with
+them in all training texts; these counts are a table in buckets of contexts, which grows with the corpus,
+and each block of texts asks the buckets for its own contexts. Keys and counts travel packed, as there are
+about as many of them as bytes of text. The predictors' log odds are added up with
 weights that the bit's position selects. The weights, with a final correction, start as training texts
 taught them and keep learning every few bytes of a text. The code length of all bits gives the text's
 probability and its bits per byte.
@@ -21,26 +22,28 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import _ODD, mixed, text_blocks, word_hashes
-from tidemark.session import stage
+from tidemark.llm.words import mixed, text_blocks, word_hashes
+from tidemark.session import stage, staged
 
 #: Bytes that the longest context has; there is a predictor for each length up to it.
 ORDERS = 5
 #: Bytes of text that are scored together, against one share of the context table.
 BLOCK = 1 << 22
+#: Bytes of training text for each bucket of the context table, and keys that a task gathers before it hands them on.
+BUCKET = 1 << 24
+GATHERED = 1 << 22
 #: Bytes read between two updates of the weights, and the learning rate.
 STEP = 8
 RATE = 0.05
-#: Training texts that teach the starting weights, the characters read of each, and the passes over them.
-SAMPLE_TEXTS = 500
-SAMPLE_CHARS = 1 << 12
-PASSES = 8
+#: Bytes of a long text that are read with weights of their own.
+PART = 1 << 13
+#: Steps in which each block of training texts teaches the starting weights.
+PASSES = 3
 #: Words more frequent than one in so many go to every task: fewer than this many, whatever the corpus.
 COMMON = 1 << 20
 #: Stands for the end of a text among word hashes.
 END = np.uint64(1)
 
-_BYTE = np.uint64(255)
 #: For each byte, the sign of each of its bits: 1 or, for a 0, -1.
 _SIGNS = ((np.arange(256)[:, None] >> np.arange(7, -1, -1)) & 1).astype(np.float32) * 2 - 1
 
@@ -54,15 +57,20 @@ def _ended(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(data), np.concatenate(bounds)
 
 
-def _keys(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-    """For each predictor, a key per byte: the hash of its context, and the byte itself in the last 8 bits."""
-    octets = data.astype(np.uint64)
-    context, before = np.zeros(len(data), np.uint64), octets + np.uint64(1)
+def _grams(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each byte, one number of the byte and those before it, the nearest first; zeros stand before a text."""
+    grams, before = data.astype(np.int64), data
     for _ in range(ORDERS):
-        before = np.concatenate([np.zeros(1, np.uint64), before[:-1]])
+        before = np.concatenate([np.zeros(1, np.uint8), before[:-1]])
         before[bounds[:-1]] = 0
-        context = mixed(context * _ODD + before)
-        yield (context & ~_BYTE) | octets
+        grams = grams << 8 | before
+    return grams
+
+
+def _keys(grams: np.ndarray, order: int) -> np.ndarray:
+    """Keys of one predictor: its number, the context of as many bytes, and in the last 8 bits the byte behind it."""
+    context = grams >> 8 * (ORDERS - order) & (1 << 8 * order) - 1
+    return order << 8 * (ORDERS + 1) | context << 8 | grams >> 8 * ORDERS
 
 
 def _distinct(keys: np.ndarray) -> np.ndarray:
@@ -71,17 +79,91 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
     return keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
 
 
-def context_counts(documents: DataFrame) -> DataFrame:
-    """``key`` (a context and the byte behind it) and ``n``, how often all ``documents`` have it."""
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sum of ``n`` for each."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct grams, and how often each occurs."""
+    grams = np.sort(grams)
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    return grams[first], np.diff(np.append(first, len(grams)))
+
+
+def _key_counts(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of all predictors in distinct grams that occur ``n`` times, and how often each occurs."""
+    return _summed(np.concatenate([_keys(grams, k) for k in range(1, ORDERS + 1)]), np.tile(n, ORDERS))
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed place by place, so that small ones take little room."""
+    places = np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T
+    return pa.compress(places.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that ``packed`` was given."""
+    places = np.frombuffer(pa.decompress(data, 8 * size, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(places.T).view(np.int64).ravel()
+
+
+def _row(keys: np.ndarray, n: np.ndarray | None = None, **columns: int) -> dict:
+    """A row that holds sorted keys and their counts."""
+    row = {**columns, "size": len(keys), "keys": packed(np.diff(keys, prepend=0))}
+    return row if n is None else {**row, "n": packed(n)}
+
+
+def _held(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All keys and counts that some rows hold."""
+    keys, n = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for size, some, counts in zip(*(rows.column(name).to_pylist() for name in ("size", "keys", "n"))):
+        keys.append(np.cumsum(unpacked(some, size)))
+        n.append(unpacked(counts, size))
+    return np.concatenate(keys), np.concatenate(n)
+
+
+def _by_bucket(contexts: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that some contexts fall into, and their places."""
+    bucket = (mixed(contexts.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    found, first = np.unique(bucket[order], return_index=True)
+    return zip(found.tolist(), np.split(order, first[1:]))
+
+
+def context_counts(documents: DataFrame, buckets: int) -> DataFrame:
+    """What followed each context in all ``documents``: a row per bucket with ``size`` sorted ``keys`` and their ``n``."""
+    schema = "bucket long, size long, keys binary, n binary"
+    types = pa.schema({"bucket": pa.int64(), "size": pa.int64(), "keys": pa.binary(), "n": pa.binary()})
+
+    def hand_on(gathered: list) -> pa.RecordBatch:
+        keys, n = _summed(*(np.concatenate(x) for x in zip(*gathered)))
+        rows = [_row(keys[at], n[at], bucket=bucket) for bucket, at in _by_bucket(keys >> 8, buckets)]
+        return pa.RecordBatch.from_pylist(rows, types)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
         for batch in batches:
             for rows in _in_blocks(batch):
-                for keys in _keys(*_ended(rows.column("text"))):
-                    found, n = np.unique(keys, return_counts=True)
-                    yield pa.RecordBatch.from_pydict({"key": found.view(np.int64), "n": n})
+                gathered.append(_key_counts(*_counted(_grams(*_ended(rows.column("text"))))))
+                size += len(gathered[-1][0])
+                if size > GATHERED:
+                    yield hand_on(gathered)
+                    gathered, size = [], 0
+        if gathered:
+            yield hand_on(gathered)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, bucket = (np.zeros(0, np.int64), np.zeros(0, np.int64)), None
+        for batch in batches:
+            bucket = batch.column("bucket")[0].as_py()
+            total = _summed(*(np.concatenate(x) for x in zip(total, _held(batch))))
+        yield pa.RecordBatch.from_pylist([_row(*total, bucket=bucket)], types)
 
-    return documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return documents.select("text").mapInArrow(count, schema).groupBy("bucket").applyInArrow(add_up, schema)
 
 
 def _in_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -90,141 +172,164 @@ def _in_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def in_blocks(documents: DataFrame) -> DataFrame:
-    """``block``, ``doc_id`` and ``text``; a block's number leaves room for its rows' numbers behind it."""
+    """A row per ``block`` with its ``texts`` and their ids; a block's number leaves room for its rows' behind it."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for rows in _in_blocks(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(rows.num_rows, row)), *rows.columns], names=["block", "doc_id", "text"]
-                )
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(rows)
+                yield pa.RecordBatch.from_pydict({"block": [row], "texts": [sink.getvalue().to_pybytes()]})
                 row += rows.num_rows
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(number, "block long, doc_id long, text string")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(number, "block long, texts binary")
 
 
-def counts_by_block(texts: DataFrame, counts: DataFrame, few: bool = False) -> DataFrame:
-    """``block``, ``key`` and ``n``: of ``counts``, what follows the contexts that each block of ``texts`` has.
+def _texts(block: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(block).read_next_batch()
 
-    With ``few`` texts their contexts go to the table, which then stays where it is.
-    """
+
+def counts_by_block(blocks: DataFrame, counts: DataFrame, buckets: int) -> DataFrame:
+    """Of ``counts``, what follows the contexts that each of the ``blocks`` has: rows of ``block`` that hold keys."""
+    asks = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "size": pa.int64(), "keys": pa.binary()})
+    answers = pa.schema({"block": pa.int64(), "size": pa.int64(), "keys": pa.binary(), "n": pa.binary()})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = batch.column("block").to_numpy()
-            for block in np.unique(blocks):
-                for keys in _keys(*_ended(batch.column("text").filter(pa.array(blocks == block)))):
-                    found = _distinct(keys & ~_BYTE).view(np.int64)
-                    yield pa.RecordBatch.from_pydict({"block": np.full(len(found), block), "context": found})
-
-    asked = texts.select("block", "text").mapInArrow(ask, "block long, context long")
-    known = counts.withColumn("context", F.col("key").bitwiseAND(F.lit(-256).cast("long")))
-    return (F.broadcast(asked) if few else asked).join(known, "context").select("block", "key", "n")
-
+            for block, texts in zip(batch.column("block").to_pylist(), batch.column("texts")):
+                grams = _distinct(_grams(*_ended(_texts(texts.as_py()).column("text"))))
+                found = _distinct(np.concatenate([_keys(grams, k) >> 8 for k in range(1, ORDERS + 1)]))
+                rows = [_row(found[at], bucket=bucket, block=block) for bucket, at in _by_bucket(found, buckets)]
+                yield pa.RecordBatch.from_pylist(rows, asks)
+
+    def answer(held: pa.Table, asked: pa.Table) -> pa.Table:
+        keys, n = _held(held)
+        contexts = keys >> 8
+        first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1])[: len(keys)])
+        contexts, ends, rows = contexts[first], np.append(first[1:], len(keys)), []
+        for block, size, some in zip(*(asked[name].to_pylist() for name in ("block", "size", "keys"))):
+            wanted = np.cumsum(unpacked(some, size))
+            at = np.searchsorted(contexts, wanted)
+            at = at[np.append(contexts, -1)[at] == wanted]
+            if len(at):
+                sizes = ends[at] - first[at]
+                places = np.arange(sizes.sum()) + np.repeat(first[at] - np.cumsum(sizes) + sizes, sizes)
+                rows.append(_row(keys[places], n[places], block=block))
+        return pa.Table.from_pylist(rows, answers)
+
+    asked = blocks.mapInArrow(ask, "bucket long, block long, size long, keys binary")
+    return counts.groupBy("bucket").cogroup(asked.groupBy("bucket")).applyInArrow(
+        answer, "block long, size long, keys binary, n binary"
+    )
 
-def log_odds(
-    data: np.ndarray, bounds: np.ndarray, known: np.ndarray, n: np.ndarray, held_out: bool = False
-) -> tuple[np.ndarray, np.ndarray]:
-    """Log odds in favour of each bit of a key's byte, a row per key, and the row of each predictor and byte.
 
-    ``known`` keys were seen ``n`` times; with ``held_out`` the texts' own bytes are taken off.
-    """
-    rows, own, size = np.zeros((ORDERS, len(data)), np.int32), [], 0
-    for layer, keys in enumerate(_keys(data, bounds)):
-        coded = pa.array(keys).dictionary_encode()
-        rows[layer] = coded.indices.to_numpy()
-        rows[layer] += size
-        own.append(coded.dictionary.to_numpy())
-        size += len(own[-1])
-    own = np.concatenate(own)
-    keys = _distinct(np.concatenate([own, known]))
-    places = np.searchsorted(keys, own)
+def log_odds(grams: np.ndarray, known: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each predictor and gram, the log odds in favour of each bit of its byte, where ``known`` keys were seen
+    ``n`` times; behind the predictors, the sign of each bit."""
+    own = [_keys(grams, k) for k in range(1, ORDERS + 1)]
+    keys = _distinct(np.concatenate([*own, known]))
     seen = np.zeros(len(keys))
     seen[np.searchsorted(keys, known)] = n
-    if held_out:
-        seen[places] = np.maximum(seen[places] - np.bincount(rows.ravel(), minlength=size), 0)
-    odds = np.zeros((8, len(keys)), np.float32)
+    odds = np.zeros((len(keys), 8), np.float32)
     above = None
     for bit in range(9):
-        node = keys >> np.uint64(8 - bit)
-        first = np.append(True, node[1:] != node[:-1])
-        here = np.add.reduceat(seen, np.flatnonzero(first))[np.cumsum(first) - 1]
+        node = keys >> 8 - bit
+        first = np.append(True, node[1:] != node[:-1])[: len(keys)]
+        here = np.add.reduceat(seen, np.flatnonzero(first))[np.cumsum(first) - 1] if len(keys) else seen
         if bit:
-            odds[bit - 1] = np.log(((here + 0.3) / (above - here + 0.3)).astype(np.float32))
+            odds[:, bit - 1] = np.log(((here + 0.3) / (above - here + 0.3)).astype(np.float32))
         above = here
-    return odds.T[places], rows
+    return np.stack([*(odds[np.searchsorted(keys, some)] for some in own), _SIGNS[grams >> 8 * ORDERS]])
 
 
 @dataclass
 class Mixer:
-    """Weights of each predictor and bit, and the scale and shift of the final correction."""
+    """Weights of each predictor and bit; the last ones are for the bit's sign."""
 
     weights: np.ndarray
-    scale: np.ndarray
-    shift: np.ndarray
 
     @classmethod
     def untaught(cls) -> Mixer:
-        return cls(np.full((ORDERS, 8), 0.3, np.float32), np.ones(8, np.float32), np.zeros(8, np.float32))
-
-    def read(self, data: np.ndarray, bounds: np.ndarray, odds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, Mixer]:
-        """Nats that each text takes, and the mean of what the texts made of this mixer.
-
-        Texts are read side by side, each with weights of its own that start as these.
+        return cls(np.append(np.full((ORDERS, 8), 0.3, np.float32), np.zeros((1, 8), np.float32), axis=0))
+
+    def taught(self, odds: np.ndarray, n: np.ndarray) -> Mixer:
+        """The weights closer to those under which grams that occur ``n`` times are likeliest: one step of Newton's method."""
+        weights = np.empty_like(self.weights)
+        for bit in range(8):
+            given, old = odds[:, :, bit].astype(float), self.weights[:, bit].astype(float)
+            wrong = 1 / (1 + np.exp(np.clip(old @ given, -16, 16)))
+            slope = given @ (n * wrong) - old
+            bend = (given * (n * wrong * (1 - wrong))) @ given.T + np.eye(len(old))
+            weights[:, bit] = old + np.linalg.solve(bend, slope)
+        return Mixer(weights)
+
+    def read(self, bounds: np.ndarray, odds: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Nats that each text takes, whose bytes are the grams at ``places`` of ``odds``.
+
+        Texts are read side by side, each with weights of its own that start as these and learn as they go. Parts of
+        a long text are read as texts are, with all the context before them.
         """
-        sizes = np.diff(bounds)
+        parts = -(-np.diff(bounds) // PART)
+        first = np.cumsum(parts) - parts
+        starts = np.repeat(bounds[:-1] - first * PART, parts) + np.arange(parts.sum()) * PART
+        sizes = np.minimum(np.repeat(bounds[1:], parts) - starts, PART)
         order = np.argsort(-sizes, kind="stable")
-        starts, falling = bounds[:-1][order], -sizes[order]
-        # Eight columns, one per bit, for each text.
-        weights, scale, shift = (np.tile(x, len(order)) for x in (self.weights, self.scale, self.shift))
+        starts, falling = starts[order], -sizes[order]
+        # Eight columns, one per bit, for each part.
+        weights, scale = np.tile(self.weights, len(order)), np.ones(8 * len(order), np.float32)
         nats = np.zeros(8 * len(order))
         offsets = np.arange(STEP)[:, None]
         for at in range(0, int(sizes.max(initial=0)), STEP):
-            left = int(np.searchsorted(falling, -at))  # texts longer than this
+            left = int(np.searchsorted(falling, -at))  # parts longer than this
             now = slice(0, 8 * left)
-            places = np.minimum(starts[:left] + at + offsets, len(data) - 1)
-            given = [odds.take(row.take(places), axis=0).reshape(STEP, -1) for row in rows]
-            signs = _SIGNS.take(data.take(places), axis=0).reshape(STEP, -1)
+            grams = places.take(np.minimum(starts[:left] + at + offsets, len(places) - 1))
+            given = [layer.take(grams, axis=0).reshape(STEP, -1) for layer in odds]
             summed = given[0] * weights[0, now]
             for layer, weight in zip(given[1:], weights[1:]):
                 summed += layer * weight[now]
-            wrong = np.exp(-np.clip(summed * scale[now] + signs * shift[now], -16, 16))
+            wrong = np.exp(-np.clip(summed * scale[now], -10, 10))  # so that products of a step stay finite
             if at + STEP > -falling[left - 1]:
                 wrong *= np.repeat(at + offsets < -falling[:left], 8, axis=1)
             inverse = 1 + wrong  # of the probability of each bit
-            nats[now] += np.log(inverse.prod(axis=0, dtype=np.float64))
+            nats[now] += np.log(inverse.prod(axis=0))
             error = wrong / inverse * np.float32(RATE / STEP)
             for layer, weight in zip(given, weights):
                 weight[now] += np.einsum("sc,sc->c", layer, error)
             scale[now] += np.float32(0.1) * np.einsum("sc,sc->c", summed, error)
-            shift[now] += np.einsum("sc,sc->c", signs, error)
         out = np.empty(len(order))
         out[order] = nats.reshape(-1, 8).sum(axis=1)
-        mean = [x.reshape(-1, len(order), 8).mean(axis=1) for x in (weights, scale, shift)]
-        return out, Mixer(mean[0], mean[1][0], mean[2][0])
+        return np.add.reduceat(out, first) if len(first) else out
+
 
+def taught_mixer(documents: DataFrame) -> Mixer:
+    """The mixer that all training ``documents`` teach, on average.
 
-def taught_mixer(documents: DataFrame, n_texts: int, counts: DataFrame) -> Mixer:
-    """The mixer from which some of the ``n_texts`` training ``documents`` are read best, given the others' ``counts``."""
-    few = min(SAMPLE_TEXTS, n_texts // 4)
-    if not few:
-        return Mixer.untaught()
-    cut = documents.select(F.lit(0).cast("long").alias("block"), F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-    sample = stage(cut.orderBy(F.xxhash64("text"), "text").limit(few), "sample")
+    In each block of texts every other text is read with counts of the rest, and then the rest with counts of those.
+    A block of a single text has nothing to count, so it teaches nothing.
+    """
 
-    def learn(texts: pa.Table, known: pa.Table) -> pa.Table:
-        data, bounds = _ended(texts["text"].combine_chunks())
-        odds = log_odds(data, bounds, known["key"].to_numpy().view(np.uint64), known["n"].to_numpy(), held_out=True)
-        mixer = Mixer.untaught()
-        for _ in range(PASSES):
-            mixer = mixer.read(data, bounds, *odds)[1]
-        return pa.table({"values": [np.concatenate([mixer.weights.ravel(), mixer.scale, mixer.shift]).astype(float)]})
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in _in_blocks(batch):
+                if rows.num_rows < 2:
+                    continue
+                halves = [_ended(rows.column("text").take(pa.array(range(k, rows.num_rows, 2)))) for k in (0, 1)]
+                counted = [_counted(_grams(*half)) for half in halves]
+                odds = [log_odds(grams, *_key_counts(*other)) for (grams, _), other in zip(counted, counted[::-1])]
+                odds, n = np.concatenate(odds, axis=1), np.concatenate([n for _, n in counted])
+                mixer = Mixer.untaught()
+                for _ in range(PASSES):
+                    mixer = mixer.taught(odds, n)
+                values = mixer.weights.ravel().astype(float)
+                yield pa.RecordBatch.from_pydict(
+                    {"place": np.arange(len(values)), "value": values * n.sum(), "n": np.full(len(values), n.sum())}
+                )
 
-    share = counts_by_block(sample, counts, few=True)
-    learned = sample.groupBy("block").cogroup(share.groupBy("block")).applyInArrow(learn, "values array<double>")
-    values = np.array(learned.first()["values"], np.float32).reshape(-1, 8)
-    return Mixer(values[:ORDERS], values[ORDERS], values[ORDERS + 1])
+    learned = documents.select("text").mapInArrow(learn, "place long, value double, n long")
+    values = learned.groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).orderBy("place").toArrow()
+    return Mixer(values["value"].to_numpy().astype(np.float32).reshape(-1, 8)) if values.num_rows else Mixer.untaught()
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -240,17 +345,19 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _scored(documents: DataFrame, counts: DataFrame, mixer: Mixer, words: np.ndarray, often: np.ndarray) -> DataFrame:
-    """Model scores, and what the common ``words`` add to the baseline; the other words are listed."""
-    shared = documents.sparkSession.sparkContext.broadcast((words, often))
+def _scored(blocks: DataFrame, counts: DataFrame, mixer: Mixer, words: np.ndarray, often: np.ndarray) -> DataFrame:
+    """Model scores of all texts in ``blocks``, given each block's ``counts``, and what the common ``words`` add to the
+    baseline; the other words are listed."""
+    shared = blocks.sparkSession.sparkContext.broadcast((words, often))
     schema = "row long, doc_id long, n_tokens long, n_known long, logs double, score double, n_bytes long, rare array<long>"
 
-    def score(texts: pa.Table, held: pa.Table) -> pa.Table:
+    def score(given: pa.Table, held: pa.Table) -> pa.Table:
         common, often = shared.value
-        column = texts["text"].combine_chunks()
+        texts = _texts(given["texts"][0].as_py())
+        column = texts.column("text")
         data, bounds = _ended(column)
-        odds = log_odds(data, bounds, held["key"].to_numpy().view(np.uint64), held["n"].to_numpy())
-        nats, _ = mixer.read(data, bounds, *odds)
+        coded = pa.array(_grams(data, bounds)).dictionary_encode()
+        nats = mixer.read(bounds, log_odds(coded.dictionary.to_numpy(), *_held(held)), coded.indices.to_numpy())
         rows = []
         for block in text_blocks(column):
             hashes, starts = word_hashes(block)
@@ -261,8 +368,8 @@ def _scored(documents: DataFrame, counts: DataFrame, mixer: Mixer, words: np.nda
                 rows.append((b - a + 1, known[a:b].sum(), logs[a:b].sum(), hashes[a:b][~known[a:b]].view(np.int64)))
         n_tokens, n_known, sums, rare = zip(*rows)
         return pa.table({
-            "row": texts["block"].to_numpy() + np.arange(len(rows)),
-            "doc_id": texts["doc_id"],
+            "row": given["block"][0].as_py() + np.arange(len(rows)),
+            "doc_id": texts.column("doc_id"),
             "n_tokens": pa.array(n_tokens, pa.int64()),
             "n_known": pa.array(n_known, pa.int64()),
             "logs": pa.array(sums, pa.float64()),
@@ -271,9 +378,7 @@ def _scored(documents: DataFrame, counts: DataFrame, mixer: Mixer, words: np.nda
             "rare": pa.array(rare, pa.list_(pa.int64())),
         })
 
-    texts = stage(in_blocks(documents), "texts")
-    share = counts_by_block(texts, counts)
-    return texts.groupBy("block").cogroup(share.groupBy("block")).applyInArrow(score, schema)
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, schema)
 
 
 def language_model_scores(documents: DataFrame, learns: Column) -> DataFrame:
@@ -292,9 +397,11 @@ def language_model_scores(documents: DataFrame, learns: Column) -> DataFrame:
     words, often = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
     order = np.argsort(words)
     ends = int(often[words == END].sum())
-    contexts = stage(context_counts(taught), "contexts")
-    mixer = taught_mixer(taught, ends, contexts)
-    scored = stage(_scored(documents, contexts, mixer, words[order], often[order]), "scores")
+    buckets = 1 + (taught.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET
+    mixer = taught_mixer(taught)
+    with staged(in_blocks(documents), "texts") as blocks, staged(context_counts(taught, buckets), "contexts") as contexts:
+        share = counts_by_block(blocks, contexts, buckets)
+        scored = stage(_scored(blocks, share, mixer, words[order], often[order]), "scores")
 
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
