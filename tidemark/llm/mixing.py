@@ -38,7 +38,7 @@ RATE = 0.05
 #: Bytes of a long text that are read with weights of their own.
 PART = 1 << 13
 #: Steps in which each block of training texts teaches the starting weights.
-PASSES = 3
+PASSES = 2
 #: Words more frequent than one in so many go to every task: fewer than this many, whatever the corpus.
 COMMON = 1 << 20
 #: Stands for the end of a text among word hashes.
@@ -225,9 +225,12 @@ def counts_by_block(blocks: DataFrame, counts: DataFrame, buckets: int) -> DataF
     )
 
 
-def log_odds(grams: np.ndarray, known: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """For each predictor and gram, the log odds in favour of each bit of its byte, where ``known`` keys were seen
-    ``n`` times; behind the predictors, the sign of each bit."""
+def log_odds(grams: np.ndarray, known: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds in favour of each bit of a key's byte, a row per key, where ``known`` keys were seen ``n`` times.
+
+    Behind them are the signs of each byte's bits. Also returns the rows of each of the ``grams``: one for every
+    predictor, and that of its signs.
+    """
     own = [_keys(grams, k) for k in range(1, ORDERS + 1)]
     keys = _distinct(np.concatenate([*own, known]))
     seen = np.zeros(len(keys))
@@ -241,7 +244,19 @@ def log_odds(grams: np.ndarray, known: np.ndarray, n: np.ndarray) -> np.ndarray:
         if bit:
             odds[:, bit - 1] = np.log(((here + 0.3) / (above - here + 0.3)).astype(np.float32))
         above = here
-    return np.stack([*(odds[np.searchsorted(keys, some)] for some in own), _SIGNS[grams >> 8 * ORDERS]])
+    rows = [*(np.searchsorted(keys, some) for some in own), len(keys) + (grams >> 8 * ORDERS)]
+    return np.concatenate([odds, _SIGNS]), np.array(rows, np.int32)
+
+
+def _read_odds(grams: np.ndarray, known: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``log_odds`` for ``grams`` that repeat."""
+    coded = pa.array(grams).dictionary_encode()
+    distinct = coded.dictionary.to_numpy()
+    order = np.argsort(distinct)  # sorted grams are looked up faster
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order))
+    odds, rows = log_odds(distinct[order], known, n)
+    return odds, rows.take(places.take(coded.indices.to_numpy()), axis=1)
 
 
 @dataclass
@@ -254,19 +269,26 @@ class Mixer:
     def untaught(cls) -> Mixer:
         return cls(np.append(np.full((ORDERS, 8), 0.3, np.float32), np.zeros((1, 8), np.float32), axis=0))
 
-    def taught(self, odds: np.ndarray, n: np.ndarray) -> Mixer:
-        """The weights closer to those under which grams that occur ``n`` times are likeliest: one step of Newton's method."""
-        weights = np.empty_like(self.weights)
+    def taught(self, odds: np.ndarray, rows: np.ndarray, n: np.ndarray) -> Mixer:
+        """Weights under which grams that occur ``n`` times are likelier than under these.
+
+        Each step goes to the best weights under a parabola that touches the loss and lies nowhere below it, so no
+        step makes things worse.
+        """
+        weights, n = self.weights.copy(), n.astype(np.float32)
         for bit in range(8):
-            given, old = odds[:, :, bit].astype(float), self.weights[:, bit].astype(float)
-            wrong = 1 / (1 + np.exp(np.clip(old @ given, -16, 16)))
-            slope = given @ (n * wrong) - old
-            bend = (given * (n * wrong * (1 - wrong))) @ given.T + np.eye(len(old))
-            weights[:, bit] = old + np.linalg.solve(bend, slope)
+            given, own = np.ascontiguousarray(odds[:, bit]).take(rows), weights[:, bit]
+            for _ in range(PASSES):
+                summed = own @ given
+                summed[np.abs(summed) < 1e-3] = 1e-3
+                half = np.tanh(summed / 2) / 2
+                slope = given @ (n * (np.float32(0.5) - half)) - own
+                bend = (given * (n * half / summed)) @ given.T + np.eye(len(own))
+                own += np.linalg.solve(bend, slope)
         return Mixer(weights)
 
-    def read(self, bounds: np.ndarray, odds: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Nats that each text takes, whose bytes are the grams at ``places`` of ``odds``.
+    def read(self, bounds: np.ndarray, odds: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Nats that each text takes, given the ``rows`` of ``odds`` for each of its bytes.
 
         Texts are read side by side, each with weights of its own that start as these and learn as they go. Parts of
         a long text are read as texts are, with all the context before them.
@@ -281,20 +303,26 @@ class Mixer:
         weights, scale = np.tile(self.weights, len(order)), np.ones(8 * len(order), np.float32)
         nats = np.zeros(8 * len(order))
         offsets = np.arange(STEP)[:, None]
+        # Room that all steps share: fetching fresh memory would take longer than the sums.
+        room = np.empty((len(rows) + 3, STEP * 8 * len(order)), np.float32)
         for at in range(0, int(sizes.max(initial=0)), STEP):
             left = int(np.searchsorted(falling, -at))  # parts longer than this
             now = slice(0, 8 * left)
-            grams = places.take(np.minimum(starts[:left] + at + offsets, len(places) - 1))
-            given = [layer.take(grams, axis=0).reshape(STEP, -1) for layer in odds]
-            summed = given[0] * weights[0, now]
+            places = np.minimum(starts[:left] + at + offsets, rows.shape[1] - 1)
+            *given, summed, wrong, inverse = room[:, : STEP * 8 * left].reshape(len(room), STEP, 8 * left)
+            for row, layer in zip(rows, given):
+                odds.take(row.take(places), axis=0, out=layer.reshape(STEP, left, 8), mode="clip")
+            np.multiply(given[0], weights[0, now], out=summed)
             for layer, weight in zip(given[1:], weights[1:]):
-                summed += layer * weight[now]
-            wrong = np.exp(-np.clip(summed * scale[now], -10, 10))  # so that products of a step stay finite
+                summed += np.multiply(layer, weight[now], out=wrong)
+            np.multiply(summed, -scale[now], out=wrong)
+            np.exp(np.clip(wrong, -10, 10, out=wrong), out=wrong)  # so that products of a step stay finite
             if at + STEP > -falling[left - 1]:
                 wrong *= np.repeat(at + offsets < -falling[:left], 8, axis=1)
-            inverse = 1 + wrong  # of the probability of each bit
+            np.add(wrong, 1, out=inverse)  # of the probability of each bit
             nats[now] += np.log(inverse.prod(axis=0))
-            error = wrong / inverse * np.float32(RATE / STEP)
+            error = np.divide(wrong, inverse, out=wrong)
+            error *= np.float32(RATE / STEP)
             for layer, weight in zip(given, weights):
                 weight[now] += np.einsum("sc,sc->c", layer, error)
             scale[now] += np.float32(0.1) * np.einsum("sc,sc->c", summed, error)
@@ -317,15 +345,12 @@ def taught_mixer(documents: DataFrame) -> Mixer:
                     continue
                 halves = [_ended(rows.column("text").take(pa.array(range(k, rows.num_rows, 2)))) for k in (0, 1)]
                 counted = [_counted(_grams(*half)) for half in halves]
-                odds = [log_odds(grams, *_key_counts(*other)) for (grams, _), other in zip(counted, counted[::-1])]
-                odds, n = np.concatenate(odds, axis=1), np.concatenate([n for _, n in counted])
-                mixer = Mixer.untaught()
-                for _ in range(PASSES):
-                    mixer = mixer.taught(odds, n)
-                values = mixer.weights.ravel().astype(float)
-                yield pa.RecordBatch.from_pydict(
-                    {"place": np.arange(len(values)), "value": values * n.sum(), "n": np.full(len(values), n.sum())}
-                )
+                for (grams, n), other in zip(counted, counted[::-1]):
+                    mixer = Mixer.untaught().taught(*log_odds(grams, *_key_counts(*other)), n)
+                    values, size = mixer.weights.ravel().astype(float), n.sum()
+                    yield pa.RecordBatch.from_pydict(
+                        {"place": np.arange(len(values)), "value": values * size, "n": np.full(len(values), size)}
+                    )
 
     learned = documents.select("text").mapInArrow(learn, "place long, value double, n long")
     values = learned.groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).orderBy("place").toArrow()
@@ -356,8 +381,7 @@ def _scored(blocks: DataFrame, counts: DataFrame, mixer: Mixer, words: np.ndarra
         texts = _texts(given["texts"][0].as_py())
         column = texts.column("text")
         data, bounds = _ended(column)
-        coded = pa.array(_grams(data, bounds)).dictionary_encode()
-        nats = mixer.read(bounds, log_odds(coded.dictionary.to_numpy(), *_held(held)), coded.indices.to_numpy())
+        nats = mixer.read(bounds, *_read_odds(_grams(data, bounds), *_held(held)))
         rows = []
         for block in text_blocks(column):
             hashes, starts = word_hashes(block)
