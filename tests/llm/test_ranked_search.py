@@ -59,3 +59,11 @@ def test_empty_tables_and_rows_without_ids(spark):
     assert ranked_search.rank_documents(documents.limit(0), queries).collect() == []
     got = ranked_search.rank_documents(documents, queries).orderBy("item_id", "rank").collect()
     assert [(r["item_id"], r["rank"], r["doc_id"]) for r in got] == [(1, 1, 1), (1, 2, 1), (2, 1, 2)]
+
+
+def test_shards_without_the_last_terms_of_a_query(spark):
+    documents = spark.createDataFrame([(i, "common words") for i in range(40)] + [(90, None)], "doc_id long, text string").coalesce(1)
+    absent = " ".join(f"absent{i}" for i in range(20))  # one of them is the last of all terms
+    queries = spark.createDataFrame([(1, f"common {absent}"), (2, absent)], "item_id long, text string")
+    got = ranked_search.rank_documents(documents, queries).orderBy("rank").collect()
+    assert [(r["item_id"], r["rank"], r["doc_id"]) for r in got] == [(1, i + 1, i) for i in range(10)]

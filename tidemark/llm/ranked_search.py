@@ -152,7 +152,8 @@ class Shard:
                     a += len(ahead) if ahead.all() else int(ahead.argmin())
                 reached[i] = a
             # An unseen document can at most have the impact of each list's last place before the first unseen one.
-            unseen = int(self.falling[np.maximum(reached - 1, self.lists[terms])][reached < ends].sum())
+            unread = reached < ends
+            unseen = int(self.falling[np.maximum(reached - 1, self.lists[terms])[unread]].sum())
             if unseen < max(floor, scores[k - 1] if len(scores) == k else 0):
                 break
             read *= 2
