@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -122,6 +123,17 @@ def test_replay_of_polls_equals_a_loop(spark):
     assert {r["task_id"]: [r[c] for c in cols] for r in got.collect()} == out
 
 
+def test_polled_tasks_are_not_broadcast(spark, scratch):
+    polls = frame(spark, schemas.POLLS, [{"poll_seq": i, "generated_at": f"2026-01-01T{i:02}:00:00Z"} for i in range(20)])
+    rows = [{"poll_seq": i % 20, "task_id": f"t{i}", "board_slug": "a", "updated_at": "2026-01-01T05:00:00Z"} for i in range(2000)]
+    frame(spark, schemas.POLL_TASKS, rows).write.parquet(f"{scratch}/tasks")  # files small enough to be broadcast
+    tasks = spark.read.schema(schemas.POLL_TASKS).parquet(f"{scratch}/tasks")
+    for job in (timelines.replay_polls, timelines.cursor_misorders):
+        plan = job(polls, tasks)._jdf.queryExecution().sparkPlan()
+        sides = re.findall(r"BroadcastHashJoin .*?(?:BuildLeft|BuildRight)", plan.toString())
+        assert not [s for s in sides if "BuildLeft" in s or "task_id" in s], plan.toString()
+
+
 def test_drift_watchdog_queues_lost_pushes(spark):
     day = dt.date(2026, 1, 2)
     held = [mirror_row("ok", updated_at=day), mirror_row("old", updated_at=dt.date(2026, 1, 1)), mirror_row("left", updated_at=day),

@@ -9,6 +9,10 @@ summary that is itself scanned by key.  The summary has one row per non-empty
 bucket, so even a key holding a third of all rows contributes only
 ``rows / bucket_width`` summary rows.
 
+With many short keys the summary is nearly as long as the input, so it is
+merge-joined: the planner judges it by the size of compressed files and
+would otherwise broadcast it.
+
 ``bucket`` is a Column giving each row's bucket; it must be non-decreasing in
 the order, e.g. ``floor(seq / width)`` over a unique arrival sequence.  Keys
 must not be null.
@@ -46,7 +50,7 @@ def sum_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     carry_w = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, _B, F.coalesce(F.sum("_scan_total").over(carry_w),
                                                    F.lit(0)).alias("_scan_carry"))
-    return (local.join(summary, [*keys, _B], "left")
+    return (local.join(summary.hint("merge"), [*keys, _B], "left")
             .withColumn(out, (F.col("_scan_local") + F.col("_scan_carry")).cast("long"))
             .drop(_B, "_scan_hit", "_scan_local", "_scan_carry"))
 
@@ -69,6 +73,6 @@ def last_value_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     carry_w = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*keys, _B, F.last("_scan_blast", ignorenulls=True).over(carry_w)
                                 .alias("_scan_carry"))
-    return (local.join(carried, [*keys, _B], "left")
+    return (local.join(carried.hint("merge"), [*keys, _B], "left")
             .withColumn(out, F.coalesce(F.col("_scan_local"), F.col("_scan_carry")))
             .drop(_B, "_scan_v", "_scan_local", "_scan_carry"))

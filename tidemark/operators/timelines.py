@@ -75,11 +75,14 @@ def board_flow(tasks: DataFrame, closed: tuple[str, ...] = ("done", "cancelled",
 
 
 def poll_cursors(polls: DataFrame, poll_tasks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """``poll_seq`` and ``cursor_at``, the ``generated_at`` of the latest earlier snapshot that has tasks, null before that."""
+    """``poll_seq`` and ``cursor_at``, the ``generated_at`` of the latest earlier snapshot that has tasks, null before that.
+
+    Joins with it are merge joins: the planner takes well compressed tasks for small and would broadcast them all.
+    """
     full = poll_tasks.select("poll_seq").distinct().withColumn("_full", F.lit(True))
     headers = polls.join(full, "poll_seq", "left").withColumn("_all", F.lit(0))
     return last_value_before(headers, ["_all"], ["poll_seq"], F.when(F.col("_full"), F.col("generated_at")), "cursor_at",
-                             bucket_of("poll_seq", settings.scan_bucket)).select("poll_seq", "cursor_at")
+                             bucket_of("poll_seq", settings.scan_bucket)).select("poll_seq", "cursor_at").hint("merge")
 
 
 def cursor_misorders(polls: DataFrame, poll_tasks: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -106,14 +109,16 @@ def replay_polls(polls: DataFrame, poll_tasks: DataFrame, settings: Settings = D
     listed = (poll_tasks.groupBy("task_id", "poll_seq").agg(F.max(version).alias("version"))
               .join(poll_cursors(polls, poll_tasks, settings), "poll_seq"))
     sent = F.col("cursor_at").isNull() | (F.col("version.updated_at") > F.col("cursor_at"))
-    rows = last_value_before(listed.withColumn("sent", sent), ["task_id"], ["poll_seq"], F.when(F.col("sent"), F.col("version")),
-                             "held", bucket_of("poll_seq", settings.scan_bucket))
+    # Rows of one task are as many as the snapshots that list it, so windows over them stay small.
+    of_task = Window.partitionBy("task_id")
+    earlier = of_task.orderBy("poll_seq").rowsBetween(Window.unboundedPreceding, -1)
+    rows = listed.withColumn("sent", sent).withColumn(
+        "held", F.last(F.when(F.col("sent"), F.col("version")), ignorenulls=True).over(earlier))
     same = F.col("version").eqNullSafe(F.col("held"))
     rows = rows.withColumns({"again": F.col("sent") & same, "good": F.col("sent") | same})
-    totals = rows.groupBy("task_id").agg(
+    rows = rows.withColumn("last_good", F.max(F.when(F.col("good"), F.col("poll_seq"))).over(of_task))
+    behind = F.col("task_id").isNotNull() & (F.col("last_good").isNull() | (F.col("poll_seq") > F.col("last_good")))
+    return rows.groupBy("task_id").agg(
         F.count_if("sent").alias("n_sent"), F.count_if("again").alias("n_repeated"),
         F.max_by("version", F.when(F.col("sent"), F.col("poll_seq"))).getField("updated_at").alias("mirror_updated_at"),
-        F.max(F.when(F.col("good"), F.col("poll_seq"))).alias("_good"))
-    behind = (rows.join(totals.select("task_id", "_good"), "task_id").where(F.col("_good").isNull() | (F.col("poll_seq") > F.col("_good")))
-              .groupBy("task_id").agg(F.min("poll_seq").alias("behind_since")))
-    return totals.drop("_good").join(behind, "task_id", "left")
+        F.min(F.when(behind, F.col("poll_seq"))).alias("behind_since"))
