@@ -2,17 +2,20 @@
 a restart from the checkpoint neither loses nor repeats anything."""
 
 import os
+from dataclasses import replace
 
 import duckdb
+import pytest
 
 from pyspark.sql import functions as F
 
 from tests.builders import delivery, frame, mirror, mirror_row, projects, registry, task_payload
 from tests.conftest import data_root, rows
 from tidemark.compare import diff
+from tidemark.operators.merge import merge_upsert
 from tidemark.plans import events as event_plans
 from tidemark.reference_sql import reference_sql
-from tidemark.schemas import DELIVERIES, MIRROR_TASKS, SNAPSHOT_TASKS, SNAPSHOTS
+from tidemark.schemas import DELIVERIES, MIRROR_TASKS, PUSH_STATE, SNAPSHOT_TASKS, SNAPSHOTS
 from tidemark.sources.tables import read_table
 from tidemark.streaming import jobs as streams
 from tidemark.streaming.versions import TableVersions
@@ -274,3 +277,23 @@ def test_converged_generation_in_two_shards_keeps_tasks_alive(spark, scratch):
     state = {r[0]: (r[3], r[12]) for r in finals[0]}
     assert state == {"stays": ("todo", False), "moved": ("todo", False), "gone": ("archived", False),
                      "trashed": ("todo", True), "edited": ("archived", False)}
+
+
+@pytest.mark.parametrize("hashed_by", ["hash", None])
+def test_dealt_rows_are_shuffled_once_and_fill_one_file_a_bucket(spark, scratch, hashed_by):
+    versions = TableVersions(spark, scratch, PUSH_STATE)
+    state = spark.createDataFrame([(f"t{i}", "a", False) for i in range(500)], PUSH_STATE)
+    first = replace(versions.commit(0, state), hashed_by=hashed_by)
+    if hashed_by is None:  # as tables were written at first
+        first = versions.commit(1, state, base=first, buckets=list(range(len(first.homes))))
+    changes = spark.createDataFrame([(f"t{i}", "b", True) for i in range(250, 600)], PUSH_STATE)
+    buckets = versions.buckets_of(first, changes)
+    table = merge_upsert(versions.dealt(first, versions.read(first, buckets)), versions.dealt(first, changes), "task_id").table
+    assert table._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2  # one a side
+    second = versions.commit(2, table, base=first, buckets=buckets, dealt=True)
+    files = versions.read(second).inputFiles()
+    assert len(files) == len({f.rsplit("/", 1)[0] for f in files}) == len(second.homes)
+    got = {r["task_id"]: r["updated_at"] for r in versions.read(second).collect()}
+    assert got == {f"t{i}": "a" if i < 250 else "b" for i in range(600)}
+    assert versions.buckets_of(second, changes.where("task_id = 't599'")) == [
+        b for b in range(len(second.homes)) if not versions.read(second, [b]).where("task_id = 't599'").isEmpty()]

@@ -63,7 +63,8 @@ def _apply_event_batch(batch: DataFrame, batch_id: int, versions: TableVersions,
     with staged(ops, "event-ops") as ops:
         buckets = versions.buckets_of(current, ops.where(F.col("task_id") != ""))
         res = replay_ops(versions.read(current, buckets), ops, rejects, settings)
-        res.actions.write.mode("overwrite").parquet(f"{paths.outputs}/actions/batch={batch_id}")
+        (res.actions.select("seq", "pos", "task_id", "op", "action")
+         .write.mode("overwrite").parquet(f"{paths.outputs}/actions/batch={batch_id}"))
         res.rejects.write.mode("overwrite").parquet(f"{paths.outputs}/rejects/batch={batch_id}")
         return versions.commit(batch_id * STEP, res.table, current.cursor, base=current, buckets=buckets)
 
@@ -95,6 +96,8 @@ def stream_events(spark: SparkSession, deliveries: str, initial: DataFrame, entr
 
 # What an absence tombstone overwrites, kept to undo it.
 ARCHIVED_VALUES = ("status", "updated_at", "latest_summary")
+# What tells whether a task is absent from a snapshot.
+SOUGHT = ("task_id", "board_slug", "status", "in_trash")
 ARCHIVED = T.StructType([T.StructField("task_id", T.StringType()), *[MIRROR_TASKS[c] for c in ARCHIVED_VALUES],
                          T.StructField("archived_on", T.DateType())])
 
@@ -121,7 +124,10 @@ def _apply_generation(version: int, gen: int, snap: SnapshotInput, versions: Tab
         rows = versions.read(current, buckets)
         return rows if undo is None else _without_archiving(rows, undo)
 
-    changes, new_cursor = delta_change_set(before(), snap, entries, projects, cursor, today)
+    # Tombstones set three columns, so all other values of the table can stay out of the search for absent tasks.
+    held = before().select(*[F.col(f.name) if f.name in SOUGHT else F.lit(None).cast(f.dataType).alias(f.name)
+                             for f in MIRROR_TASKS.fields])
+    changes, new_cursor = delta_change_set(held, snap, entries, projects, cursor, today)
     if changes is None:
         return versions.commit(version, versions.read(current, []), cursor, gen, base=current, buckets=[])
     with staged(changes, "generation-changes") as changes:
@@ -129,8 +135,8 @@ def _apply_generation(version: int, gen: int, snap: SnapshotInput, versions: Tab
         (before(versions.buckets_of(current, gone)).select("task_id", *ARCHIVED_VALUES).join(gone, "task_id")
          .write.mode("overwrite").parquet(record))
         buckets = versions.buckets_of(current, changes, *([] if undo is None else [undo]))
-        table = apply_change_set(before(buckets), changes)
-        return versions.commit(version, table, new_cursor, gen, base=current, buckets=buckets)
+        table = apply_change_set(versions.dealt(current, before(buckets)), versions.dealt(current, changes))
+        return versions.commit(version, table, new_cursor, gen, base=current, buckets=buckets, dealt=True)
 
 
 def _apply_snapshot_headers(headers: DataFrame, landed: TableSource, paths: StreamPaths, batch_id: int,

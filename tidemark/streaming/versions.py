@@ -22,6 +22,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("homes", T.ArrayType(T.LongType())),  # per bucket, the version that holds it; null if empty
     T.StructField("cursor", T.StringType()),
     T.StructField("snap_seq", T.LongType()),  # generation that the version applied, if any
+    T.StructField("hashed_by", T.StringType()),  # function that deals keys into buckets; null: xxhash64
 ])
 # Rows of one bucket when a table is first written, and the fewest buckets.
 BUCKET_ROWS = 100_000
@@ -35,6 +36,7 @@ class Version:
     homes: tuple[int | None, ...]
     cursor: str | None = None
     snap_seq: int | None = None
+    hashed_by: str | None = None
 
 
 class TableVersions:
@@ -78,7 +80,7 @@ class TableVersions:
         row = log.orderBy(F.col("version").desc()).limit(1).first()
         if row is None:
             return None
-        version = Version(row.version, tuple(row.homes), row.cursor, row.snap_seq)
+        version = Version(row.version, tuple(row.homes), row.cursor, row.snap_seq, row.hashed_by)
         self._recent.append(version)
         return version
 
@@ -107,43 +109,54 @@ class TableVersions:
             return None, None
         first = applied.where(F.col("snap_seq") == row.snap_seq).agg(F.min("version")).first()[0]
         preceding = log.where(F.col("version") < first).agg(F.max_by("cursor", "version")).first()[0]
-        return Version(row.version, tuple(row.homes), row.cursor, row.snap_seq), preceding
+        return Version(row.version, tuple(row.homes), row.cursor, row.snap_seq, row.hashed_by), preceding
 
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(n_buckets)).cast("int")
+    def _bucket(self, n_buckets: int, hashed_by: str | None) -> Column:
+        return F.pmod(F.call_function(hashed_by or "xxhash64", F.col(self.key)), F.lit(n_buckets)).cast("int")
+
+    def dealt(self, version: Version, rows: DataFrame) -> DataFrame:
+        """``rows`` with one partition for each bucket of ``version``, as ``hash`` is what Spark partitions by.
+
+        A join of two such tables on the key needs no further shuffle, and its result none before it is committed.
+        """
+        return rows.repartition(len(version.homes), self.key)
 
     def buckets_of(self, version: Version, *keyed: DataFrame) -> list[int]:
         """The buckets of ``version`` that hold or would hold the keys of the given rows."""
         found = set()
         for rows in keyed:
-            bucket = self._bucket(len(version.homes)).alias("bucket")
+            bucket = self._bucket(len(version.homes), version.hashed_by).alias("bucket")
             found |= {r.bucket for r in rows.select(bucket).distinct().collect()}
         return sorted(found)
 
     def commit(self, number: int, table: DataFrame, cursor: str | None = None, snap_seq: int | None = None,
-               base: Version | None = None, buckets: list[int] | None = None) -> Version:
+               base: Version | None = None, buckets: list[int] | None = None, dealt: bool = False) -> Version:
         """Write a version and log it.
 
         ``table`` is the whole table, or, with ``base``, all rows of the ``buckets`` that differ from ``base``.
+        ``dealt`` tells that its partitions are those of :meth:`dealt`.
         """
         if base is None:
             homes = [None] * max(FEWEST_BUCKETS, table.count() // BUCKET_ROWS)
             buckets = list(range(len(homes)))
         else:
             homes = list(base.homes)
+        hashed_by = "hash" if base is None else base.hashed_by
         for bucket in buckets:
             homes[bucket] = None
         if buckets:
             path = f"{self.root}/v={number}"
-            (table.withColumn("bucket", self._bucket(len(homes))).repartition("bucket")
-             .write.mode("overwrite").partitionBy("bucket").parquet(path))
-            written = {int(b) for f in self.spark.read.parquet(path).inputFiles() for b in re.findall(r"/bucket=(\d+)/", f)} \
-                if not table.isEmpty() else set()
+            rows = table.withColumn("bucket", self._bucket(len(homes), hashed_by))
+            if not (dealt and hashed_by == "hash"):
+                rows = rows.repartition("bucket")
+            rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
+            files = self.spark.read.schema(self.schema).parquet(path).inputFiles()  # none if the table is empty
+            written = {int(b) for f in files for b in re.findall(r"/bucket=(\d+)/", f)}
             for bucket in written:
                 homes[bucket] = number
             self._made |= {(number, bucket) for bucket in written}
-        version = Version(number, tuple(homes), cursor, snap_seq)
-        entry = self.spark.createDataFrame([(number, homes, cursor, snap_seq)], LOG_SCHEMA)
+        version = Version(number, tuple(homes), cursor, snap_seq, hashed_by)
+        entry = self.spark.createDataFrame([(number, homes, cursor, snap_seq, hashed_by)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self._log)
         self._recent.append(version)
         if self._last is None or number >= self._last.number:
