@@ -6,6 +6,7 @@ Each stage takes the documents that the one before it kept. All but the last ret
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +18,37 @@ from tidemark.llm.surrogates import replace_personal_data
 from tidemark.session import stage
 
 
+#: Bits of the table of rejected documents for each of them: one document in sixteen is looked at in vain.
+BITS_EACH = 16
+
+
 def _numbered(documents: DataFrame) -> DataFrame:
-    """``row`` (all columns), ``text``, and as ``doc_id`` a number that no two rows share, whatever their own ids."""
-    return stage(documents.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("row")), "rows")
+    """``row`` (all columns), ``text``, ``place``, and as ``doc_id`` a number that no two rows share, whatever their own ids.
+
+    Numbers are told by where a row stands in its file, so they stay the same however often files are read. Documents
+    that do not come from files are written first.
+    """
+    try:
+        documents.select("_metadata.row_index").schema
+    except AnalysisException:
+        documents = stage(documents, "rows")
+    place = F.col("_metadata.row_index")
+    return documents.select(F.xxhash64("_metadata.file_path", place).alias("doc_id"), place.alias("place"), "text", F.struct(*documents.columns).alias("row"))
 
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents of the numbered ``rows`` whose numbers are not among the rejected ones."""
-    return rows.join(rejected.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    """The documents of the numbered ``rows`` whose numbers are not among the rejected ones.
+
+    Most documents that stay are told by a table of bits, so that their texts are not moved.
+    """
+    rejected = stage(rejected.select("doc_id"), "rejected")
+    n_words = rejected.count() * BITS_EACH // 64 + 1
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(n_words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("doc_id"), F.lit(64)))
+    table = rejected.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = rows.join(F.broadcast(table), word == F.col("word"), "left")
+    maybe = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    return marked.where(~maybe).select("row.*").union(marked.where(maybe).join(rejected, "doc_id", "left_anti").select("row.*"))
 
 
 def keep_good_quality(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -40,8 +64,8 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, root: str) -> Da
     rows = _numbered(documents)
     groups = stage(near_duplicates(rows).select("doc_id", "component_id", "kept"), "groups")
     several = groups.join(groups.where("not kept").select("component_id").distinct(), "component_id", "left_semi")
-    members = several.join(rows.select("doc_id", F.col("row.doc_id").alias("own_id")), "doc_id")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "doc_id")).alias("first"))
+    members = several.join(rows.select("doc_id", "place", F.col("row.doc_id").alias("own_id")), "doc_id")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "place", "doc_id")).alias("first"))
     return _without(rows, several.join(first.select(F.col("first.doc_id")), "doc_id", "left_anti"))
 
 
