@@ -2,10 +2,13 @@
 
 import hashlib
 import random
+import uuid
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tidemark.llm import jobs, neighbouring, simhash
@@ -67,3 +70,23 @@ def test_edited_texts_stay_near(spark, scratch):
         assert r["edited_sha256"] == hashlib.sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest()
         assert r["near_edited"] > r["near_next"] + 0.03 and len(r["fingerprint"]) == 64
         assert r["n_near"] == (0 if r["doc_id"] == 0 else None)
+
+
+def test_texts_in_several_columns_are_read_once(spark, scratch, monkeypatch):
+    def noted(texts, read=simhash.fingerprints):
+        with open(f"{scratch}/{uuid.uuid4()}", "w") as file:
+            file.write(f"{len(texts)}")
+        return read(texts)
+
+    monkeypatch.setattr(simhash, "fingerprints", noted)
+    rows = [(i, f"text {i}", f"text {i + 1}") for i in range(50)] + [(50, None, "")]
+    pairs = spark.createDataFrame(rows, "id long, text string, following string").coalesce(1)
+    # Sent along with the tasks, so that they use the function as it is here.
+    cloudpickle.register_pickle_by_value(simhash)
+    try:
+        got = simhash.with_fingerprints(pairs, own="text", next="following").orderBy("id").collect()
+    finally:
+        cloudpickle.unregister_pickle_by_value(simhash)
+    assert all(a["next"] == b["own"] != a["own"] for a, b in zip(got[:49], got[1:50]))
+    assert got[50]["own"] == got[50]["next"] == [0] * 8
+    assert sum(int(path.read_text()) for path in Path(scratch).iterdir()) == 52

@@ -34,10 +34,11 @@ def _terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, hash and weight of each distinct term, by row."""
     words, bounds = word_hashes(block)
     pairs, pair_bounds = shingle_hashes(words, bounds, 2)
-    hashes = np.concatenate([mixed(words), pairs])
-    rows = np.concatenate([np.repeat(np.arange(block.rows), np.diff(b)) for b in (bounds, pair_bounds)])
-    order = np.lexsort((hashes, rows))
-    hashes, rows = hashes[order], rows[order]
+    words = mixed(words)
+    cuts = zip(bounds, bounds[1:], pair_bounds, pair_bounds[1:])
+    # Rows are sorted one by one, which is much faster than sorting all terms by two keys.
+    hashes = np.concatenate([np.sort(np.concatenate([words[a:b], pairs[c:d]])) for a, b, c, d in cuts])
+    rows = np.repeat(np.arange(block.rows), np.diff(bounds) + np.diff(pair_bounds))
     first = np.ones(len(hashes), bool)
     first[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
     starts = np.flatnonzero(first)
@@ -74,13 +75,19 @@ def fingerprints(texts: pa.Array) -> pa.Array:
 
 
 def with_fingerprints(rows: DataFrame, **texts: str) -> DataFrame:
-    """``rows`` with a fingerprint column, named by the keyword, in place of each of the text columns ``texts``."""
+    """``rows`` with a fingerprint column, named by the keyword, in place of each of the text columns ``texts``.
+
+    A text that a batch of rows holds several times, in whichever columns, is read once.
+    """
     kept = [c for c in rows.columns if c not in texts.values()]
     schema = T.StructType([rows.schema[c] for c in kept] + [T.StructField(name, T.ArrayType(T.IntegerType())) for name in texts])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprints(batch.column(text)) for text in texts.values()]
+            columns = [batch.column(text).cast(pa.large_string()).fill_null("") for text in texts.values()]
+            coded = pa.concat_arrays(columns).dictionary_encode()
+            every = fingerprints(coded.dictionary).take(coded.indices)
+            prints = [every.slice(k * batch.num_rows, batch.num_rows) for k in range(len(texts))]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], *prints], names=[*kept, *texts])
 
     return rows.mapInArrow(add, schema)
