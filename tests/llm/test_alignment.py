@@ -3,11 +3,14 @@
 import hashlib
 import os
 import random
+import uuid
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from tidemark.llm import alignment
@@ -69,3 +72,21 @@ def test_alignment_equals_plain_ranges(spark, monkeypatch, table_pairs):
     got = sorted(tuple(r) for r in alignment.align_tokenizers(documents, *FILES).collect())
     assert got == sorted((i // 2, *row) for i, row in enumerate(_plain(texts)))
     assert alignment.align_tokenizers(documents.limit(0), *FILES).collect() == []
+
+
+def test_documents_are_aligned_once(spark, scratch, monkeypatch):
+    def noted(batches, cut=alignment._parts):
+        for part in cut(batches):
+            with open(f"{scratch}/{uuid.uuid4()}", "w") as file:
+                file.write(f"{part.num_rows}")
+            yield part
+
+    monkeypatch.setattr(alignment, "_parts", noted)
+    # Sent along with the tasks, so that they use the function as it is here.
+    cloudpickle.register_pickle_by_value(alignment)
+    try:
+        documents = spark.createDataFrame([(i, f"some words {i}") for i in range(30)], "doc_id long, text string")
+        assert len(alignment.align_tokenizers(documents, *FILES).collect()) == 30
+    finally:
+        cloudpickle.unregister_pickle_by_value(alignment)
+    assert sum(int(path.read_text()) for path in Path(scratch).iterdir()) == 30

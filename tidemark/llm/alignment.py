@@ -4,10 +4,11 @@ Tokenizer A is byte-level BPE, B is SentencePiece. Tokens of the two are linked
 overlap. Neither lets a token reach over white space into the word before it, so texts are cut there, and
 each worker aligns a distinct chunk only once.
 
-The first pass counts links. Its distinct pairs get numbers from a minimal perfect hash, partial counts are
-dense vectors in that order, and these are summed in a tree. The second pass aligns the documents again and
-looks up the count of every link, verifying the pair's key. Where there are more pairs than one table may
-hold, they are split by their B token, and the second pass runs once for each table.
+The first pass aligns all documents, counts links, and writes which pairs the documents' chunks link. Distinct
+pairs get numbers from a minimal perfect hash, partial counts are dense vectors in that order, and these are
+summed in a tree. The second pass reads what the first has written and looks up the count of every link,
+verifying the pair's key. Where there are more pairs than one table may hold, they are split by their B token,
+and the second pass runs once for each table.
 """
 
 from __future__ import annotations
@@ -44,6 +45,15 @@ TABLE_PAIRS = 4_000_000
 #: A pair's key is the A id times this number plus the B id.
 B_IDS = 1 << 24
 STATS = ["n_a", "n_b", "n_groups", "n_links"]
+#: A row holds either some documents or partial counts (``n``) of pairs. Of the documents it has ids, statistics,
+#: digests, numbers of chunks, and all their chunks in order, as places among the distinct ones; of these it has the
+#: numbers of links, and the linked ``pairs``.
+ALIGNED = pa.schema({
+    **{name: pa.list_(pa.int64()) for name in ["doc_id", *STATS]},
+    "groups_sha256": pa.list_(pa.string()),
+    **{name: pa.list_(pa.int32()) for name in ("n_chunks", "chunks", "links")},
+    **{name: pa.list_(pa.int64()) for name in ("pairs", "pair", "n")},
+})
 
 
 class Aligner:
@@ -145,16 +155,29 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, PART_ROWS)
 
 
-def count_pairs(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
-    """``pair`` and ``n``: partial counts of links, some for each task."""
+def _bounds(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes, dtype=np.int64)])
+
+
+def _summed(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` over runs of rows of the given ``sizes``."""
+    sums = np.concatenate([np.zeros((1, values.shape[1]), np.int64), np.cumsum(values, axis=0)])
+    return np.diff(sums[_bounds(sizes)], axis=0)
+
+
+def _row(**columns: np.ndarray | list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([columns.get(f.name)], f.type) for f in ALIGNED], schema=ALIGNED)
+
+
+def align_documents(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
+    """Alignments of all ``documents`` and partial counts of their links, some for each task; see ``ALIGNED``."""
 
     def counted(table: Aligner, times: np.ndarray) -> pa.RecordBatch:
         weights = np.repeat(times, np.diff(table.pair_bounds))
         pairs, place = np.unique(table.pairs[weights > 0], return_inverse=True)
-        counts = np.bincount(place, weights[weights > 0], len(pairs)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "n"])
+        return _row(pair=pairs, n=np.bincount(place, weights[weights > 0], len(pairs)).astype(np.int64))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = aligner(byte_level, pieces)
         times = np.zeros(len(table.known), np.int64)
         for part in _parts(batches):
@@ -162,11 +185,27 @@ def count_pairs(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFra
                 yield counted(table, times)
                 table.clear()
                 times = times[:0]
-            rows = np.concatenate(table.chunks_of(part.column("text").to_pylist()))
+            chunks = table.chunks_of(part.column("text").to_pylist())
+            rows, n_chunks = np.concatenate(chunks), np.array([len(c) for c in chunks])
             times = np.pad(times, (0, len(table.known) - len(times))) + np.bincount(rows, minlength=len(table.known))
+            found, places = np.unique(rows, return_inverse=True)
+            links = table.stats[found, 3]
+            at = np.repeat(table.pair_bounds[found] - _bounds(links)[:-1], links) + np.arange(links.sum())
+            texts = ["".join([table.groups[i] for i in c.tolist()])[:-1] for c in chunks]
+            yield _row(
+                doc_id=part.column("doc_id").to_pylist(),
+                **dict(zip(STATS, _summed(table.stats[rows], n_chunks).T)),
+                groups_sha256=[hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts],
+                n_chunks=n_chunks,
+                chunks=places,
+                links=links,
+                pairs=table.pairs[at],
+            )
         yield counted(table, times)
 
-    return documents.select("text").mapInArrow(count, "pair long, n long")
+    kinds = {pa.int64(): "long", pa.int32(): "int", pa.string(): "string"}
+    schema = ", ".join(f"{f.name} array<{kinds[f.type.value_type]}>" for f in ALIGNED)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, schema)
 
 
 @dataclass(frozen=True)
@@ -204,33 +243,23 @@ class PairCounts:
         return best, counts
 
 
-def look_up(documents: DataFrame, byte_level: str, pieces: bytes, table: PairCounts) -> DataFrame:
-    """Aligns every document and adds up what ``table`` holds of its links."""
-    shared = documents.sparkSession.sparkContext.broadcast(table)
+def look_up(aligned: DataFrame, table: PairCounts) -> DataFrame:
+    """Every document of ``aligned``, with the sums of what ``table`` holds of its links."""
+    shared = aligned.sparkSession.sparkContext.broadcast(table)
+    kept = ["doc_id", *STATS, "groups_sha256"]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = aligner(byte_level, pieces)
-        sums = np.zeros((0, 2), np.int64)
-        for part in _parts(batches):
-            if len(known.known) > MOST_CHUNKS:
-                known.clear()
-                sums = sums[:0]
-            chunks = known.chunks_of(part.column("text").to_pylist())
-            if len(known.known) > len(sums):
-                bounds = known.pair_bounds[len(sums) :]
-                found = np.cumsum(np.column_stack(shared.value.of(known.pairs[bounds[0] :])), axis=0)
-                upto = np.concatenate([np.zeros((1, 2), np.int64), found])[bounds - bounds[0]]
-                sums = np.concatenate([sums, np.diff(upto, axis=0)])
-            totals = np.array([[*known.stats[c].sum(axis=0), *sums[c].sum(axis=0)] for c in chunks]).T
-            texts = ["".join([known.groups[i] for i in c])[:-1] for c in chunks]
-            digests = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *map(pa.array, totals), pa.array(digests, pa.string())],
-                names=["doc_id", *STATS, "n_best", "count_sum", "groups_sha256"],
-            )
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = {name: batch.column(name)[at].values for name in batch.schema.names}
+                counts = _summed(np.column_stack(shared.value.of(row["pairs"].to_numpy())), row["links"].to_numpy())
+                sums = _summed(counts[row["chunks"].to_numpy()], row["n_chunks"].to_numpy())
+                columns = {name: row[name] for name in kept} | dict(zip(("n_best", "count_sum"), map(pa.array, sums.T)))
+                yield pa.RecordBatch.from_pydict({name: columns[name] for name in names})
 
-    schema = "doc_id long, " + ", ".join(f"{c} long" for c in [*STATS, "n_best", "count_sum"]) + ", groups_sha256 string"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(add_up, schema)
+    names = ["doc_id", *STATS, "n_best", "count_sum", "groups_sha256"]
+    schema = ", ".join(f"{name} {'string' if name == 'groups_sha256' else 'long'}" for name in names)
+    return aligned.where("doc_id is not null").drop("pair", "n").mapInArrow(add_up, schema)
 
 
 def align_tokenizers(documents: DataFrame, byte_level_file: str, pieces_file: str) -> DataFrame:
@@ -242,10 +271,11 @@ def align_tokenizers(documents: DataFrame, byte_level_file: str, pieces_file: st
     that a tokenizer does not give back byte by byte, have no tokens: zeros and an empty digest.
     """
     byte_level, pieces = Path(byte_level_file).read_text(encoding="utf-8"), Path(pieces_file).read_bytes()
-    partial = stage(count_pairs(documents, byte_level, pieces), "pairs")
+    aligned = stage(align_documents(documents, byte_level, pieces), "aligned")
+    partial = aligned.where("pair is not null").select(F.explode(F.arrays_zip("pair", "n")).alias("counted")).select("counted.*")
     n_tables = -(-partial.select("pair").distinct().count() // TABLE_PAIRS) or 1
     table_of = F.pmod(F.xxhash64(F.col("pair") % B_IDS), F.lit(n_tables))
-    parts = [look_up(documents, byte_level, pieces, PairCounts.gather(partial.where(table_of == i))) for i in range(n_tables)]
+    parts = [look_up(aligned, PairCounts.gather(partial.where(table_of == i))) for i in range(n_tables)]
     if n_tables == 1:
         return parts[0]
     # Rows with the same groups have the same links, so they can be added up together and parted again.
