@@ -23,7 +23,7 @@ BITS_EACH = 16
 
 
 def _numbered(documents: DataFrame) -> DataFrame:
-    """``row`` (all columns), ``text``, ``place``, and as ``doc_id`` a number that no two rows share, whatever their own ids.
+    """``row`` (all columns), ``text``, and as ``doc_id`` a number that no two rows share, whatever their own ids.
 
     Numbers are told by where a row stands in its file, so they stay the same however often files are read. Documents
     that do not come from files are written first.
@@ -32,8 +32,10 @@ def _numbered(documents: DataFrame) -> DataFrame:
         documents.select("_metadata.row_index").schema
     except AnalysisException:
         documents = stage(documents, "rows")
-    place = F.col("_metadata.row_index")
-    return documents.select(F.xxhash64("_metadata.file_path", place).alias("doc_id"), place.alias("place"), "text", F.struct(*documents.columns).alias("row"))
+    names = documents.select("_metadata.file_path").distinct().orderBy("file_path").collect()
+    files = documents.sparkSession.createDataFrame([(r[0], i << 33) for i, r in enumerate(names)], "file string, first long")
+    rows = documents.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"), F.struct(*documents.columns).alias("row"))
+    return rows.join(F.broadcast(files), "file").select((F.col("first") + F.col("place")).alias("doc_id"), "row.text", "row")
 
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -64,8 +66,8 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, root: str) -> Da
     rows = _numbered(documents)
     groups = stage(near_duplicates(rows).select("doc_id", "component_id", "kept"), "groups")
     several = groups.join(groups.where("not kept").select("component_id").distinct(), "component_id", "left_semi")
-    members = several.join(rows.select("doc_id", "place", F.col("row.doc_id").alias("own_id")), "doc_id")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "place", "doc_id")).alias("first"))
+    members = several.join(rows.select("doc_id", F.col("row.doc_id").alias("own_id")), "doc_id")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "doc_id")).alias("first"))
     return _without(rows, several.join(first.select(F.col("first.doc_id")), "doc_id", "left_anti"))
 
 
