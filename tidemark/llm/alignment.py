@@ -29,8 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.batches import from_bytes, in_bytes
 from tidemark.llm.dense import dense_sums
 from tidemark.llm.perfect_hash import PerfectHash
+from tidemark.llm.workers import kept
 from tidemark.session import stage
 
 MARK = "▁"
@@ -45,15 +47,17 @@ TABLE_PAIRS = 4_000_000
 #: A pair's key is the A id times this number plus the B id.
 B_IDS = 1 << 24
 STATS = ["n_a", "n_b", "n_groups", "n_links"]
-#: A row holds either some documents or partial counts (``n``) of pairs. Of the documents it has ids, statistics,
-#: digests, numbers of chunks, and all their chunks in order, as places among the distinct ones; of these it has the
-#: numbers of links, and the linked ``pairs``.
+#: Some documents: their ids, statistics, digests, numbers of chunks, and all their chunks in order, as places among
+#: the distinct ones; of these the numbers of links, and the linked ``pairs``.
 ALIGNED = pa.schema({
     **{name: pa.list_(pa.int64()) for name in ["doc_id", *STATS]},
     "groups_sha256": pa.list_(pa.string()),
     **{name: pa.list_(pa.int32()) for name in ("n_chunks", "chunks", "links")},
-    **{name: pa.list_(pa.int64()) for name in ("pairs", "pair", "n")},
+    "pairs": pa.list_(pa.int64()),
 })
+#: A row of the first pass holds either some documents, compressed, as they take less of Spark's memory so, or how often
+#: a task has seen a pair.
+ROWS = pa.schema({"documents": pa.binary(), "pair": pa.int64(), "n": pa.int64()})
 
 
 class Aligner:
@@ -145,7 +149,7 @@ class Aligner:
 
 @lru_cache(maxsize=1)
 def aligner(byte_level: str, pieces: bytes) -> Aligner:
-    """A worker's alignments, which it keeps from task to task."""
+    """A worker's alignments; see ``kept``."""
     return Aligner(byte_level, pieces)
 
 
@@ -166,46 +170,46 @@ def _summed(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _row(**columns: np.ndarray | list) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([columns.get(f.name)], f.type) for f in ALIGNED], schema=ALIGNED)
+    some = pa.RecordBatch.from_arrays([pa.array([columns[f.name]], f.type) for f in ALIGNED], schema=ALIGNED)
+    return pa.RecordBatch.from_pylist([{"documents": in_bytes(some)}], ROWS)
 
 
 def align_documents(documents: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
-    """Alignments of all ``documents`` and partial counts of their links, some for each task; see ``ALIGNED``."""
+    """Alignments of all ``documents`` and partial counts of their links, some for each task; see ``ROWS``."""
 
     def counted(table: Aligner, times: np.ndarray) -> pa.RecordBatch:
         weights = np.repeat(times, np.diff(table.pair_bounds))
         pairs, place = np.unique(table.pairs[weights > 0], return_inverse=True)
-        return _row(pair=pairs, n=np.bincount(place, weights[weights > 0], len(pairs)).astype(np.int64))
+        n = np.bincount(place, weights[weights > 0], len(pairs)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.nulls(len(pairs), pa.binary()), pa.array(pairs), pa.array(n)], schema=ROWS)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = aligner(byte_level, pieces)
-        times = np.zeros(len(table.known), np.int64)
-        for part in _parts(batches):
-            if len(table.known) > MOST_CHUNKS:
-                yield counted(table, times)
-                table.clear()
-                times = times[:0]
-            chunks = table.chunks_of(part.column("text").to_pylist())
-            rows, n_chunks = np.concatenate(chunks), np.array([len(c) for c in chunks])
-            times = np.pad(times, (0, len(table.known) - len(times))) + np.bincount(rows, minlength=len(table.known))
-            found, places = np.unique(rows, return_inverse=True)
-            links = table.stats[found, 3]
-            at = np.repeat(table.pair_bounds[found] - _bounds(links)[:-1], links) + np.arange(links.sum())
-            texts = ["".join([table.groups[i] for i in c.tolist()])[:-1] for c in chunks]
-            yield _row(
-                doc_id=part.column("doc_id").to_pylist(),
-                **dict(zip(STATS, _summed(table.stats[rows], n_chunks).T)),
-                groups_sha256=[hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts],
-                n_chunks=n_chunks,
-                chunks=places,
-                links=links,
-                pairs=table.pairs[at],
-            )
-        yield counted(table, times)
-
-    kinds = {pa.int64(): "long", pa.int32(): "int", pa.string(): "string"}
-    schema = ", ".join(f"{f.name} array<{kinds[f.type.value_type]}>" for f in ALIGNED)
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, schema)
+        with kept(aligner, byte_level, pieces) as table:
+            times = np.zeros(len(table.known), np.int64)
+            for part in _parts(batches):
+                if len(table.known) > MOST_CHUNKS:
+                    yield counted(table, times)
+                    table.clear()
+                    times = times[:0]
+                chunks = table.chunks_of(part.column("text").to_pylist())
+                rows, n_chunks = np.concatenate(chunks), np.array([len(c) for c in chunks])
+                times = np.pad(times, (0, len(table.known) - len(times))) + np.bincount(rows, minlength=len(table.known))
+                found, places = np.unique(rows, return_inverse=True)
+                links = table.stats[found, 3]
+                at = np.repeat(table.pair_bounds[found] - _bounds(links)[:-1], links) + np.arange(links.sum())
+                texts = ["".join([table.groups[i] for i in c.tolist()])[:-1] for c in chunks]
+                yield _row(
+                    doc_id=part.column("doc_id").to_pylist(),
+                    **dict(zip(STATS, _summed(table.stats[rows], n_chunks).T)),
+                    groups_sha256=[hashlib.sha256(t.encode()).hexdigest() if t else "" for t in texts],
+                    n_chunks=n_chunks,
+                    chunks=places,
+                    links=links,
+                    pairs=table.pairs[at],
+                )
+            yield counted(table, times)
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, "documents binary, pair long, n long")
 
 
 @dataclass(frozen=True)
@@ -246,20 +250,21 @@ class PairCounts:
 def look_up(aligned: DataFrame, table: PairCounts) -> DataFrame:
     """Every document of ``aligned``, with the sums of what ``table`` holds of its links."""
     shared = aligned.sparkSession.sparkContext.broadcast(table)
-    kept = ["doc_id", *STATS, "groups_sha256"]
+    same = ["doc_id", *STATS, "groups_sha256"]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()  # the first pass is over, and what its workers know takes more room than the table
         for batch in batches:
-            for at in range(batch.num_rows):
-                row = {name: batch.column(name)[at].values for name in batch.schema.names}
+            for some in batch.column("documents"):
+                row = {f.name: column[0].values for f, column in zip(ALIGNED, from_bytes(some.as_py()).columns)}
                 counts = _summed(np.column_stack(shared.value.of(row["pairs"].to_numpy())), row["links"].to_numpy())
                 sums = _summed(counts[row["chunks"].to_numpy()], row["n_chunks"].to_numpy())
-                columns = {name: row[name] for name in kept} | dict(zip(("n_best", "count_sum"), map(pa.array, sums.T)))
+                columns = {name: row[name] for name in same} | dict(zip(("n_best", "count_sum"), map(pa.array, sums.T)))
                 yield pa.RecordBatch.from_pydict({name: columns[name] for name in names})
 
     names = ["doc_id", *STATS, "n_best", "count_sum", "groups_sha256"]
     schema = ", ".join(f"{name} {'string' if name == 'groups_sha256' else 'long'}" for name in names)
-    return aligned.where("doc_id is not null").drop("pair", "n").mapInArrow(add_up, schema)
+    return aligned.where("documents is not null").select("documents").mapInArrow(add_up, schema)
 
 
 def align_tokenizers(documents: DataFrame, byte_level_file: str, pieces_file: str) -> DataFrame:
@@ -272,7 +277,7 @@ def align_tokenizers(documents: DataFrame, byte_level_file: str, pieces_file: st
     """
     byte_level, pieces = Path(byte_level_file).read_text(encoding="utf-8"), Path(pieces_file).read_bytes()
     aligned = stage(align_documents(documents, byte_level, pieces), "aligned")
-    partial = aligned.where("pair is not null").select(F.explode(F.arrays_zip("pair", "n")).alias("counted")).select("counted.*")
+    partial = aligned.where("pair is not null").select("pair", "n")
     n_tables = -(-partial.select("pair").distinct().count() // TABLE_PAIRS) or 1
     table_of = F.pmod(F.xxhash64(F.col("pair") % B_IDS), F.lit(n_tables))
     parts = [look_up(aligned, PairCounts.gather(partial.where(table_of == i))) for i in range(n_tables)]

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.batches import from_bytes, in_bytes
 from tidemark.llm.words import mixed, text_blocks, word_hashes
 from tidemark.session import stage, staged
 
@@ -178,19 +179,12 @@ def in_blocks(documents: DataFrame) -> DataFrame:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for rows in _in_blocks(batch):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                    stream.write_batch(rows)
-                yield pa.RecordBatch.from_pydict({"block": [row], "texts": [sink.getvalue().to_pybytes()]})
+                yield pa.RecordBatch.from_pydict({"block": [row], "texts": [in_bytes(rows)]})
                 row += rows.num_rows
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(number, "block long, texts binary")
 
 
-def _texts(block: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(block).read_next_batch()
-
-
 def counts_by_block(blocks: DataFrame, counts: DataFrame, buckets: int) -> DataFrame:
     """Of ``counts``, what follows the contexts that each of the ``blocks`` has: rows of ``block`` that hold keys."""
     asks = pa.schema({"bucket": pa.int64(), "block": pa.int64(), "size": pa.int64(), "keys": pa.binary()})
@@ -199,7 +193,7 @@ def counts_by_block(blocks: DataFrame, counts: DataFrame, buckets: int) -> DataF
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, texts in zip(batch.column("block").to_pylist(), batch.column("texts")):
-                grams = _distinct(_grams(*_ended(_texts(texts.as_py()).column("text"))))
+                grams = _distinct(_grams(*_ended(from_bytes(texts.as_py()).column("text"))))
                 found = _distinct(np.concatenate([_keys(grams, k) >> 8 for k in range(1, ORDERS + 1)]))
                 rows = [_row(found[at], bucket=bucket, block=block) for bucket, at in _by_bucket(found, buckets)]
                 yield pa.RecordBatch.from_pylist(rows, asks)
@@ -378,7 +372,7 @@ def _scored(blocks: DataFrame, counts: DataFrame, mixer: Mixer, words: np.ndarra
 
     def score(given: pa.Table, held: pa.Table) -> pa.Table:
         common, often = shared.value
-        texts = _texts(given["texts"][0].as_py())
+        texts = from_bytes(given["texts"][0].as_py())
         column = texts.column("text")
         data, bounds = _ended(column)
         nats = mixer.read(bounds, *_read_odds(_grams(data, bounds), *_held(held)))
