@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from tidemark.llm import alignment, workers
+from tidemark.llm import alignment, packing, workers
 
 TOKENIZERS = Path(os.environ.get("TOKENIZER_DIR", ""))
 
@@ -15,7 +15,11 @@ def _align(documents):
     return alignment.align_documents(documents, files[0].read_text(encoding="utf-8"), files[1].read_bytes())
 
 
-@pytest.mark.parametrize(("step", "name"), [(_align, "alignment.aligner")])
+def _cut(documents):
+    return packing.pieces(documents, str(TOKENIZERS / "word_bpe_49k.json"), size=2048, end_id=0)
+
+
+@pytest.mark.parametrize(("step", "name"), [(_align, "alignment.aligner"), (_cut, "packing.word_table")])
 def test_idle_workers_hold_no_tables(spark, step, name):
     def held(batches):
         from tidemark.llm import alignment, packing  # as the worker has them
