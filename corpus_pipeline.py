@@ -20,6 +20,8 @@ from tidemark.session import stage
 
 #: Bits of the table of rejected documents for each of them: one document in sixteen is looked at in vain.
 BITS_EACH = 16
+#: Words that a packing worker keeps: few, as executors still hold memory that earlier stages took.
+PACKED_WORDS = 150_000
 
 
 def _numbered(documents: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def hide_personal_data(spark: SparkSession, documents: DataFrame, root: str) ->
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Packs the documents into sequences of 2,048 tokens."""
-    return pack_documents(documents, tokenizer_file("word_bpe_49k.json"))
+    return pack_documents(documents, tokenizer_file("word_bpe_49k.json"), most_words=PACKED_WORDS)
 
 
 STAGES = [

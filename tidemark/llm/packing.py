@@ -30,7 +30,7 @@ from tidemark.session import stage
 #: Pieces that one task packs. A group leaves about one sequence partly filled.
 GROUP = 30_000
 #: Distinct words whose ids a worker keeps before it sets them aside; bounds memory, not results.
-MOST_WORDS = 300_000
+MOST_WORDS = 750_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -45,17 +45,18 @@ class WordTable:
     again move to the new one, and what is still left when that is full is forgotten.
     """
 
-    def __init__(self, tokenizer: str) -> None:
+    def __init__(self, tokenizer: str, most_words: int = MOST_WORDS) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads would only wait for each other
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.most_words = most_words
         spec = json.loads(tokenizer)
         self.parts = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.added = [token["content"].encode() for token in spec["added_tokens"]]
+        self.added = regex.compile("|".join(regex.escape(token["content"]) for token in spec["added_tokens"]) or "(?!)").search
         self.known: dict[bytes, bytes] = {}
         self.aside: dict[bytes, bytes] = {}
 
-    def _is_plain(self, word: bytes) -> bool:
-        return word.isascii() and word.decode().isprintable() and not any(a in word for a in self.added)
+    def _is_plain(self, word: str) -> bool:
+        return word.isascii() and word.isprintable() and not self.added(word)
 
     def _part(self, part: str) -> bytes:
         key = part.encode()
@@ -70,8 +71,8 @@ class WordTable:
         for word in words:
             if (ids := self.aside.get(word)) is not None:
                 self.known[word] = ids
-            elif self._is_plain(word):
-                self.known[word] = b"".join([self._part(p) for p in self.parts(word.decode().lower())])
+            elif self._is_plain(text := word.decode()):
+                self.known[word] = b"".join([self._part(p) for p in self.parts(text.lower())])
             else:
                 others.append(word)
         coded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
@@ -79,26 +80,26 @@ class WordTable:
 
     def encode(self, text: str) -> bytes:
         words = text.encode().split()
-        if new := [w for w in set(words) if w not in self.known]:
-            if len(self.known) > MOST_WORDS:
+        if new := list(set(words).difference(self.known)):
+            if len(self.known) > self.most_words:
                 self.known, self.aside, new = {}, self.known, list(set(words))
             self._learn(new)
-        return b"".join([self.known[w] for w in words])
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
-def word_table(tokenizer: str) -> WordTable:
+def word_table(tokenizer: str, most_words: int) -> WordTable:
     """A worker's table; see ``kept``."""
-    return WordTable(tokenizer)
+    return WordTable(tokenizer, most_words)
 
 
-def pieces(documents: DataFrame, tokenizer_file: str, size: int, end_id: int) -> DataFrame:
+def pieces(documents: DataFrame, tokenizer_file: str, size: int, end_id: int, most_words: int = MOST_WORDS) -> DataFrame:
     """Pieces of at most ``size`` tokens of every document, ``end_id`` being its last token."""
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with kept(word_table, tokenizer) as table:
+        with kept(word_table, tokenizer, most_words) as table:
             for batch in batches:
                 rows = []
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
@@ -198,15 +199,17 @@ def pack(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0, most_words: int = MOST_WORDS
+) -> DataFrame:
     """Packs all ``documents`` (``doc_id``, ``text``; other columns are ignored) into sequences of ``size`` tokens.
 
     Only documents longer than a sequence are cut. Returns a row per piece: ``doc_id``, ``piece`` (from 0),
     ``start`` (its document's ids before it), ``length``, ``ids_crc32`` (of its little-endian 32-bit ids),
     ``sequence_id`` and ``offset`` (place in the sequence, without gaps). A null or empty text has the end
-    token alone; repeated rows are packed each.
+    token alone; repeated rows are packed each. With fewer ``most_words`` workers take less memory and more time.
     """
-    cut = stage(pieces(documents, tokenizer_file, size, end_id), "pieces")
+    cut = stage(pieces(documents, tokenizer_file, size, end_id, most_words), "pieces")
     groups = -(-cut.count() // GROUP)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
