Let the queries of a list read its vectors together

Symptom: op7_approximate_neighbours spent most of its CPU time in Python, comparing one query at a time with a list of vectors.
Evidence: The search stage took 45 s of task time on 51,282 vectors. Nearly every candidate lasted until the last columns, and each query copied all of them for each block of columns.
Fix: 64 queries read each block of columns together, as one matrix product. Tests and limits are as before, and only the nearest rows with their ties leave the search.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 208 -> 176 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 118 -> 110 MB; at 6 GB of input CPU 7982 -> 1495 s, shuffle 4.69 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.77 GB, longest task 141 -> 22 s, peak JVM execution memory of a task 445 -> 310 MB; with hot keys, at 0.6 GB of input CPU 230 -> 220 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 118 -> 110 MB.

@@ -24,6 +24,10 @@ SAMPLE_ROWS = 8192
 #: Columns read between two tests, and how many standard errors a candidate gets.
 COLUMNS = 16
 ERRORS = 2.5
+#: Queries that read a list together.
+TOGETHER = 64
+#: Distances this close, as a share of the longest row's square, count as equal.
+ROUNDING = 1e-9
 GROUP = ["list", "part", "chunk"]
 
 
@@ -43,25 +47,37 @@ def centroids(rows: np.ndarray, n: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def _scan(query: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-    """Positions of rows that may be among the ``k`` nearest to the query."""
-    width = len(query)
-    first = ((rows[: 4 * k] - query) ** 2).sum(axis=1)
-    limit = np.partition(first, k - 1)[k - 1] if len(first) >= k else np.inf
-    alive, partial = np.arange(len(rows)), np.zeros(len(rows))
+def nearest_rows(queries: np.ndarray, rows: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """Yields for each query the positions of its ``k`` nearest rows among those not given up, and of all as near as the last.
+
+    The queries read a block of columns together, as one matrix product. Rows that all of them have given up are
+    read no further.
+    """
+    width, squares = rows.shape[1], queries**2
+    rounding = ROUNDING * (rows**2).sum(axis=1).max(initial=0)
+    limit = np.full(len(queries), np.inf)
+    if len(rows) >= k:
+        first = rows[: 4 * k]
+        distances = squares.sum(axis=1)[:, None] + (first**2).sum(axis=1) - 2 * queries @ first.T
+        limit = np.partition(distances, k - 1, axis=1)[:, k - 1]
+    left, partial = np.arange(len(rows)), np.zeros((len(queries), len(rows)))
     for at in range(0, width, COLUMNS):
         upto = min(at + COLUMNS, width)
-        partial += ((rows[alive, at:upto] - query[at:upto]) ** 2).sum(axis=1)
-        slack = 1 + ERRORS / np.sqrt(upto) if upto < width else 1 + 1e-9
-        near = partial <= limit * slack**2 * upto / width
-        alive, partial = alive[near], partial[near]
-    return alive[np.argsort(partial, kind="stable")[: 2 * k]] if len(alive) > 2 * k and not _tied(partial, k) else alive
-
-
-def _tied(distances: np.ndarray, k: int) -> bool:
-    """Whether the k-th smallest distance occurs beyond the ``2 * k`` that are kept."""
-    ends = np.partition(distances, (k - 1, 2 * k))
-    return ends[2 * k] <= ends[k - 1] * (1 + 1e-9)
+        block = rows[left, at:upto]
+        partial += (block**2).sum(axis=1)  # the query's own squares are taken off the limit instead
+        partial -= 2 * queries[:, at:upto] @ block.T
+        slack = 1 + ERRORS / np.sqrt(upto) if upto < width else 1
+        most = limit * slack**2 * upto / width - squares[:, :upto].sum(axis=1) + rounding
+        given_up = partial > most[:, None]
+        partial[given_up] = np.inf
+        needed = ~given_up.all(axis=0)
+        if not needed.all():
+            left, partial = left[needed], partial[:, needed]
+    near = partial < np.inf
+    if len(left) > k:
+        near &= partial <= np.partition(partial, k - 1, axis=1)[:, k - 1 : k] + rounding
+    for row in near:
+        yield left[row]
 
 
 def meetings(indexed: DataFrame, probing: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -123,14 +139,13 @@ def nearest_neighbours(
         own, original = queries["vec_id"].to_numpy(), matrix(queries, "embedding", width)
         ids, stored = held["vec_id"].to_numpy(), matrix(held, "embedding", width)
         rotated = _levelled(stored, longest) @ rotation
-        out = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
-        for query, vector, turned in zip(own, original, _levelled(original, 0) @ rotation):
-            near = _scan(turned, rotated, k + 1)
-            near = near[ids[near] != query]
-            out[0].append(np.column_stack([np.full(len(near), query), ids[near]]))
-            out[1].append((stored[near] * vector).sum(axis=1))
-        pairs = np.concatenate(out[0])
-        return pa.table({"query_id": pairs[:, 0], "vec_id": pairs[:, 1], "score": np.concatenate(out[1])})
+        turned = _levelled(original, 0) @ rotation
+        near = [n for at in range(0, len(own), TOGETHER) for n in nearest_rows(turned[at : at + TOGETHER], rotated, k + 1)]
+        scores = [(stored[n] * vector).sum(axis=1) for n, vector in zip(near, original)]
+        query_ids = np.repeat(own, [len(n) for n in near])
+        vec_ids = ids[np.concatenate([*near, np.zeros(0, np.int64)])]
+        pairs = pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": np.concatenate([*scores, np.zeros(0)])})
+        return pairs.filter(pa.array(query_ids != vec_ids))
 
     found = candidates.groupBy(*GROUP).cogroup(asked.groupBy(*GROUP))
     return ranked(found.applyInArrow(search, RESULT.format("double")), k)
