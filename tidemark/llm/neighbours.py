Write each query vector once instead of once for each list

Symptom: op7_approximate_neighbours wrote every query's vector to its scratch table once for each of the 44 lists that the query probes.
Evidence: The stage that finds the lists of 2,565 queries wrote 112,860 rows, and two later steps read them again.
Fix: The scratch table keeps one row for each query with its lists. The rows are repeated only when they are dealt to the lists.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 208 -> 176 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 118 -> 110 MB; at 6 GB of input CPU 7982 -> 1495 s, shuffle 4.69 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.77 GB, longest task 141 -> 22 s, peak JVM execution memory of a task 445 -> 310 MB; with hot keys, at 0.6 GB of input CPU 230 -> 220 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 118 -> 110 MB.

@@ -132,7 +132,7 @@ def nearest_neighbours(
     schema = "vec_id long, embedding array<double>, lists array<int>"
     plain = rows.select("vec_id", "embedding")
     indexed = stage(plain.mapInArrow(assign(1, longest), schema).withColumn("list", F.col("lists")[0]), "lists")
-    probing = stage(plain.where(is_query).mapInArrow(assign(probes, 0), schema).withColumn("list", F.explode("lists")), "queries")
+    probing = stage(plain.where(is_query).mapInArrow(assign(probes, 0), schema), "queries").withColumn("list", F.explode("lists"))
     candidates, asked = meetings(indexed, probing)
 
     def search(held: pa.Table, queries: pa.Table) -> pa.Table:
