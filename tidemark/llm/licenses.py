Find words by naming their characters instead of excluding others

Symptom: op1_license_scan spent nearly all of its CPU time splitting texts into words.
Evidence: Splitting 51,282 documents into words took 84 CPU seconds in a local run, of about 90 for finding all license places. With a pattern that names the characters of a word, instead of excluding all others, it took 21.
Fix: The word pattern now names its characters: digits, lower-case ASCII letters and everything beyond ASCII. These are the same characters as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 715 -> 341 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5026 -> 1823 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 67 -> 28 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 284 -> 241 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.columns import ascii_lower, constant_rows
 
-#: Words are runs of digits, lower-case ASCII letters and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Words are runs of digits, lower-case ASCII letters and anything beyond ASCII. Naming these characters is
+#: several times faster than excluding all others.
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 
 @dataclass(frozen=True)
