Let queries that come to the same block of vectors score it together

Symptom: op6_exact_search spent most of its CPU time in Python, scoring one block of vectors for one query at a time.
Evidence: The search stage took 14 s of task time on 51,282 vectors. Every visit of a query to a block of 128 vectors multiplied whole numbers, which numpy does slowly, and sorted the whole block anew.
Fix: Queries still visit blocks by their own falling bound and stop as before. Those that are at the same block score it in one product, in floating point where that is exact, and only blocks that can change a result are sorted.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 159 -> 162 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3136 -> 615 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 192 -> 30 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 0.6 GB of input CPU 186 -> 159 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -18,26 +18,57 @@ from tidemark.session import stage
 
 #: Documents that share one set of term bounds.
 RANGE = 128
+#: Queries that score a block together at most.
+TOGETHER = 256
+#: Stands for a score that is missing, and is below all others.
+NONE = -(2**63 - 1)
 
 
-def _search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int):
-    """Yields each query's ``k`` best rows other than itself."""
+def _fastest(queries: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as floats, whose products are found much faster, if every sum stays a whole number without rounding."""
+    largest = [max(float(x.max(initial=0)), -float(x.min(initial=0))) for x in (queries, rows)]
+    exact = rows.shape[1] * largest[0] * largest[1] < 2**53
+    return (queries.astype(float), rows.astype(float)) if exact else (queries, rows)
+
+
+def best_rows(
+    queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of each query's ``k`` best rows other than itself; where there are fewer, scores are ``NONE``.
+
+    Each query visits blocks by its own falling bound. Those that come to a block at the same time score it together.
+    """
+    queries, rows = _fastest(queries, rows)
     order = np.lexsort((ids, rows.argmax(axis=1)))  # alike documents in one range make its bounds tight
     rows, ids = rows[order], ids[order]
     starts = np.arange(0, len(rows), RANGE)
     highest, lowest = np.maximum.reduceat(rows, starts), np.minimum.reduceat(rows, starts)
     bounds = np.maximum(queries, 0) @ highest.T + np.minimum(queries, 0) @ lowest.T
-    for query, own, bound in zip(queries, query_ids, bounds):
-        best_scores, best_ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for block in np.argsort(-bound, kind="stable"):
-            if len(best_ids) == k and bound[block] < best_scores[-1]:
-                break
-            at = slice(starts[block], starts[block] + RANGE)
-            scores, block_ids = np.append(best_scores, rows[at] @ query), np.append(best_ids, ids[at])
-            scores, block_ids = scores[block_ids != own], block_ids[block_ids != own]
-            top = np.lexsort((block_ids, -scores))[:k]
-            best_scores, best_ids = scores[top], block_ids[top]
-        yield own, best_ids, best_scores
+    visits = np.argsort(-bounds, axis=1, kind="stable")
+    best_ids = np.zeros((len(queries), k), np.int64)
+    best_scores = np.full((len(queries), k), NONE, rows.dtype)
+
+    def score(here: np.ndarray, at: slice) -> None:
+        scores = queries[here] @ rows[at].T
+        better = scores.max(axis=1) >= best_scores[here, -1]
+        here, scores = here[better], scores[better]
+        scores[query_ids[here][:, None] == ids[at]] = NONE
+        scores = np.hstack([best_scores[here], scores])
+        row_ids = np.hstack([best_ids[here], np.broadcast_to(ids[at], (len(here), len(ids[at])))])
+        top = np.lexsort((row_ids, -scores), axis=1)[:, :k]
+        best_ids[here] = np.take_along_axis(row_ids, top, axis=1)
+        best_scores[here] = np.take_along_axis(scores, top, axis=1)
+
+    asking = np.arange(len(queries))
+    for nth in range(len(starts)):
+        block = visits[asking, nth]
+        going = bounds[asking, block] >= best_scores[asking, -1]
+        asking, block = asking[going], block[going]
+        for b in np.unique(block):
+            here = asking[block == b]
+            for first in range(0, len(here), TOGETHER):
+                score(here[first : first + TOGETHER], slice(starts[b], starts[b] + RANGE))
+    return best_ids, best_scores
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int, scale: int = 256) -> DataFrame:
@@ -55,15 +86,15 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, scale: int = 256)
 
     def search(documents: pa.Table, asked: pa.Table) -> pa.Table:
         width = max(matrix(documents, "weights").shape[1], matrix(asked, "weights").shape[1])
-        found = _search(
-            matrix(asked, "weights", width), asked["vec_id"].to_numpy(),
-            matrix(documents, "weights", width), documents["vec_id"].to_numpy(), k,
+        own = asked["vec_id"].to_numpy()
+        ids, scores = best_rows(
+            matrix(asked, "weights", width), own, matrix(documents, "weights", width), documents["vec_id"].to_numpy(), k
         )
-        own, ids, scores = list(zip(*found)) or [[], [], []]
+        found = scores > NONE
         return pa.table({
-            "query_id": np.repeat(np.array(own, np.int64), [len(i) for i in ids]),
-            "vec_id": np.concatenate([*ids, np.zeros(0, np.int64)]),
-            "score": np.concatenate([*scores, np.zeros(0, np.int64)]),
+            "query_id": np.repeat(own, found.sum(axis=1)),
+            "vec_id": ids[found],
+            "score": scores[found].astype(np.int64),
         })
 
     documents = rows.withColumn("block", dealt(n_rows, BLOCK_ROWS)).withColumn("chunk", every(chunks))
